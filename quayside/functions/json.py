@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Fields of a forecast service reply that the forecast jobs read.
-FORECAST_REPLY_SCHEMA = StructType.fromDDL(
+FORECAST_REPLY_SCHEMA = (
     "location STRUCT<name: STRING, lat: DOUBLE, lon: DOUBLE, tz_id: STRING, localtime: STRING>, "
     "current STRUCT<temp_c: DOUBLE, humidity: INT>, "
     "forecast STRUCT<forecastday: ARRAY<STRUCT<date: STRING, date_epoch: BIGINT, "
@@ -25,7 +25,7 @@ def is_json_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
-def parse_payload(body: Column, schema: StructType = FORECAST_REPLY_SCHEMA) -> Column:
+def parse_payload(body: Column, schema: StructType | str = FORECAST_REPLY_SCHEMA) -> Column:
     """Parsed struct of a JSON object body, null when the body is not a JSON object."""
     return F.when(is_json_object(body), F.from_json(body, schema))
 

@@ -66,14 +66,23 @@ def nfc_fold(s: str | None) -> str | None:
     return unicodedata.normalize("NFC", s).strip().lower()
 
 
-@F.pandas_udf(StringType())
-def fold_accents(s: pd.Series) -> pd.Series:
-    return s.map(fold_key, na_action="ignore")
-
-
-@F.pandas_udf(StringType())
-def nfc_key(s: pd.Series) -> pd.Series:
-    return s.map(nfc_fold, na_action="ignore")
+def _series_udf(fn):
+    """Arrow-batched UDF applying a str -> str function to every non-null value,
+    created on first use (a UDF needs an active session)."""
+    holder = {}
+
+    def column(c: Column) -> Column:
+        if "udf" not in holder:
+            @F.pandas_udf(StringType())
+            def apply(s: pd.Series) -> pd.Series:
+                return s.map(fn, na_action="ignore")
+            holder["udf"] = apply
+        return holder["udf"](c)
+    return column
+
+
+fold_accents = _series_udf(fold_key)
+nfc_key = _series_udf(nfc_fold)
 
 
 def json_record(*names: str) -> Column:

@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if the session has none."""
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``), else a folder
+    in the catalog warehouse."""
     configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: jobs keep staging data and checkpoints in a "
-        "folder shared by all executors; set it when building the session"
-    )
+    if not configured:
+        # no checkpoint folder named: use one inside the catalog warehouse, which a
+        # cluster keeps on storage every executor can reach
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
