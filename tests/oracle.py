@@ -34,7 +34,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -50,8 +50,24 @@ def norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return f"{v:.4g}"
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return repr(v)
+
+
+def same(a, e) -> bool:
+    if isinstance(a, float) and isinstance(e, float):
+        return math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(e, tuple):
+        return len(a) == len(e) and all(same(x, y) for x, y in zip(a, e))
+    return a == e
+
+
 def rows_of(values):
-    return sorted((tuple(norm(x) for x in r) for r in values), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in values), key=lambda r: repr(_sort_key(r)))
 
 
 def assert_matches(df, root: str, sql: str):
@@ -61,4 +77,4 @@ def assert_matches(df, root: str, sql: str):
     expected = rows_of(expected)
     assert len(actual) == len(expected), (len(actual), len(expected))
     for a, e in zip(actual, expected):
-        assert a == e, (a, e)
+        assert same(a, e), (a, e)
