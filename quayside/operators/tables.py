@@ -9,6 +9,7 @@ partition overwrite, and partitions left with no rows are dropped.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -100,6 +101,19 @@ def key_violations(batch: DataFrame, keys: Sequence[str], existing: DataFrame |
     return out
 
 
+@contextlib.contextmanager
+def _dynamic_partition_overwrite(spark: SparkSession):
+    """Overwrite only the partitions present in the written rows (table inserts read
+    the mode from the session, not from writer options)."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def rewrite_partitions(spark: SparkSession, name: str, rows: DataFrame, partition_col: str,
                        touched: DataFrame) -> None:
     """Replace the partitions listed in ``touched`` with ``rows``.
@@ -112,8 +126,8 @@ def rewrite_partitions(spark: SparkSession, name: str, rows: DataFrame, partitio
     staging = scratch_path(spark, "rewrite")
     rows.select(*columns).write.parquet(staging)
     staged = spark.read.parquet(staging)
-    (staged.select(*columns).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(name, overwrite=True))
+    with _dynamic_partition_overwrite(spark):
+        staged.select(*columns).write.insertInto(name, overwrite=True)
     # one value per emptied partition: bounded by the number of partitions touched
     emptied = (touched.select(partition_col).distinct()
                .join(staged.select(partition_col).distinct(), partition_col, "left_anti")
