@@ -1,9 +1,9 @@
 """Text expressions: CSV field rendering, number text, labels and Unicode folding.
 
-Everything except the two Unicode helpers is a built-in Spark expression, so it stays
-inside whole-stage code generation. Spark has no Unicode normalisation function, so
-``fold_accents`` and ``nfc_key`` are Arrow-batched pandas UDFs; callers apply them to
-distinct values after aggregation where possible, which keeps the Python work tiny.
+Everything except ``nfc_key`` is a built-in Spark expression, so it stays inside
+whole-stage code generation. Spark has no Unicode normalisation function, so
+``nfc_key`` is an Arrow-batched pandas UDF; callers apply it to distinct values after
+aggregation, which keeps the Python work tiny.
 """
 
 from __future__ import annotations
@@ -50,13 +50,16 @@ def double_text(c: Column) -> Column:
     return F.when(s.contains("E"), F.concat(sign, plain)).otherwise(s)
 
 
-def fold_key(s: str | None) -> str | None:
-    """Accent-, case- and edge-space-insensitive form: NFD, drop combining marks, strip, lower."""
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", s)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return bare.strip().lower()
+def strip_space(c: Column) -> Column:
+    """Remove Unicode white space at both ends."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+def folds_to(c: Column, folded: str) -> Column:
+    """True when ``c``, with edge white space removed, equals ``folded`` ignoring case
+    and accents (precomposed or decomposed), using ICU accent- and case-insensitive
+    comparison on the JVM."""
+    return F.collate(strip_space(c), "UNICODE_CI_AI") == F.lit(folded)
 
 
 def nfc_fold(s: str | None) -> str | None:
@@ -81,7 +84,6 @@ def _series_udf(fn):
     return column
 
 
-fold_accents = _series_udf(fold_key)
 nfc_key = _series_udf(nfc_fold)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.text import fold_accents
+from quayside.functions.text import folds_to
 from quayside.functions.time import run_timestamp
 from quayside.operators.decisions import (ADVISE, MATERIALIZE, above_zero, classify_count, count_where,
                                           take_counted)
@@ -172,11 +172,12 @@ FROM candidatures GROUP BY satut_validation
 def status_variants(filings: DataFrame) -> DataFrame:
     """Profile of distinct status values with exact-validity and near-miss flags.
 
-    The Unicode folding runs on the distinct values only, after the aggregation.
+    The accent- and case-insensitive comparison runs on the distinct values only,
+    after the aggregation.
     """
     s = F.col("satut_validation")
     profile = filings.groupBy("satut_validation").agg(F.count(F.lit(1)).alias("filings"))
-    near = s.isNotNull() & (s != F.lit(VALID_STATUS)) & (fold_accents(s) == F.lit(VALID_FOLDED))
+    near = s.isNotNull() & (s != F.lit(VALID_STATUS)) & folds_to(s, VALID_FOLDED)
     return profile.select("satut_validation", "filings", is_valid().alias("is_valid"),
                           F.coalesce(near, F.lit(False)).alias("near_miss"))
 
