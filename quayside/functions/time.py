@@ -33,8 +33,14 @@ def utc_date(seconds: Column) -> Column:
 
 
 def ntz_seconds(ts: Column) -> Column:
-    """Whole seconds from the epoch to a TIMESTAMP_NTZ read as UTC."""
-    return F.timestamp_diff("SECOND", epoch_ntz(), ts)
+    """Whole seconds from the epoch to a TIMESTAMP_NTZ read as UTC.
+
+    Built from the date and the time-of-day fields, which are zone-free for
+    TIMESTAMP_NTZ (a difference function would pass through the session zone and
+    shift wall times inside a daylight-saving gap).
+    """
+    days = F.datediff(ts.cast("date"), F.expr("DATE'1970-01-01'")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def day_start(d: Column) -> Column:

@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from quayside.functions.time import iso_millis_z, parse_local_time
+from quayside.functions.time import epoch_to_ntz, iso_millis_z, ntz_seconds, parse_local_time
 from quayside.plans import forecast as Fc
 from quayside.sources import files
 from quayside.sources.http import fetch_replies, template_url
@@ -51,6 +51,11 @@ def test_wall_time_survives_daylight_saving_gap(spark):
             .select("t", iso_millis_z(F.col("t")).alias("iso")).first()
         assert r.t == dt.datetime(2023, 3, 12, 2, 30)
         assert r.iso == "2023-03-12T02:30:00.000Z"
+        # epoch seconds of a wall time inside the gap, read as UTC, and back
+        e = spark.range(1).select(ntz_seconds(F.expr("TIMESTAMP_NTZ'2024-03-10 02:30:00.9'")).alias("s"),
+                                  epoch_to_ntz(F.lit(1710037800)).alias("t")).first()
+        assert e.s == 1710037800
+        assert e.t == dt.datetime(2024, 3, 10, 2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
 
