@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.time import run_timestamp
+from quayside.operators.ordering import with_serial
 from quayside.sources.filesystem import remove_own
 from quayside.workspace import scratch_path
 
@@ -101,6 +103,16 @@ def key_violations(batch: DataFrame, keys: Sequence[str], existing: DataFrame |
     return out
 
 
+def record_metric(spark: SparkSession, history: str, metrics: DataFrame, order_by: Sequence[str],
+                  at=None, id_col: str = "id", time_col: str = "recorded_at") -> None:
+    """Append metric rows to a history table with the run time (cut to whole seconds)
+    and ids continuing after the table's greatest id with no gap, in ``order_by``
+    order. Old rows are never rewritten; every run appends."""
+    top = spark.table(history).agg(F.max(id_col)).first()[0]
+    stamped = metrics.withColumn(time_col, run_timestamp(at))
+    append_rows(spark, history, with_serial(stamped, list(order_by), start=(top or 0) + 1, name=id_col))
+
+
 @contextlib.contextmanager
 def _dynamic_partition_overwrite(spark: SparkSession):
     """Overwrite only the partitions present in the written rows (table inserts read

@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import folds_to
-from quayside.functions.time import run_timestamp
 from quayside.operators.decisions import (ADVISE, MATERIALIZE, above_zero, classify_count, count_where,
                                           take_counted)
-from quayside.operators.ordering import latest_by, with_serial
-from quayside.operators.tables import (append_rows, create_table_as, drop_table, ensure_table, table_exists,
-                                       table_name)
+from quayside.operators.ordering import latest_by
+from quayside.operators.tables import (append_rows, create_table_as, drop_table, ensure_table, record_metric,
+                                       table_exists, table_name)
 from quayside.sources.tables import read_table
 from quayside.workspace import fresh_database
 
@@ -233,12 +232,8 @@ def record_counts(spark: SparkSession, history: str, counts: DataFrame, at=None)
     """Append one history row per election: its count and the run time cut to whole
     seconds. Ids continue after the table's greatest id with no gap, in ascending
     election_id order. Old rows are never rewritten."""
-    top = spark.table(history).agg(F.max("id")).first()[0]
-    start = (top or 0) + 1
-    stamped = counts.select("election_id", F.col("validated_candidates_count").cast("long"),
-                            run_timestamp(at).alias("recorded_at"))
-    numbered = with_serial(stamped, ["election_id"], start=start, name="id")
-    append_rows(spark, history, numbered)
+    rows = counts.select("election_id", F.col("validated_candidates_count").cast("long"))
+    record_metric(spark, history, rows, ["election_id"], at)
 
 
 HISTORY_RECORD_SQL = """

@@ -71,3 +71,17 @@ def list_manifest(spark: SparkSession, folder: str, glob: str = "*.csv") -> Data
             .load(folder)
             .select(F.col("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
                     F.col("length")))
+
+
+def newest_path(manifest: DataFrame) -> str:
+    """Path of the most recently modified file of a manifest (ties: greatest path).
+    Raises when the manifest is empty."""
+    pick = manifest.agg(F.max_by("path", F.struct("modified", "path")).alias("p")).first()
+    if pick is None or pick.p is None:
+        raise FileNotFoundError("no file to load: the manifest is empty")
+    return pick.p
+
+
+def load_newest_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """The newest CSV file under ``folder`` with header names and every column as text."""
+    return read_csv_strings(spark, newest_path(list_manifest(spark, folder, glob)))

@@ -89,3 +89,17 @@ def test_partition_filter_reads_one_region(spark, scratch):
     assert "PartitionFilters" in plan and "region_key" in plan
     assert [r.max_temp_c for r in one.collect()] == [1.0]
     assert [r.max_temp_c for r in Fc.read_partitioned(spark, f"{scratch}/p", "A" * 300).collect()] == [3.0]
+
+
+def test_load_newest_csv_uses_modification_time(spark, scratch):
+    # invented sales files: the newer one by modification time is loaded
+    for name, stamp, rows in [("a.csv", 2_000_000_000, "2024-01-02,1,2,3\n"), ("b.csv", 1_000_000_000, "2024-01-05,7,8,9\n")]:
+        path = os.path.join(scratch, name)
+        with open(path, "w") as f:
+            f.write("date,store,item,sales\n" + rows)
+        os.utime(path, (stamp, stamp))
+    out = files.load_newest_csv(spark, scratch).collect()
+    assert [tuple(r) for r in out] == [("2024-01-02", "1", "2", "3")]
+    import pytest
+    with pytest.raises(FileNotFoundError):
+        files.load_newest_csv(spark, scratch, glob="*.none")
