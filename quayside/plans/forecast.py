@@ -90,7 +90,7 @@ def payload_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- the expected results, stated as SQL over the same tables ------------------------
 
 _OBJECT_REPLIES = """
 obj AS (SELECT * FROM forecast_responses

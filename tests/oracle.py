@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running a reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB running SQL that states the expected result over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("root", ROOTS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, job, sql):
+def test_matches_expected_sql(spark, root, job, sql):
     assert_matches(job(spark, data_root(root)), data_root(root), sql)
 
 
