@@ -56,11 +56,15 @@ def leading_condition(obs_weather: str = "weather"):
     return element_field(F.col(obs_weather), 0, "main")
 
 
+def _flat_columns() -> dict:
+    cols = {alias: F.col(path) for alias, path in FLAT_COLUMNS.items()}
+    cols["weather_condition"] = leading_condition()
+    return cols
+
+
 def flat_readings(obs: DataFrame) -> DataFrame:
     """Seven flat columns per reading: no unit conversion, no row dropped or merged."""
-    cols = dict(FLAT_COLUMNS)
-    cols["weather_condition"] = leading_condition()
-    return flatten(obs, cols)
+    return flatten(obs, _flat_columns())
 
 
 def observation_distinct(spark: SparkSession, root: str) -> DataFrame:
@@ -170,6 +174,26 @@ def observation_place_coverage(spark: SparkSession, root: str) -> DataFrame:
     return place_coverage(observations(spark, root))
 
 
+def latest_per_place(obs: DataFrame) -> DataFrame:
+    """Each place's most recent reading (greatest dt; ties by later arrival, then by
+    the flat values) as the seven flat columns plus its arrival time.
+
+    ``max_by`` keeps one candidate per place in every task before the shuffle, so the
+    busiest place costs no more than any other.
+    """
+    flat = _flat_columns()
+    rows = obs.where(F.col("dt").isNotNull()).select("id", "received_at", *[c.alias(a) for a, c in flat.items()])
+    values = list(flat)
+    order = ["timestamp", "received_at", *[v for v in values if v != "timestamp"]]
+    pick = F.max_by(F.struct(*values, "received_at"), F.struct(*order))
+    return (rows.groupBy("id").agg(pick.alias("_p"))
+            .select("id", *[F.col(f"_p.{v}").alias(v) for v in values], F.col("_p.received_at").alias("received_at")))
+
+
+def observation_latest_per_place(spark: SparkSession, root: str) -> DataFrame:
+    return latest_per_place(observations(spark, root))
+
+
 def feed_schema(spark: SparkSession, feed_path: str) -> DataFrame:
     """Infer the feed's nested schema from all records and report every leaf field
     as (ordinal, path, type, nullable)."""
@@ -220,6 +244,15 @@ SELECT id, CAST(count(*) AS BIGINT) AS readings, make_timestamp(min(dt) * 100000
 FROM g GROUP BY id
 """
 
+LATEST_PER_PLACE_SQL = """
+SELECT id, dt AS timestamp, main.temp AS temperature, main.pressure AS pressure, main.humidity AS humidity,
+       wind.speed AS wind_speed, wind.deg AS wind_direction, weather[1].main AS weather_condition, received_at
+FROM observations WHERE dt IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt DESC, received_at DESC, main.temp DESC NULLS LAST,
+                           main.pressure DESC NULLS LAST, main.humidity DESC NULLS LAST, wind.speed DESC NULLS LAST,
+                           wind.deg DESC NULLS LAST, weather[1].main DESC NULLS LAST) = 1
+"""
+
 LOAD_SQL = """
 SELECT dt AS timestamp, main.temp AS temperature, main.pressure AS pressure, main.humidity AS humidity,
        wind.speed AS wind_speed, wind.deg AS wind_direction, weather[1].main AS weather_condition

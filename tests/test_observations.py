@@ -77,3 +77,8 @@ def test_load_through_json_feed(spark, scratch):
     assert_matches(loaded, root, Ob.LOAD_SQL)
     report = Ob.feed_schema(spark, feed).collect()
     assert {r.path for r in report} >= {"id", "dt", "main.temp", "weather[].main", "received_at"}
+
+
+@pytest.mark.parametrize("root", ROOTS)
+def test_latest_per_place(spark, root):
+    assert_matches(Ob.observation_latest_per_place(spark, data_root(root)), data_root(root), Ob.LATEST_PER_PLACE_SQL)
