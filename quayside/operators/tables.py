@@ -127,12 +127,12 @@ def _dynamic_partition_overwrite(spark: SparkSession):
 
 
 def rewrite_partitions(spark: SparkSession, name: str, rows: DataFrame, partition_col: str,
-                       touched: DataFrame) -> None:
-    """Replace the partitions listed in ``touched`` with ``rows``.
+                       touched: list) -> None:
+    """Replace the partitions whose values are listed in ``touched`` with ``rows``.
 
     ``rows`` must only hold rows of touched partitions. Partitions that end up with no
-    rows are dropped, so they hold nothing afterwards. Partitions not listed are not
-    rewritten.
+    rows are dropped, so they hold nothing afterwards. Partitions not listed are
+    neither read nor rewritten.
     """
     columns = spark.table(name).columns
     staging = scratch_path(spark, "rewrite")
@@ -140,13 +140,11 @@ def rewrite_partitions(spark: SparkSession, name: str, rows: DataFrame, partitio
     staged = spark.read.parquet(staging)
     with _dynamic_partition_overwrite(spark):
         staged.select(*columns).write.insertInto(name, overwrite=True)
-    # one value per emptied partition: bounded by the number of partitions touched
-    emptied = (touched.select(partition_col).distinct()
-               .join(staged.select(partition_col).distinct(), partition_col, "left_anti")
-               .where(F.col(partition_col).isNotNull())
-               .collect())
+    # partition values are few (one per touched partition), so they are compared here
+    kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    emptied = [v for v in touched if v is not None and v not in kept]
     if emptied:
-        specs = ", ".join(f"PARTITION ({partition_col} = '{r[0]}')" for r in emptied)
+        specs = ", ".join(f"PARTITION ({partition_col} = '{v}')" for v in emptied)
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
     spark.catalog.refreshTable(name.replace("`", ""))
     remove_own(spark, staging)
@@ -154,17 +152,24 @@ def rewrite_partitions(spark: SparkSession, name: str, rows: DataFrame, partitio
 
 def apply_changes(spark: SparkSession, name: str, upserts: DataFrame, deletes: DataFrame,
                   keys: Sequence[str], partition_col: str) -> None:
-    """Upsert and delete keyed rows of a partitioned table, rewriting only the
-    partitions that hold a changed key. After the call each upserted key has exactly
-    the one given row and each deleted key is absent; a delete of an absent key is no
-    error."""
+    """Upsert and delete keyed rows of a partitioned table, reading and rewriting only
+    the partitions that hold a changed key. After the call each upserted key has
+    exactly the one given row and each deleted key is absent; a delete of an absent
+    key is no error.
+
+    The touched partition values (one per partition, a bounded set) are collected so
+    that the table scan is pruned to those partitions at planning time.
+    """
     keys = list(keys)
     table = spark.table(name)
     changed = upserts.select(*keys).unionByName(deletes.select(*keys)).distinct()
-    touched = (upserts.select(partition_col)
-               .unionByName(table.join(deletes.select(*keys), keys, "left_semi").select(partition_col))
-               .distinct())
-    survivors = (table.join(touched, partition_col, "left_semi")
+    touched_df = (upserts.select(partition_col)
+                  .unionByName(table.join(deletes.select(*keys), keys, "left_semi").select(partition_col))
+                  .distinct())
+    touched = [r[0] for r in touched_df.collect()]
+    if not touched:
+        return
+    survivors = (table.where(F.col(partition_col).isin([v for v in touched if v is not None]))
                  .join(changed, keys, "left_anti"))
     new_rows = survivors.unionByName(upserts.select(*table.columns))
     rewrite_partitions(spark, name, new_rows, partition_col, touched)
