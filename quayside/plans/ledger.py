@@ -102,7 +102,7 @@ def accepted_appends(reqs: DataFrame) -> DataFrame:
     accepted when, for each of its keys, it is the earliest batch still in play, and
     a batch is refused when one of its keys belongs to an accepted earlier batch. The
     earliest undecided batch is always decided, and usually almost all are in the
-    first round. Each round's state is checkpointed to keep lineage short.
+    first round. Each round's per-batch status is checkpointed to keep lineage short.
     """
     ups = reqs.where(F.col("action") == UPSERT)
     refused = materialize(refused_batches(reqs, upserts_only=True))
@@ -111,16 +111,15 @@ def accepted_appends(reqs: DataFrame) -> DataFrame:
         live = candidates.join(refused, "batch_id", "left_anti")
         first = live.groupBy(*KEYS).agg(F.min("batch_id").alias("_first"))
         marked = live.join(first, KEYS)
-        accepted = (marked.groupBy("batch_id").agg(F.bool_and(F.col("batch_id") == F.col("_first")).alias("_free"))
-                    .where("_free").select("batch_id"))
-        taken = first.join(accepted.withColumnRenamed("batch_id", "_first"), "_first")
-        newly_refused = (live.join(taken, KEYS).where(F.col("batch_id") != F.col("_first"))
-                         .select("batch_id").distinct())
-        refused = materialize(refused.unionByName(newly_refused).distinct())
-        undecided = (live.select("batch_id").distinct()
-                     .join(accepted, "batch_id", "left_anti")
-                     .join(newly_refused, "batch_id", "left_anti"))
-        if undecided.limit(1).count() == 0:
+        free = marked.groupBy("batch_id").agg(F.bool_and(F.col("batch_id") == F.col("_first")).alias("_free"))
+        first_free = free.select(F.col("batch_id").alias("_first"), F.col("_free").alias("_first_free"))
+        taken = (marked.join(first_free, "_first").groupBy("batch_id")
+                 .agg(F.bool_or((F.col("batch_id") != F.col("_first")) & F.col("_first_free")).alias("_taken")))
+        # one row per live batch: accepted (free), refused (a key taken earlier) or undecided
+        status = materialize(free.join(taken, "batch_id"))
+        # a union of checkpointed pieces: its lineage stays one step deep per round
+        refused = refused.unionByName(status.where("_taken").select("batch_id"))
+        if status.where(~F.col("_free") & ~F.col("_taken")).limit(1).count() == 0:
             break
     final = candidates.join(refused, "batch_id", "left_anti")
     return final.select(*KEYS, "batch_id")
