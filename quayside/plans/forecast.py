@@ -21,11 +21,12 @@ from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
 
 from quayside.functions.json import is_json_object, parse_payload
 from quayside.functions.text import csv_field, double_text, nfc_key
-from quayside.functions.time import day_start, iso_millis_z, parse_local_time, utc_date
+from quayside.functions.time import day_start, iso_millis_z, parse_local_time, run_timestamp, utc_date
 from quayside.operators.lines import bad_values, fields_of, typed_fields, under
-from quayside.operators.ordering import latest_by
+from quayside.operators.ordering import latest_by, with_serial
 from quayside.operators.tables import register_external, table_name
 from quayside.sources.files import read_csv_typed
+from quayside.sources.http import land_replies
 from quayside.sources.sinks import write_landing, write_partitioned, write_text_lines
 from quayside.sources.tables import read_table
 from quayside.workspace import fresh_database, scratch_path
@@ -337,6 +338,28 @@ def refresh(spark: SparkSession, responses: DataFrame, out: str, database: str,
     return rows
 
 
+def replies_from_service(spark: SparkSession, locations: DataFrame, url_for, out: str, fetcher=None,
+                         partitions: int = 8, at=None) -> DataFrame:
+    """Request one forecast per distinct region name of ``locations`` (bounded by
+    ``partitions`` concurrent requests), land the replies once under ``out`` and give
+    each location its region's reply as a stored-reply row: response_id (dense, by
+    region then location), location_id, region, requested_at (the run time), status
+    and body."""
+    landed = land_replies(spark, locations, "region", url_for, f"{out}/fetched", fetcher, partitions)
+    rows = (locations.select("location_id", "region")
+            .join(landed.select(F.col("key").alias("region"), "status", "body"), "region")
+            .withColumn("requested_at", run_timestamp(at)))
+    numbered = with_serial(rows, ["region", "location_id"], name="response_id")
+    return numbered.select("response_id", "location_id", "region", "requested_at", "status", "body")
+
+
+def refresh_from_service(spark: SparkSession, locations: DataFrame, url_for, out: str, database: str,
+                         fetcher=None, partitions: int = 8, at=None) -> DataFrame:
+    """The whole daily refresh: fetch, flatten, land, publish, partition and register."""
+    replies_df = replies_from_service(spark, locations, url_for, out, fetcher, partitions, at)
+    return refresh(spark, replies_df, out, database)
+
+
 def forecast_refresh(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "forecast_refresh")
     db = fresh_database(spark, "forecast")

@@ -31,3 +31,29 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, root, job, sql):
     assert_matches(job(spark, data_root(root)), data_root(root), sql)
+
+
+def test_refresh_from_service_with_injected_fetcher(spark, scratch):
+    from quayside.sources.http import template_url
+    locations = spark.createDataFrame([(1, "Northport"), (2, "Pré-Vert"), (3, "Nowhere"), (4, "Northport")],
+                                      "location_id long, region string")
+    replies = {  # invented service replies for the test
+        "Northport": (200, '{"location":{"lat":11.5,"lon":-12.25,"localtime":"2023-05-06 7:05"},"current":{"humidity":41},'
+                           '"forecast":{"forecastday":[{"day":{"maxtemp_c":30.5,"mintemp_c":18.0}},{"day":{}}]}}'),
+        "Pré-Vert": (400, '{"error":{"code":1006,"message":"No matching location found."}}'),
+    }
+
+    def fake(url):
+        for name, reply in replies.items():
+            if url.endswith(template_url("{key}")(name)):
+                return reply
+        return (None, None)
+
+    db = fresh_database(spark, "t_service")
+    rows = Fc.refresh_from_service(spark, locations, template_url("https://example.invalid/forecast?q={key}"),
+                                   f"{scratch}/out", db, fetcher=fake, at="2023-05-06 07:00:00")
+    got = sorted((r.region, r.day_index, r.max_temp_c, r.humidity) for r in rows.collect())
+    assert got == [("Northport", 0, 30.5, 41), ("Northport", 0, 30.5, 41), ("Northport", 1, None, 41),
+                   ("Northport", 1, None, 41)]
+    published = spark.table(f"`{db}`.`forecast_published`").collect()
+    assert len(published) == 4 and {r.localtime for r in published} == {"2023-05-06T07:05:00.000Z"}
