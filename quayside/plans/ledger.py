@@ -88,6 +88,18 @@ def run_ledger_replay(spark: SparkSession, root: str) -> DataFrame:
     return replay(spark, requests(spark, root), table_name(db, "ledger"), table_name(db, "refused_batches"))
 
 
+def refused_batch_report(reqs: DataFrame) -> DataFrame:
+    """Per refused batch: how many of its requests have a null key part and how many
+    upserts repeat a key within the batch."""
+    v = key_violations(reqs)
+    return v.groupBy("batch_id").agg(F.count_if(F.col("reason") == "null_key").alias("null_key_requests"),
+                                     F.count_if(F.col("reason") == "repeated_key").alias("repeated_key_requests"))
+
+
+def run_ledger_refused_batches(spark: SparkSession, root: str) -> DataFrame:
+    return refused_batch_report(requests(spark, root))
+
+
 def run_ledger_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return key_violations(requests(spark, root))
 
@@ -170,6 +182,13 @@ SELECT request_id, batch_id, 'repeated_key' FROM (
   WHERE action = 'upsert' AND dt IS NOT NULL AND dag_id IS NOT NULL) WHERE n > 1
 """
 
+REFUSED_BATCHES_SQL = """
+WITH v AS (""" + KEY_VIOLATIONS_SQL + """)
+SELECT batch_id, CAST(count(*) FILTER (WHERE reason = 'null_key') AS BIGINT) AS null_key_requests,
+       CAST(count(*) FILTER (WHERE reason = 'repeated_key') AS BIGINT) AS repeated_key_requests
+FROM v GROUP BY batch_id
+"""
+
 DELETE_KEYS_SQL = """
 SELECT DISTINCT dt, dag_id FROM run_log WHERE action = 'upsert' AND dt IS NOT NULL AND dag_id IS NOT NULL
 EXCEPT

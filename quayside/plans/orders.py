@@ -20,6 +20,7 @@ from quayside.functions.text import csv_field, double_text
 from quayside.functions.time import date_keys, date_literal, day_start, nodash, seconds_text
 from quayside.operators.ordering import top_n, with_serial
 from quayside.operators.relational import where_interval
+from quayside.sources.files import list_manifest
 from quayside.sources.sinks import export_slices
 from quayside.sources.tables import read_table
 from quayside.workspace import scratch_path
@@ -101,6 +102,23 @@ def order_export_latest_only(spark: SparkSession, root: str) -> DataFrame:
     return export_days(spark, read_table(spark, root, "shop_orders"), out, RANGE_START, RANGE_END, catchup=False)
 
 
+def export_manifest(spark: SparkSession, records: DataFrame, root: str, folder: str = "orders") -> DataFrame:
+    """Per exported object: its name, record count (header included) and size in
+    bytes as stored, read from the file system's listing of the written objects."""
+    listing = list_manifest(spark, f"{root.rstrip('/')}/{folder}", "*.txt").select(
+        F.concat(F.lit(f"{folder}/"), F.regexp_extract(F.col("path"), r"([^/]+)$", 1)).alias("file_name"),
+        F.col("length").alias("bytes"))
+    counts = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
+    return counts.join(listing, "file_name", "full_outer").select("file_name", "records", "bytes")
+
+
+def order_export_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciliation of a backfill: every day object with its records and bytes."""
+    out = scratch_path(spark, "export_manifest")
+    records = export_days(spark, read_table(spark, root, "shop_orders"), out, RANGE_START, RANGE_END)
+    return export_manifest(spark, records, out)
+
+
 def order_daily_slices(spark: SparkSession, root: str) -> DataFrame:
     return daily_slices(spark, read_table(spark, root, "shop_orders"), RANGE_START, RANGE_END)
 
@@ -158,6 +176,12 @@ EXPORT_LATEST_SQL = "WITH " + _DAYS + "," + _RECORDS + """
 SELECT 'orders/' || strftime(d, '%Y%m%d') || '.txt' AS file_name, record FROM recs WHERE d = DATE '2024-03-31'
 """
 
+EXPORT_MANIFEST_SQL = "WITH " + _DAYS + "," + _RECORDS + """
+SELECT 'orders/' || strftime(d, '%Y%m%d') || '.txt' AS file_name, CAST(count(*) AS BIGINT) AS records,
+       CAST(sum(octet_length(encode(record)) + 2) AS BIGINT) AS bytes
+FROM recs GROUP BY d
+"""
+
 LATE_ROWS_SQL = """
 SELECT order_date, CAST(count(*) AS BIGINT) AS late_rows, max(updated_at) AS last_update
 FROM shop_orders

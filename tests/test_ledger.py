@@ -13,6 +13,7 @@ from tests.oracle import assert_matches, duck_rows
 ROOTS = ["sf0.001", "odd"]
 
 CASES = [
+    (L.run_ledger_refused_batches, L.REFUSED_BATCHES_SQL),
     (L.run_ledger_key_violations, L.KEY_VIOLATIONS_SQL),
     (L.run_ledger_delete_keys, L.DELETE_KEYS_SQL),
     (L.run_ledger_missing_days, L.MISSING_DAYS_SQL),

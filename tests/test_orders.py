@@ -10,6 +10,7 @@ from tests.oracle import assert_matches
 ROOTS = ["sf0.001", "odd"]
 
 CASES = [
+    (O.order_export_manifest, O.EXPORT_MANIFEST_SQL),
     (O.order_daily_slices, O.DAILY_SLICES_SQL),
     (O.daily_order_export, O.DAILY_EXPORT_SQL),
     (O.order_export_latest_only, O.EXPORT_LATEST_SQL),
