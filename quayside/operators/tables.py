@@ -47,14 +47,15 @@ def ensure_table(spark: SparkSession, name: str, schema: str | StructType,
 
 
 def register_external(spark: SparkSession, name: str, schema: str | StructType, location: str,
-                      header: bool = False, sep: str = ",") -> None:
+                      header: bool = False, sep: str = ",", recursive: bool = False) -> None:
     """Make delimited files queryable by name without copying them.
 
     The table reads the files in place (quoted fields, doubled quotes and quoted line
-    breaks are understood); dropping the table leaves the files.
+    breaks are understood); with ``recursive`` files in subfolders are read too.
+    Dropping the table leaves the files.
     """
     opts = (f"header '{str(header).lower()}', sep '{sep}', escape '\"', multiLine 'true', "
-            f"mode 'PERMISSIVE'")
+            f"mode 'PERMISSIVE', recursiveFileLookup '{str(recursive).lower()}'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING csv "
               f"OPTIONS ({opts}) LOCATION '{location}'")
 

@@ -314,14 +314,15 @@ def published_lines(table: DataFrame) -> DataFrame:
 
 
 def refresh(spark: SparkSession, responses: DataFrame, out: str, database: str,
-            table: str = "forecast_published") -> DataFrame:
+            table: str = "forecast_published", publish_files: int = 1) -> DataFrame:
     """Run the daily full refresh into ``out`` and the catalog ``database``.
 
     Outputs: ``out/rejected`` (replies whose body is not a JSON object), ``out/landing``
     (headerless CSV), ``out/published`` (one CSV file with a header), ``out/by_region``
     (Parquet, one directory per region) and the table ``database.table`` over the
     published file. The flat rows are computed once and staged, so each sink reads
-    the staged rows instead of re-parsing JSON.
+    the staged rows instead of re-parsing JSON. ``publish_files > 1`` publishes that
+    many CSV files (each with the header) written in parallel instead of one.
     """
     rejected = responses.where(~is_json_object(F.col("body"))).select("response_id", "location_id", "region",
                                                                      "status")
@@ -332,9 +333,10 @@ def refresh(spark: SparkSession, responses: DataFrame, out: str, database: str,
     rows = spark.read.parquet(staged_path)
 
     write_landing(rows.select(*FORECAST_COLUMNS), f"{out}/landing")
-    write_text_lines(published_lines(rows), f"{out}/published", header=PUBLISHED_HEADER)
+    write_text_lines(published_lines(rows), f"{out}/published", header=PUBLISHED_HEADER, files=publish_files)
     write_by_region(rows, f"{out}/by_region")
-    register_external(spark, table_name(database, table), PUBLISHED_TABLE_SCHEMA, f"{out}/published", header=True)
+    register_external(spark, table_name(database, table), PUBLISHED_TABLE_SCHEMA, f"{out}/published", header=True,
+                      recursive=publish_files > 1)
     return rows
 
 

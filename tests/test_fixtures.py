@@ -89,3 +89,9 @@ def test_plans_stay_on_the_jvm_and_push_filters(spark):
     assert "GreaterThanOrEqual(order_date,2024-01-01)" in slices and "LessThan(order_date,2024-04-01)" in slices
     counts = _plan(C.candidate_valid_count(spark, root))
     assert "ReadSchema: struct<satut_validation:string>" in counts
+
+
+def test_refresh_can_publish_several_files(spark, scratch):
+    db = fresh_database(spark, "t_refresh_many")
+    rows = Fc.refresh(spark, _replies(spark), scratch, db, publish_files=3)
+    assert spark.table(f"`{db}`.`forecast_published`").count() == rows.count()

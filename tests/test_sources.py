@@ -103,3 +103,18 @@ def test_load_newest_csv_uses_modification_time(spark, scratch):
     import pytest
     with pytest.raises(FileNotFoundError):
         files.load_newest_csv(spark, scratch, glob="*.none")
+
+
+def test_text_lines_in_several_files_each_with_a_header(spark, scratch):
+    from quayside.sources.sinks import write_text_lines
+    lines = spark.range(1000).select(F.format_string("row-%d", "id").alias("line"))
+    write_text_lines(lines, f"{scratch}/out", header="h", files=4)
+    seen = []
+    for base, _, names in os.walk(f"{scratch}/out"):
+        for name in names:
+            if name.startswith("part-") and not name.endswith(".crc"):
+                with open(os.path.join(base, name)) as f:
+                    content = f.read().splitlines()
+                assert content[0] == "h"
+                seen += content[1:]
+    assert sorted(seen) == sorted(f"row-{i}" for i in range(1000))
