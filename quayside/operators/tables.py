@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.time import run_timestamp
 from quayside.operators.ordering import with_serial
 from quayside.sources.filesystem import remove_own
-from quayside.workspace import scratch_path
+from quayside.workspace import materialize, scratch_path
 
 
 def table_name(database: str | None, name: str) -> str:
@@ -104,14 +104,37 @@ def key_violations(batch: DataFrame, keys: Sequence[str], existing: DataFrame |
     return out
 
 
+# Table property holding the greatest serial id ever issued for a table.
+SERIAL_HIGH_PROPERTY = "quayside.serial.high"
+
+
+def serial_high(spark: SparkSession, name: str, id_col: str = "id") -> int:
+    """Greatest id issued so far: the larger of the stored high-water mark and the
+    table's greatest id, so ids of deleted rows are never issued again."""
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    stored = int(props.get(SERIAL_HIGH_PROPERTY, 0) or 0)
+    top = spark.table(name).agg(F.max(id_col)).first()[0]
+    return max(stored, top or 0)
+
+
+def append_with_serial(spark: SparkSession, name: str, rows: DataFrame, order_by: Sequence[str],
+                       id_col: str = "id") -> None:
+    """Append rows numbered densely after every id ever issued for the table, in
+    ``order_by`` order, and advance the table's high-water mark."""
+    start = serial_high(spark, name, id_col) + 1
+    numbered = materialize(with_serial(rows, list(order_by), start=start, name=id_col))
+    append_rows(spark, name, numbered)
+    issued = numbered.agg(F.max(id_col)).first()[0]
+    if issued is not None:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SERIAL_HIGH_PROPERTY}' = '{issued}')")
+
+
 def record_metric(spark: SparkSession, history: str, metrics: DataFrame, order_by: Sequence[str],
                   at=None, id_col: str = "id", time_col: str = "recorded_at") -> None:
     """Append metric rows to a history table with the run time (cut to whole seconds)
-    and ids continuing after the table's greatest id with no gap, in ``order_by``
+    and ids continuing after every id issued so far, with no gap, in ``order_by``
     order. Old rows are never rewritten; every run appends."""
-    top = spark.table(history).agg(F.max(id_col)).first()[0]
-    stamped = metrics.withColumn(time_col, run_timestamp(at))
-    append_rows(spark, history, with_serial(stamped, list(order_by), start=(top or 0) + 1, name=id_col))
+    append_with_serial(spark, history, metrics.withColumn(time_col, run_timestamp(at)), order_by, id_col)
 
 
 @contextlib.contextmanager

@@ -67,3 +67,14 @@ def test_record_metric_continues_ids(spark):
     rows = sorted(tuple(r) for r in spark.table(t).collect())
     assert [r[:3] for r in rows] == [(1, 10, 9), (2, 20, 3), (3, 20, 3)]
     assert rows[0][3] == dt.datetime(2024, 4, 1, 10, 0)
+
+
+def test_serial_ids_are_not_reused_after_deletes(spark):
+    db = fresh_database(spark, "t_tables")
+    t = T.table_name(db, "filings")
+    T.ensure_table(spark, t, "id BIGINT, name STRING")
+    T.append_with_serial(spark, t, spark.createDataFrame([("b",), ("a",), ("c",)], "name string"), ["name"])
+    assert sorted((r.id, r.name) for r in spark.table(t).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    spark.sql(f"TRUNCATE TABLE {t}")
+    T.append_with_serial(spark, t, spark.createDataFrame([("d",)], "name string"), ["name"])
+    assert [(r.id, r.name) for r in spark.table(t).collect()] == [(4, "d")]
