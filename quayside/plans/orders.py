@@ -11,15 +11,13 @@ runs would do.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import csv_field, double_text
-from quayside.functions.time import date_keys, date_literal, day_start, nodash, seconds_text
+from quayside.functions.time import date_keys, day_start, nodash, seconds_text
 from quayside.operators.ordering import top_n, with_serial
-from quayside.operators.relational import where_interval
+from quayside.operators.slices import daily_slices, day_range, run_days
 from quayside.sources.files import list_manifest
 from quayside.sources.sinks import export_slices
 from quayside.sources.tables import read_table
@@ -31,22 +29,9 @@ EXPORT_HEADER = ",".join(EXPORT_COLUMNS)
 RANGE_START, RANGE_END = "2024-01-01", "2024-04-01"
 
 
-def _as_date(d: str | _dt.date) -> _dt.date:
-    return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d)
-
-
-def day_range(spark: SparkSession, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
-    """One row per calendar day ``ds`` with ``start <= ds < end`` (empty when start >= end)."""
-    s, e = _as_date(start), _as_date(end)
-    if s >= e:
-        return spark.createDataFrame([], "ds DATE")
-    return spark.range(1).select(F.explode(F.sequence(date_literal(s), date_literal(e - _dt.timedelta(days=1))))
-                                 .alias("ds"))
-
-
-def daily_slices(spark: SparkSession, orders: DataFrame, start, end) -> DataFrame:
+def day_totals(spark: SparkSession, orders: DataFrame, start, end) -> DataFrame:
     """Every day of the range with its date keys, order count and total quantity."""
-    counts = (where_interval(orders, "order_date", date_literal(start), date_literal(end))
+    counts = (daily_slices(orders, "order_date", start, end)
               .groupBy("order_date")
               .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("total_quantity")))
     days = day_range(spark, start, end)
@@ -75,11 +60,9 @@ def export_days(spark: SparkSession, orders: DataFrame, root: str, start, end, c
     Returns the exported records as ``(file_name, record)``, read from the staged
     rendering the objects were written from.
     """
-    s, e = _as_date(start), _as_date(end)
-    if not catchup and s < e:
-        s = e - _dt.timedelta(days=1)
+    s, e = run_days(start, end, catchup)
     days = day_range(spark, s, e)
-    rows = export_record(where_interval(orders, "order_date", date_literal(s), date_literal(e)))
+    rows = export_record(daily_slices(orders, "order_date", s, e))
     records = (days.select(nodash(F.col("ds")).alias("slice"), F.lit(0).alias("_o"),
                            F.lit(EXPORT_HEADER).alias("record"))
                .unionByName(rows.select(nodash(F.col("order_date")).alias("slice"), F.lit(1).alias("_o"),
@@ -120,7 +103,7 @@ def order_export_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_daily_slices(spark: SparkSession, root: str) -> DataFrame:
-    return daily_slices(spark, read_table(spark, root, "shop_orders"), RANGE_START, RANGE_END)
+    return day_totals(spark, read_table(spark, root, "shop_orders"), RANGE_START, RANGE_END)
 
 
 def order_late_rows(spark: SparkSession, root: str) -> DataFrame:

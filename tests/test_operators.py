@@ -10,7 +10,7 @@ from quayside.functions.time import date_keys, run_timestamp, utc_date
 from quayside.operators.decisions import classify_count, count_where, gate_by_count
 from quayside.operators.ordering import pick_metric, take_n
 from quayside.operators.relational import flatten, project, rename, unnest, where_equal, where_interval
-from quayside.plans.orders import day_range
+from quayside.operators.slices import day_range
 
 
 def test_classify_count_branches(spark):
@@ -97,3 +97,13 @@ def test_day_range_covers_each_day_once(spark, start, length):
     days = [r.ds for r in day_range(spark, start, end).collect()]
     expected = [start + dt.timedelta(days=i) for i in range(max(length, 0))]
     assert sorted(days) == expected
+
+
+def test_daily_slices_tag_days_and_skip_nulls(spark):
+    from quayside.operators.slices import daily_slices
+    df = spark.createDataFrame([(1, dt.date(2023, 5, 6)), (2, dt.date(2023, 5, 8)), (3, None), (4, dt.date(2023, 5, 9))],
+                               "k long, d date")
+    rows = sorted((r.k, r.ds_nodash, r.next_ds_nodash) for r in daily_slices(df, "d", "2023-05-06", "2023-05-09").collect())
+    assert rows == [(1, "20230506", "20230507"), (2, "20230508", "20230509")]
+    last = [r.k for r in daily_slices(df, "d", "2023-05-06", "2023-05-09", catchup=False).collect()]
+    assert last == [2]
