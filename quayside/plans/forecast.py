@@ -290,15 +290,25 @@ def forecast_location_day_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_latest_per_location(spark: SparkSession, root: str) -> DataFrame:
-    """Dashboard view: the forecast days of each location's latest reply with a forecast."""
-    e = forecast_elements(replies(spark, root))
-    with_forecast = e.select("location_id", "response_id", "requested_at").distinct()
-    latest = latest_by(with_forecast, ["location_id"], ["requested_at", "response_id"], ["response_id"])
-    return (e.join(latest.select("response_id"), "response_id", "left_semi")
-            .select("location_id", "day_index", "response_id", "requested_at",
-                    F.try_to_date(F.col("e.date"), "yyyy-MM-dd").alias("forecast_date"),
-                    F.col("e.day.maxtemp_c").alias("max_temp_c"), F.col("e.day.mintemp_c").alias("min_temp_c"),
-                    F.col("p.current.humidity").alias("humidity")))
+    """Dashboard view: the forecast days of each location's latest reply with a forecast.
+
+    One scan and one JSON parse: each task keeps only its latest candidate reply per
+    location (with that reply's forecast array) before the shuffle, and only the
+    chosen replies are unnested.
+    """
+    r = replies(spark, root).where(is_json_object(F.col("body")))
+    parsed = r.select("location_id", "response_id", "requested_at", parse_payload(F.col("body")).alias("p"))
+    with_days = parsed.where(F.size("p.forecast.forecastday") > 0)
+    pick = F.max_by(F.struct(F.col("response_id"), F.col("requested_at"), F.col("p.current.humidity").alias("humidity"),
+                             F.col("p.forecast.forecastday").alias("days")),
+                    F.struct("requested_at", "response_id"))
+    latest = with_days.groupBy("location_id").agg(pick.alias("r"))
+    days = latest.select("location_id", "r.response_id", "r.requested_at", "r.humidity",
+                         F.posexplode("r.days").alias("day_index", "e"))
+    return days.select("location_id", "day_index", "response_id", "requested_at",
+                       F.try_to_date(F.col("e.date"), "yyyy-MM-dd").alias("forecast_date"),
+                       F.col("e.day.maxtemp_c").alias("max_temp_c"), F.col("e.day.mintemp_c").alias("min_temp_c"),
+                       "humidity")
 
 
 def published_lines(table: DataFrame) -> DataFrame:
