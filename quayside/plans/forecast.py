@@ -398,7 +398,9 @@ def region_key(region):
     else its first 32 characters, '~' and 16 hex digits of its SHA-256. Distinct
     regions keep distinct directories; case, accents, commas and spaces are kept."""
     hashed = F.concat(F.substr(region, F.lit(1), F.lit(32)), F.lit("~"), F.substr(F.sha2(region, 256), F.lit(1), F.lit(16)))
-    return F.when(F.octet_length(region) <= PARTITION_NAME_BYTES, region).otherwise(hashed)
+    # empty text would be stored as the null partition value, so it is hashed too
+    fits = (F.octet_length(region) > 0) & (F.octet_length(region) <= PARTITION_NAME_BYTES)
+    return F.when(fits, region).otherwise(hashed)
 
 
 def write_by_region(rows: DataFrame, path: str) -> None:

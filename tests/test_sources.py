@@ -81,7 +81,8 @@ def test_inferred_csv_and_manifest(spark, scratch):
 
 
 def test_partition_filter_reads_one_region(spark, scratch):
-    rows = [("A", 1.0, 1.0, None, 1.0, 0.0, 1), ("B", 1.0, 1.0, None, 2.0, 0.0, 1), ("A" * 300, 1.0, 1.0, None, 3.0, 0.0, 1)]
+    rows = [("A", 1.0, 1.0, None, 1.0, 0.0, 1), ("B", 1.0, 1.0, None, 2.0, 0.0, 1), ("A" * 300, 1.0, 1.0, None, 3.0, 0.0, 1),
+            ("", 1.0, 1.0, None, 4.0, 0.0, 1)]
     df = spark.createDataFrame(rows, Fc.FORECAST_SCHEMA).withColumn("response_id", F.lit(1)).withColumn("day_index", F.lit(0))
     Fc.write_by_region(df, f"{scratch}/p")
     one = Fc.read_partitioned(spark, f"{scratch}/p", "A")
@@ -89,6 +90,7 @@ def test_partition_filter_reads_one_region(spark, scratch):
     assert "PartitionFilters" in plan and "region_key" in plan
     assert [r.max_temp_c for r in one.collect()] == [1.0]
     assert [r.max_temp_c for r in Fc.read_partitioned(spark, f"{scratch}/p", "A" * 300).collect()] == [3.0]
+    assert [r.max_temp_c for r in Fc.read_partitioned(spark, f"{scratch}/p", "").collect()] == [4.0]
 
 
 def test_load_newest_csv_uses_modification_time(spark, scratch):
