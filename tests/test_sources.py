@@ -120,3 +120,15 @@ def test_text_lines_in_several_files_each_with_a_header(spark, scratch):
                 assert content[0] == "h"
                 seen += content[1:]
     assert sorted(seen) == sorted(f"row-{i}" for i in range(1000))
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    import pytest
+
+    from quayside.__main__ import find_job, main
+    from tests.conftest import data_root
+    assert find_job("candidate_valid_count").__name__ == "candidate_valid_count"
+    with pytest.raises(SystemExit):
+        find_job("record_counts")
+    main(["candidate_valid_count", data_root("sf0.001"), "--out", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").columns == ["valid_count", "total"]
