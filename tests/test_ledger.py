@@ -2,6 +2,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quayside.operators.tables import apply_changes, delete_keys, ensure_table, replace_by_key
 from quayside.plans import ledger as L
@@ -137,3 +139,21 @@ def test_replay_twice_is_stable(spark):
     first = sorted(tuple(r) for r in L.replay(spark, reqs, t).collect())
     second = sorted(tuple(r) for r in L.replay(spark, reqs, t).collect())
     assert first == second == brute_replay(_rows(root))
+
+
+REQUEST = st.tuples(st.integers(min_value=1, max_value=6),
+                    st.one_of(st.none(), st.sampled_from([D1, D2, D3])),
+                    st.one_of(st.none(), st.sampled_from(["a", "b", "a "])),
+                    st.sampled_from(["upsert", "upsert", "delete"]))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(REQUEST, min_size=1, max_size=14))
+def test_net_changes_and_appends_match_sequential_runs(spark, reqs):
+    rows = [(i + 1, b, d, g, a) for i, (b, d, g, a) in enumerate(reqs)]
+    df = spark.createDataFrame(rows, REQ_SCHEMA)
+    dicts = [dict(zip(["request_id", "batch_id", "dt", "dag_id", "action"], r)) for r in rows]
+    upserts, _, _ = L.net_changes(df)
+    assert sorted(tuple(r) for r in upserts.collect()) == brute_replay(dicts)
+    appended = sorted(tuple(r) for r in L.accepted_appends(df).select("dt", "dag_id", "batch_id").collect())
+    assert appended == brute_append(dicts)
