@@ -1,6 +1,9 @@
+import datetime as dt
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quayside.plans import observations as Ob
 from quayside.sources.tables import read_table
@@ -82,3 +85,18 @@ def test_load_through_json_feed(spark, scratch):
 @pytest.mark.parametrize("root", ROOTS)
 def test_latest_per_place(spark, root):
     assert_matches(Ob.observation_latest_per_place(spark, data_root(root)), data_root(root), Ob.LATEST_PER_PLACE_SQL)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=1, max_value=3), st.integers(min_value=0, max_value=400000)),
+                min_size=1, max_size=30), st.sampled_from([1, 3600, 86400]))
+def test_place_coverage_matches_direct_computation(spark, readings, bucket):
+    rows = [(pid, "p", t, None, None, None, dt.datetime(2024, 1, 1)) for pid, t in readings]
+    df = spark.createDataFrame(rows, Ob.FEED_SCHEMA)
+    got = {r.id: (r.readings, r.longest_gap_seconds) for r in Ob.place_coverage(df, bucket_seconds=bucket).collect()}
+    expected = {}
+    for pid in {p for p, _ in readings}:
+        times = sorted({t for p, t in readings if p == pid})
+        gaps = [b - a for a, b in zip(times, times[1:])]
+        expected[pid] = (len(times), max(gaps) if gaps else 0)
+    assert got == expected
