@@ -107,3 +107,11 @@ def test_daily_slices_tag_days_and_skip_nulls(spark):
     assert rows == [(1, "20230506", "20230507"), (2, "20230508", "20230509")]
     last = [r.k for r in daily_slices(df, "d", "2023-05-06", "2023-05-09", catchup=False).collect()]
     assert last == [2]
+
+
+def test_take_counted_keeps_first_rows_per_group(spark):
+    from quayside.operators.decisions import take_counted
+    rows = spark.createDataFrame([(g, i) for g in ["a", "b", "c"] for i in range(5)], "g string, i int")
+    counts = spark.createDataFrame([("a", 2), ("b", 9), ("c", 0)], "g string, n long")
+    out = sorted(tuple(r) for r in take_counted(rows, counts, ["g"], "n", ["i"]).collect())
+    assert out == [("a", 0), ("a", 1)] + [("b", i) for i in range(5)]
