@@ -40,24 +40,19 @@ def gate_by_count(df: DataFrame, predicate: Column, low: int, high: int | None =
                   by: Sequence[str] = ()) -> DataFrame:
     """Release the rows matching ``predicate`` only where their count is in range.
 
-    With ``by`` the gate is applied per group: a ``left_semi`` join of the matching rows
-    to the groups whose counts pass (one small row per group on the build side).
+    Without ``by`` the one count is fetched (a single number) and decides whether all
+    matching rows are released. With ``by`` the gate is applied per group: a
+    ``left_semi`` join of the matching rows to the groups whose counts pass.
     """
     matching = df.where(F.coalesce(predicate, F.lit(False)))
     counts = count_where(df, predicate, by, name="_n")
     ok = F.col("_n") >= low
     if high is not None:
         ok = ok & (F.col("_n") <= high)
-    passing = counts.where(ok)
     if not by:
-        return _gate_global(matching, passing)
-    return matching.join(passing.select(*by), list(by), "left_semi")
-
-
-def _gate_global(matching: DataFrame, passing: DataFrame) -> DataFrame:
-    # the global count is one row: join on a constant key so the gate stays in the plan
-    flag = passing.select(F.lit(1).alias("_gate"))
-    return matching.withColumn("_gate", F.lit(1)).join(F.broadcast(flag), "_gate", "left_semi").drop("_gate")
+        passes = counts.select(ok.alias("ok")).first().ok
+        return matching if passes else matching.where(F.lit(False))
+    return matching.join(counts.where(ok).select(*by), list(by), "left_semi")
 
 
 def take_counted(rows: DataFrame, counts: DataFrame, by: Sequence[str], count_col: str,
