@@ -202,7 +202,7 @@ def apply_changes(spark: SparkSession, name: str, upserts: DataFrame, deletes: D
 def delete_keys(spark: SparkSession, name: str, keys_df: DataFrame, keys: Sequence[str],
                 partition_col: str) -> None:
     """Remove rows equal on all ``keys``; absent keys are ignored."""
-    empty = spark.table(name).limit(0)
+    empty = spark.table(name).where(F.lit(False))
     apply_changes(spark, name, empty, keys_df.select(*keys), keys, partition_col)
 
 
@@ -215,5 +215,5 @@ def replace_by_key(spark: SparkSession, name: str, batch: DataFrame, keys: Seque
     """
     if key_violations(batch, keys).limit(1).count():
         return False
-    apply_changes(spark, name, batch, batch.limit(0).select(*keys), keys, partition_col)
+    apply_changes(spark, name, batch, batch.where(F.lit(False)).select(*keys), keys, partition_col)
     return True
