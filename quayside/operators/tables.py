@@ -213,7 +213,7 @@ def replace_by_key(spark: SparkSession, name: str, batch: DataFrame, keys: Seque
     The batch is checked first: null or repeated keys refuse it and nothing is written.
     Returns whether the batch was applied. Rerunning the same batch leaves one row per key.
     """
-    if key_violations(batch, keys).limit(1).count():
+    if not key_violations(batch, keys).isEmpty():
         return False
     apply_changes(spark, name, batch, batch.where(F.lit(False)).select(*keys), keys, partition_col)
     return True

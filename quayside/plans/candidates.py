@@ -132,7 +132,7 @@ def load_declared(spark: SparkSession, name: str, filings: DataFrame) -> DataFra
     value exceeds a declared length. Returns the violations (empty when loaded)."""
     ensure_table(spark, name, DECLARED_SCHEMA)
     violations = length_violations(filings)
-    if violations.limit(1).count() == 0:
+    if violations.isEmpty():
         append_rows(spark, name, filings.select(*CANDIDATE_COLUMNS))
     return violations
 
@@ -318,7 +318,7 @@ def audited_validation(spark: SparkSession, filings: DataFrame, database: str, a
                             F.lit(f"more than {high} valid candidates: review before publishing").alias("advice")))
 
         passing = decided.where(F.col("decision") == MATERIALIZE).select("election_id")
-        if passing.limit(1).count():
+        if not passing.isEmpty():
             rows = staged.where(is_valid()).join(passing, "election_id", "left_semi")
             create_table_as(spark, target_t, rows.select(*CANDIDATE_COLUMNS))
     finally:
@@ -336,7 +336,7 @@ def counted_validation(spark: SparkSession, filings: DataFrame, database: str,
     try:
         staged = spark.table(staging)
         counts = count_where(staged, is_valid(), ["election_id"], name="valid_count").where(F.col("valid_count") > 0)
-        if counts.limit(1).count():
+        if not counts.isEmpty():
             rows = take_counted(staged.where(is_valid()), counts, ["election_id"], "valid_count", ["id"])
             create_table_as(spark, target_t, rows.select(*CANDIDATE_COLUMNS))
     finally:

@@ -131,7 +131,7 @@ def accepted_appends(reqs: DataFrame) -> DataFrame:
         status = materialize(free.join(taken, "batch_id"))
         # a union of checkpointed pieces: its lineage stays one step deep per round
         refused = refused.unionByName(status.where("_taken").select("batch_id"))
-        if status.where(~F.col("_free") & ~F.col("_taken")).limit(1).count() == 0:
+        if status.where(~F.col("_free") & ~F.col("_taken")).isEmpty():
             break
     final = candidates.join(refused, "batch_id", "left_anti")
     return final.select(*KEYS, "batch_id")
