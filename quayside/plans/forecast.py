@@ -65,7 +65,13 @@ def forecast_elements(responses: DataFrame) -> DataFrame:
 
 def forecast_table(responses: DataFrame) -> DataFrame:
     """The seven-column forecast table keyed by (response_id, day_index)."""
-    e = forecast_elements(responses)
+    return flat_rows(responses.where(is_json_object(F.col("body")))
+                     .select("response_id", "region", parse_payload(F.col("body")).alias("p")))
+
+
+def flat_rows(parsed: DataFrame) -> DataFrame:
+    """Forecast table rows from parsed JSON-object replies (columns ``p`` and ``region``)."""
+    e = parsed.select("response_id", "region", "p", F.posexplode("p.forecast.forecastday").alias("day_index", "e"))
     return e.select(
         "response_id", "day_index", "region",
         F.col("p.location.lat").alias("latitude"),
@@ -334,12 +340,17 @@ def refresh(spark: SparkSession, responses: DataFrame, out: str, database: str,
     the staged rows instead of re-parsing JSON. ``publish_files > 1`` publishes that
     many CSV files (each with the header) written in parallel instead of one.
     """
-    rejected = responses.where(~is_json_object(F.col("body"))).select("response_id", "location_id", "region",
-                                                                     "status")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    # each body is parsed once; the rejected list and the flat rows both come from it
+    parsed_path = f"{out}/parsed"
+    (responses.select("response_id", "location_id", "region", "requested_at", "status",
+                      is_json_object(F.col("body")).alias("is_object"), parse_payload(F.col("body")).alias("p"))
+     .write.mode("overwrite").parquet(parsed_path))
+    parsed = spark.read.parquet(parsed_path)
+    (parsed.where(~F.col("is_object")).select("response_id", "location_id", "region", "status")
+     .write.mode("overwrite").parquet(f"{out}/rejected"))
 
     staged_path = f"{out}/rows"
-    forecast_table(responses).write.mode("overwrite").parquet(staged_path)
+    flat_rows(parsed.where(F.col("is_object"))).write.mode("overwrite").parquet(staged_path)
     rows = spark.read.parquet(staged_path)
 
     write_landing(rows.select(*FORECAST_COLUMNS), f"{out}/landing")
