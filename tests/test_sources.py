@@ -132,3 +132,23 @@ def test_command_line_runs_a_job(spark, scratch):
         find_job("record_counts")
     main(["candidate_valid_count", data_root("sf0.001"), "--out", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").columns == ["valid_count", "total"]
+
+
+def test_partitioned_write_spreads_a_hot_value_over_several_files(spark, scratch):
+    from quayside.sources.sinks import write_partitioned
+    # one value holds 9 of every 10 rows; the others are small
+    rows = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 9, F.lit("hot")).otherwise(F.format_string("v%d", F.col("id") % 7)).alias("k"),
+        F.col("id"))
+    write_partitioned(rows, f"{scratch}/p", ["k"], partitions=8)
+
+    def parts(value):
+        folder = os.path.join(scratch, "p", f"k={value}")
+        return [n for n in os.listdir(folder) if n.startswith("part-") and n.endswith(".parquet")]
+
+    assert len(parts("hot")) >= 4
+    assert all(len(parts(f"v{i}")) <= 2 for i in range(7))
+    back = spark.read.parquet(f"{scratch}/p")
+    assert back.count() == 20000
+    assert back.select("id").distinct().count() == 20000
+    assert back.where(F.col("k") == "hot").count() == 18000
