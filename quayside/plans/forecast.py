@@ -434,7 +434,11 @@ def read_partitioned(spark: SparkSession, path: str, region: str | None = None)
 def forecast_partitioned_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Rows and greatest maximum per region partition, as read back from Parquet."""
     out = scratch_path(spark, "forecast_partitioned")
-    write_by_region(forecast_table(replies(spark, root)), out)
+    # the flat rows are staged once: the region write samples its range bounds in a
+    # pass of its own, which would otherwise parse every reply a second time
+    staged = f"{out}_rows"
+    forecast_table(replies(spark, root)).write.mode("overwrite").parquet(staged)
+    write_by_region(spark.read.parquet(staged), out)
     back = read_partitioned(spark, out)
     return back.groupBy("region").agg(F.count(F.lit(1)).alias("rows"), F.max("max_temp_c").alias("max_temp_c_max"))
 
