@@ -26,6 +26,7 @@ from quayside.operators.lines import bad_values, fields_of, typed_fields, under
 from quayside.operators.ordering import latest_by, with_serial
 from quayside.operators.tables import register_external, table_name
 from quayside.sources.files import read_csv_typed
+from quayside.sources.filesystem import remove_own
 from quayside.sources.http import land_replies
 from quayside.sources.sinks import write_landing, write_partitioned, write_text_lines
 from quayside.sources.tables import read_table
@@ -439,6 +440,7 @@ def forecast_partitioned_dataset(spark: SparkSession, root: str) -> DataFrame:
     staged = f"{out}_rows"
     forecast_table(replies(spark, root)).write.mode("overwrite").parquet(staged)
     write_by_region(spark.read.parquet(staged), out)
+    remove_own(spark, staged)
     back = read_partitioned(spark, out)
     return back.groupBy("region").agg(F.count(F.lit(1)).alias("rows"), F.max("max_temp_c").alias("max_temp_c_max"))
 
