@@ -14,19 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quayside.llm.rows import blocks, texts_of
+from quayside.llm.rows import blocks, texts_of, words_of
 from quayside.workspace import materialize
 
-#: ASCII letters in lower case, other ASCII signs than letters and digits as spaces.
-PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 
-def words_of(text: str) -> list[bytes]:
-    """Words in lower case without ASCII punctuation."""
-    return text.lower().encode().translate(PLAIN).split()
-
-
 class Items:
     """A block of test items with an index of their word n-grams."""
 

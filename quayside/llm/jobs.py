@@ -14,7 +14,9 @@ from quayside.llm.bpe import encode_texts
 from quayside.llm.decontaminate import find_leaks
 from quayside.llm.pii import replace_personal_data
 from quayside.llm.quality import fit_quality, judge_quality
+from quayside.llm.repeats import remove_repeats
 from quayside.llm.simhash import near_duplicates
+from quayside.llm.toxicity import score_toxicity
 from quayside.sources.tables import read_table
 
 #: Words in a shingle and differing bits up to which two fingerprints are linked.
@@ -62,3 +64,19 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with surrogates for personal data and secrets, and the entities found."""
     return replace_personal_data(read_table(spark, root, "documents"), surrogate_key(spark))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity, learnt from two thirds of the labelled ones; the rest is held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labelled = docs.where(~held_out).join(read_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
+    return score_toxicity(docs, labelled).select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    cut = remove_repeats(read_table(spark, root, "documents"), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
