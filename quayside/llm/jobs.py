@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.bpe import encode_texts
 from quayside.llm.decontaminate import find_leaks
+from quayside.llm.lm import score_texts
 from quayside.llm.pii import replace_personal_data
 from quayside.llm.quality import fit_quality, judge_quality
 from quayside.llm.repeats import remove_repeats
@@ -80,3 +81,11 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log10 probability, learnt from nine tenths of them; the rest is held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = "crc32(CAST(doc_id AS STRING)) % 10 = 0"
+    return score_texts(docs, training=f"NOT {held_out}").withColumn("held_out", F.expr(held_out)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
