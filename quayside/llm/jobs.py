@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from quayside.llm.bpe import encode_texts
 from quayside.llm.decontaminate import find_leaks
+from quayside.llm.licences import find_licences
 from quayside.llm.lm import score_texts
+from quayside.llm.passages import repeated_passages
 from quayside.llm.pii import replace_personal_data
 from quayside.llm.quality import fit_quality, judge_quality
 from quayside.llm.repeats import remove_repeats
@@ -89,3 +91,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = "crc32(CAST(doc_id AS STRING)) % 10 = 0"
     return score_texts(docs, training=f"NOT {held_out}").withColumn("held_out", F.expr(held_out)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def near_duplicate_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that repeat, exactly or nearly, what a document with a smaller id has."""
+    return repeated_passages(read_table(spark, root, "documents"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents, with their family."""
+    return find_licences(read_table(spark, root, "documents"))
