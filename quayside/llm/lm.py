@@ -19,12 +19,14 @@ from quayside.workspace import materialize
 #: Counters of each context; contexts that meet in one are told apart by the mixing only.
 SLOTS = 1 << 18
 #: Bytes before the next one that each predictor sees; the last sees the word from its start.
-ORDERS = (0, 1, 2, 3, 4, 99)
+ORDERS = (1, 2, 4, 99)
 GATES = 12
 #: Steps of the last refinement over a prediction's log-odds, from -8 to 8.
 STEPS = 33
 END = 32
-WORDS_AT_ONCE = 4096
+WORDS_AT_ONCE = 16384
+#: Spreads the places in a byte's binary tree over the counters.
+NODES = (np.arange(256, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(46)).astype(np.int64)
 #: What a word's first occurrence gives to words not seen.
 DISCOUNT = 0.75
 #: A text's kind is the one of so many most common words that it has most often.
@@ -43,8 +45,8 @@ class Mixer:
 
     def __init__(self) -> None:
         self.counts = np.zeros((len(ORDERS), SLOTS, 2), dtype=np.float32)
-        self.weights = np.full((GATES, len(ORDERS)), 0.3)
-        self.outcomes = np.zeros((GATES, STEPS, 2))
+        self.weights = np.full((GATES, len(ORDERS)), 0.4)
+        self.outcomes = np.zeros((GATES * STEPS, 2))
         self.learned = 0.0
 
     def _contexts(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,39 +69,46 @@ class Mixer:
         term = (data + np.uint64(1)) * (np.uint64(0xBF58476D1CE4E5B9) ** (place.astype(np.uint64) + np.uint64(1)))
         total = np.cumsum(term, dtype=np.uint64) - term
         hashes[-1] = total - np.repeat(total[np.cumsum(lengths) - lengths], lengths)
-        return data, word, hashes + np.arange(len(ORDERS), dtype=np.uint64)[:, None]
+        hashes *= np.uint64(0x94D049BB133111EB)
+        hashes ^= hashes >> np.uint64(32)
+        return data, word, (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+
+    def _prepare(self) -> None:
+        """Log-odds of all counters, and the gate that the longest context's opens."""
+        self.odds = np.log((self.counts[..., 1] + 0.2) / (self.counts[..., 0] + 0.2)).ravel()
+        seen = self.counts[-1].sum(axis=-1)
+        self.gates = np.minimum(np.log2(seen + 1), GATES - 1).astype(np.int64)
 
     def run(self, words: list[bytes], learn: bool) -> np.ndarray:
         """Log10 probability of each word, end included; with ``learn``, update the model afterwards."""
+        if learn or not hasattr(self, "odds"):
+            self._prepare()
         data, word, hashes = self._contexts(words)
-        node = np.ones(len(data), dtype=np.uint64)
+        node = np.ones(len(data), dtype=np.int64)
         bits = np.zeros(len(data))
-        which = np.arange(len(ORDERS))[:, None]
+        first = (np.arange(len(ORDERS)) * SLOTS)[:, None]
         seen = []
         for shift in range(7, -1, -1):
             bit = (data >> shift) & 1
-            slot = (hashes + node) * np.uint64(0x94D049BB133111EB)
-            slot = ((slot ^ (slot >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
-            found = self.counts[which, slot]
-            odds = np.log((found[..., 1] + 0.2) / (found[..., 0] + 0.2))
-            gate = np.minimum(np.log2(found[-1].sum(axis=1) + 1).astype(np.int64), GATES - 1)
-            mixed = np.clip(np.einsum("oi,io->i", odds, self.weights[gate]), -8, 8)
-            step = np.rint((mixed + 8) * (STEPS - 1) / 16).astype(np.int64)
+            slot = hashes ^ NODES[node]
+            odds = self.odds[slot + first]
+            gate = self.gates[slot[-1]]
+            mixed = np.clip((odds * self.weights[gate].T).sum(axis=0), -8, 8)
+            step = gate * STEPS + np.rint((mixed + 8) * (STEPS - 1) / 16).astype(np.int64)
             p = 1 / (1 + np.exp(-mixed))
-            before = self.outcomes[gate, step]
-            refined = (p + (before[:, 1] + 20 * p) / (before.sum(axis=1) + 20)) / 2
+            refined = (p + ((self.outcomes[:, 1][step] + 20 * p) / (self.outcomes.sum(axis=1)[step] + 20))) / 2
             bits += np.log10(np.where(bit == 1, refined, 1 - refined))
             if learn:
-                seen.append((slot, bit))
-                np.add.at(self.outcomes, (gate, step, bit), 1)
+                seen.append(2 * slot + bit)
+                self.outcomes += np.bincount(2 * step + bit, minlength=self.outcomes.size).reshape(-1, 2)
                 wrong = odds * (bit - p)
                 size = np.bincount(gate, minlength=GATES) + 100
                 for o in range(len(ORDERS)):
                     self.weights[:, o] += 0.5 * np.bincount(gate, wrong[o], GATES) / size
-            node = node * np.uint64(2) + bit
-        for slot, bit in seen:
-            for o in range(len(ORDERS)):
-                np.add.at(self.counts[o], (slot[o], bit), 1)
+            node = 2 * node + bit
+        for o in range(len(ORDERS)) if learn else ():
+            here = np.concatenate([s[o] for s in seen])
+            self.counts[o] += np.bincount(here, minlength=2 * SLOTS).reshape(-1, 2)
         self.learned += len(words) * learn
         return np.bincount(word, bits, len(words))
 

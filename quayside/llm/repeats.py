@@ -22,7 +22,7 @@ from quayside.llm.rows import blocks
 from quayside.workspace import materialize
 
 #: Bytes of the first buckets.
-GRAM = 24
+GRAM = 40
 #: Bytes of text worked on at once, and the longest piece of one text in it.
 WORK_BYTES = 1 << 20
 PLACE_BITS = 22
@@ -116,7 +116,7 @@ def _rows(batch: pa.RecordBatch, length: int, runs: pa.ListArray | None = None)
             np.add.at(edge, np.searchsorted(keys, asked), 1)
             np.add.at(edge, np.searchsorted(keys, asked + sizes), -1)
             chosen = np.cumsum(edge[:-1]) > 0
-            found.append((text[chosen], start[chosen], np.ones(chosen.sum(), dtype=np.int64), number[chosen], number[chosen]))
+            found.append((text[chosen], start[chosen], np.ones(chosen.sum(), dtype=np.int64), number[chosen], np.zeros(chosen.sum(), dtype=np.int64)))
     if not found:
         return None
     text, start, n, bucket, content = (np.concatenate(x) for x in zip(*found))
@@ -130,14 +130,14 @@ def _rows(batch: pa.RecordBatch, length: int, runs: pa.ListArray | None = None)
         new = np.concatenate([[True], (text[copy][1:] != text[copy][:-1]) |
                               (start[copy][1:] > (start[copy] + n[copy])[:-1])])
         n[copy[new]] = np.add.reduceat(n[copy], np.flatnonzero(new))
-        bucket[copy] = _join(content[copy].view(np.uint64), np.arange(len(copy), dtype=np.uint64)).view(np.int64)
+        bucket[copy] = _join(bucket[copy].view(np.uint64), np.arange(len(copy), dtype=np.uint64)).view(np.int64)
         keep = ~again
         keep[copy[new]] = True
         text, start, n, bucket, content, again = (x[keep] for x in (text, start, n, bucket, content, again))
     which = pa.array(text)
     return pa.RecordBatch.from_arrays(
         [batch.column(0).take(which), batch.column(1).take(which), pa.array(start.astype(np.int32)),
-         pa.array(n.astype(np.int32)), pa.array(bucket), pa.array(content), pa.array(again)],
+         pa.array(n.astype(np.int32)), pa.array(bucket), pa.array(content.astype(np.int32)), pa.array(again)],
         names=["id", "print", "start", "n", "bucket", "content", "copy"])
 
 
@@ -169,9 +169,9 @@ def remove_repeats(df: DataFrame, length: int = 100, key: str = "doc_id", text:
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} bytes or more")
-    docs = df.select(F.col(key).alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
+    docs = df.select(F.col(key).alias("id"), F.hash(text).alias("print"), F.col(text).alias("text"))
     schema = T.StructType([*docs.schema.fields[:2], *[T.StructField(n, t) for n, t in (
-        ("start", T.IntegerType()), ("n", T.IntegerType()), ("bucket", T.LongType()), ("content", T.LongType()),
+        ("start", T.IntegerType()), ("n", T.IntegerType()), ("bucket", T.LongType()), ("content", T.IntegerType()),
         ("copy", T.BooleanType()))]])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
