@@ -21,8 +21,11 @@ FORECAST_REPLY_SCHEMA = (
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is one JSON object; false for null, empty, cut-off or non-object text."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the text is one complete JSON object; false for null, empty, cut-off or
+    non-object text, and for an object that other text follows."""
+    # the parser of a single value stops at its end; in an array anything after it shows
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def parse_payload(body: Column, schema: StructType | str = FORECAST_REPLY_SCHEMA) -> Column:

@@ -55,13 +55,6 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def folds_to(c: Column, folded: str) -> Column:
-    """True when ``c``, with edge white space removed, equals ``folded`` ignoring case
-    and accents (precomposed or decomposed), using ICU accent- and case-insensitive
-    comparison on the JVM."""
-    return F.collate(strip_space(c), "UNICODE_CI_AI") == F.lit(folded)
-
-
 def nfc_fold(s: str | None) -> str | None:
     """NFC composition, edge white space removed, lower case."""
     if s is None:
@@ -69,6 +62,13 @@ def nfc_fold(s: str | None) -> str | None:
     return unicodedata.normalize("NFC", s).strip().lower()
 
 
+def plain_fold(s: str | None) -> str | None:
+    """Accents removed (combining marks of the decomposed text), edge white space removed, lower case."""
+    if s is None:
+        return None
+    return "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.combining(c)).strip().lower()
+
+
 def _series_udf(fn):
     """Arrow-batched UDF applying a str -> str function to every non-null value,
     created on first use (a UDF needs an active session)."""
@@ -85,6 +85,7 @@ def _series_udf(fn):
 
 
 nfc_key = _series_udf(nfc_fold)
+plain_key = _series_udf(plain_fold)
 
 
 def json_record(*names: str) -> Column:

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.ordering import with_serial
+
 MATERIALIZE, ADVISE, NONE = "materialize", "advise", "none"
 
 
@@ -59,19 +61,11 @@ def take_counted(rows: DataFrame, counts: DataFrame, by: Sequence[str], count_co
                  order_by: Sequence[str | Column]) -> DataFrame:
     """Per group, keep the first ``count_col`` rows of ``rows`` in ``order_by`` order.
 
-    Groups whose count covers all their rows pass through a semi join with no sorting;
-    only groups that must actually be cut go through a ranked window, so a large group
-    that is released whole never lands in a single sorting task.
+    All rows are numbered in one order of group, then ``order_by``; a row's place in its
+    group is its number less the group's first. So a group of any size is spread over
+    tasks, whether it is cut or not.
     """
     by = list(by)
-    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
-    plan = counts.select(*by, F.col(count_col).alias("_take")).join(sizes, by)
-    whole = plan.where(F.col("_take") >= F.col("_size")).select(*by)
-    cut = plan.where((F.col("_take") > 0) & (F.col("_take") < F.col("_size"))).select(*by, "_take")
-    kept_whole = rows.join(whole, by, "left_semi")
-    w = Window.partitionBy(*by).orderBy(*order_by)
-    kept_cut = (rows.join(cut, by)
-                .withColumn("_rn", F.row_number().over(w))
-                .where(F.col("_rn") <= F.col("_take"))
-                .drop("_rn", "_take"))
-    return kept_whole.unionByName(kept_cut)
+    numbered = with_serial(rows.join(counts.select(*by, F.col(count_col).alias("_take")), by), [*by, *order_by], name="_n")
+    first = numbered.groupBy(*by).agg(F.min("_n").alias("_first"))
+    return numbered.join(first, by).where(F.col("_n") - F.col("_first") < F.col("_take")).select(*rows.columns)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.time import run_timestamp
 from quayside.operators.ordering import with_serial
 from quayside.sources.filesystem import remove_own
-from quayside.workspace import materialize, scratch_path
+from quayside.workspace import scratch_path
 
 
 def table_name(database: str | None, name: str) -> str:
@@ -122,10 +122,9 @@ def append_with_serial(spark: SparkSession, name: str, rows: DataFrame, order_by
     """Append rows numbered densely after every id ever issued for the table, in
     ``order_by`` order, and advance the table's high-water mark."""
     start = serial_high(spark, name, id_col) + 1
-    numbered = materialize(with_serial(rows, list(order_by), start=start, name=id_col))
-    append_rows(spark, name, numbered)
-    issued = numbered.agg(F.max(id_col)).first()[0]
-    if issued is not None:
+    append_rows(spark, name, with_serial(rows, list(order_by), start=start, name=id_col))
+    issued = spark.table(name).agg(F.max(id_col)).first()[0]
+    if issued is not None and issued >= start:
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SERIAL_HIGH_PROPERTY}' = '{issued}')")
 
 
@@ -187,9 +186,10 @@ def apply_changes(spark: SparkSession, name: str, upserts: DataFrame, deletes: D
     keys = list(keys)
     table = spark.table(name)
     changed = upserts.select(*keys).unionByName(deletes.select(*keys)).distinct()
-    touched_df = (upserts.select(partition_col)
-                  .unionByName(table.join(deletes.select(*keys), keys, "left_semi").select(partition_col))
-                  .distinct())
+    # where the partition is part of the key, the changes name it; else a changed key may
+    # sit in another partition than its new row
+    old = changed if partition_col in keys else table.join(changed, keys, "left_semi")
+    touched_df = upserts.select(partition_col).unionByName(old.select(partition_col)).distinct()
     touched = [r[0] for r in touched_df.collect()]
     if not touched:
         return

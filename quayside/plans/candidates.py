@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.text import folds_to
+from quayside.functions.text import plain_key
 from quayside.operators.decisions import (ADVISE, MATERIALIZE, above_zero, classify_count, count_where,
                                           take_counted)
 from quayside.operators.ordering import latest_by
@@ -176,7 +176,7 @@ def status_variants(filings: DataFrame) -> DataFrame:
     """
     s = F.col("satut_validation")
     profile = filings.groupBy("satut_validation").agg(F.count(F.lit(1)).alias("filings"))
-    near = s.isNotNull() & (s != F.lit(VALID_STATUS)) & folds_to(s, VALID_FOLDED)
+    near = s.isNotNull() & (s != F.lit(VALID_STATUS)) & (plain_key(s) == F.lit(VALID_FOLDED))
     return profile.select("satut_validation", "filings", is_valid().alias("is_valid"),
                           F.coalesce(near, F.lit(False)).alias("near_miss"))
 
@@ -309,7 +309,8 @@ def audited_validation(spark: SparkSession, filings: DataFrame, database: str, a
         ensure_table(spark, history, HISTORY_SCHEMA)
         record_counts(spark, history, counts, at)
 
-        latest = latest_counts(spark.table(history))
+        # earlier runs have advised on their own elections
+        latest = latest_counts(spark.table(history)).join(staged.select("election_id").distinct(), "election_id", "left_semi")
         decided = latest.withColumn("decision", classify_count(F.col("validated_candidates_count"), low, high))
         advice = table_name(database, "validation_advice")
         ensure_table(spark, advice, ADVICE_SCHEMA)

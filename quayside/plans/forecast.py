@@ -400,19 +400,10 @@ def forecast_published_csv_text(spark: SparkSession, root: str) -> DataFrame:
     return lines
 
 
-# Region texts longer than this many UTF-8 bytes are too long for a path component
-# once escaped, so their partition directory is named by a prefix and a hash instead.
-PARTITION_NAME_BYTES = 96
-
-
 def region_key(region):
-    """Path-safe partition value of a region: the region itself when short enough,
-    else its first 32 characters, '~' and 16 hex digits of its SHA-256. Distinct
-    regions keep distinct directories; case, accents, commas and spaces are kept."""
-    hashed = F.concat(F.substr(region, F.lit(1), F.lit(32)), F.lit("~"), F.substr(F.sha2(region, 256), F.lit(1), F.lit(16)))
-    # empty text would be stored as the null partition value, so it is hashed too
-    fits = (F.octet_length(region) > 0) & (F.octet_length(region) <= PARTITION_NAME_BYTES)
-    return F.when(fits, region).otherwise(hashed)
+    """Partition value of a region: the SHA-256 of its text, which suits any file system
+    whatever the text holds. The exact region stays in the data."""
+    return F.sha2(region, 256)
 
 
 def write_by_region(rows: DataFrame, path: str) -> None:

@@ -9,8 +9,6 @@ all columns, which spreads even the busiest place evenly over tasks.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from quayside.operators.relational import flatten
 from quayside.sources.files import read_json, schema_report
 from quayside.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Declared schema of the observation feed (JSON Lines).
 FEED_SCHEMA = ("id BIGINT, name STRING, dt BIGINT, main STRUCT<temp: DOUBLE, pressure: BIGINT, humidity: BIGINT>, "
                "wind STRUCT<speed: DOUBLE, deg: BIGINT>, "
@@ -203,11 +199,11 @@ def feed_schema(spark: SparkSession, feed_path: str) -> DataFrame:
 
 
 def load_observations(spark: SparkSession, feed_path: str, table: str, schema: str = FEED_SCHEMA) -> DataFrame:
-    """Read the JSON Lines feed, report the schema read, flatten every reading to the
-    seven columns and replace ``table`` with them. Returns the table."""
+    """Read the JSON Lines feed, flatten every reading to the seven columns and replace
+    ``table`` with them. The schema read is stored beside it as ``<table>_schema``. Returns the table."""
     feed = read_json(spark, feed_path, schema)
-    for ordinal, path, dtype, nullable in schema_report(feed):
-        log.info("feed field %d %s %s%s", ordinal, path, dtype, "" if nullable else " not null")
+    report = spark.createDataFrame(schema_report(feed), "ordinal INT, path STRING, type STRING, nullable BOOLEAN")
+    report.write.mode("overwrite").format("parquet").saveAsTable(table.replace("`", "") + "_schema")
     flat_readings(feed).write.mode("overwrite").format("parquet").saveAsTable(table.replace("`", ""))
     return spark.table(table)
 

@@ -36,18 +36,10 @@ def test_valid_status_is_precomposed():
     assert len(C.VALID_STATUS) == 7
 
 
-SEED = [  # invented filings in the shape of the source system's seed rows
-    (1, 10, "Alex", "Un", "Parti A", "validée"),
-    (2, 10, "Camille", "Deux", "Parti B", "Rejetée"),
-    (3, 10, "Dominique", "Trois", "Parti C", "Rejetée"),
-    (4, 10, "Lou Sacha", "Quatre", "Parti D", "validée"),
-    (5, 10, "Maxime", "Cinq", "Parti E", "validée"),
-    (6, 20, "Ana", "Six", "Parti F", "Validée"),
-    (7, 20, "Bo", "Sept", "Parti G", "validee"),
-    (8, 20, "Cy", "Huit", "Parti H", None),
-    (9, 30, "Di", "Neuf", "Parti I", "validée"),
-    (10, 30, "Ed", "Dix", "Parti J", "validée"),
-]
+# Made-up filings by case: one election at the lower threshold, one with near misses only, one with a single valid filing.
+STATUSES = {7: ["validée", "validée"], 8: ["Validée", "validee", None, "Rejetée"], 9: ["validée"]}
+SEED = [(i, election, f"Prénom {i}", f"Nom {i}", "Parti", status) for i, (election, status) in enumerate(
+    [(e, s) for e, statuses in STATUSES.items() for s in statuses], start=1)]
 
 
 def _filings(spark, rows=SEED):
@@ -59,15 +51,15 @@ def _filings(spark, rows=SEED):
 def test_audited_keeps_valid_rows_of_passing_elections(spark):
     db = fresh_database(spark, "t_audited")
     out = C.audited_validation(spark, _filings(spark), db, at="2024-02-01 12:00:00")
-    assert sorted(r.id for r in out.collect()) == [1, 4, 5]
+    assert sorted(r.id for r in out.collect()) == [1, 2]
     history = spark.table(f"`{db}`.`count_history`").orderBy("id").collect()
-    assert [(r.election_id, r.validated_candidates_count) for r in history] == [(10, 3), (20, 0), (30, 1)]
+    assert [(r.election_id, r.validated_candidates_count) for r in history] == [(7, 2), (8, 0), (9, 1)]
     assert [r.id for r in history] == [1, 2, 3]
     assert not spark.catalog.tableExists(f"{db}.candidatures_staging")
     # a rerun appends history again and leaves the existing target unchanged
     C.audited_validation(spark, _filings(spark, SEED[:1]), db, at="2024-02-02 12:00:00")
     assert spark.table(f"`{db}`.`count_history`").count() == 4
-    assert sorted(r.id for r in spark.table(f"`{db}`.`valid_candidates`").collect()) == [1, 4, 5]
+    assert sorted(r.id for r in spark.table(f"`{db}`.`valid_candidates`").collect()) == [1, 2]
 
 
 @pytest.mark.parametrize("valid,expect_audited,expect_counted", [
@@ -107,3 +99,18 @@ def test_status_variants_flags_near_misses(spark):
     assert out[C.VALID_STATUS + " "] == (False, True)
     assert out["Rejetée"] == (False, False)
     assert out[None] == (False, False)
+
+
+@pytest.mark.parametrize("status,near", [("valid\u00ade\u0301e", False), ("valid\u200bée", False), ("validée\0", False),
+                                         ("\u00a0VALIDÉE\t", True)])
+def test_near_miss_keeps_invisible_signs(spark, status, near):
+    out = C.status_variants(_filings(spark, [(1, 1, "P", "N", "X", status)])).collect()
+    assert [r.near_miss for r in out] == [near]
+
+
+def test_advice_is_given_once(spark):
+    many = [(i, 1, "P", "N", "X", "validée") for i in range(1, 10)]
+    db = fresh_database(spark, "t_advice")
+    C.audited_validation(spark, _filings(spark, many), db)
+    C.audited_validation(spark, _filings(spark, [(50, 2, "P", "N", "X", "validée")]), db)
+    assert spark.table(f"`{db}`.`validation_advice`").count() == 1
