@@ -103,9 +103,12 @@ def fit_trees(x: np.ndarray, poor: np.ndarray, monotone: list[int], trees: int =
     A split against its feature's direction is not taken, and the leaf values on either
     side of a split stay on their side of its midpoint, so the whole score keeps the direction.
     """
+    if not len(x):
+        none = np.zeros(0, dtype=int)
+        return Trees(none, none, none, none, none, none, depth, 0.0)
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) for column in x.T]
     binned = np.stack([np.searchsorted(e, column) for e, column in zip(edges, x.T)], axis=1)
-    mean = np.clip(poor.mean(), 1e-3, 1 - 1e-3) if len(poor) else 0.5
+    mean = np.clip(poor.mean(), 1e-3, 1 - 1e-3)
     start = float(np.log(mean / (1 - mean)))
     margin = np.full(len(x), start)
     nodes: list[list[float]] = []  # feature, threshold, left, right, value
@@ -138,8 +141,7 @@ def fit_trees(x: np.ndarray, poor: np.ndarray, monotone: list[int], trees: int =
             nodes[me][3] = grow(rows[~below], gradient, weight, level + 1, *up[monotone[f]])
         return me
 
-    flat = None
-    for _ in range(trees if len(x) else 0):
+    for _ in range(trees):
         p = 1 / (1 + np.exp(-margin))
         first = len(nodes)
         roots.append(grow(np.arange(len(x)), p - poor, p * (1 - p), 0, -4.0, 4.0))

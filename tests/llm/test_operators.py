@@ -1,0 +1,225 @@
+"""The text-corpus operators against brute force, round trips and the tokenizers library, on small made-up rows."""
+
+import os
+import random
+
+import numpy as np
+import pytest
+import xxhash
+from pyspark.sql import functions as F
+
+from quayside.llm import bpe, components, decontaminate, licences, lm, passages, pii, quality, repeats, simhash, toxicity
+
+DOCS = "doc_id long, text string, n_words string"  # with a column that clashes with computed ones
+
+
+def docs(spark, texts, first=1):
+    return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts, first)], DOCS)
+
+
+def sentences(rng, words, n=8):
+    return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) + ("." if i % n == n - 1 else "") for i in range(words))
+
+
+ODD_TEXTS = [None, "", "   \n\t", "word", "\0", "é" * 3000, "a" * 200_000, "tab\tand  spaces\n\n end ", "🎉 ok"]
+
+
+def test_tokens_equal_the_tokenizers_library(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    known = tokenizers.Tokenizer.from_file(path)
+    texts = [*ODD_TEXTS, "a<|endoftext|>b  <|endoftext|>", "don't  it's x\x1cy", sentences(random.Random(1), 500),
+             "".join(map(chr, range(0x3000)))]
+    rows = bpe.encode_texts(docs(spark, texts), path, decoded="n_words").orderBy("doc_id").collect()
+    for text, row in zip(texts, rows):
+        ids = known.encode(text or "", add_special_tokens=False).ids
+        assert row.token_ids == ids
+        assert row.n_words == known.decode(ids, skip_special_tokens=False)
+
+
+def plain_fingerprint(text):
+    words = (text or "").encode().lower().split()
+    grams = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(g, 42) for g in grams]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def grouped(pairs, nodes):
+    group = {n: n for n in nodes}
+    for _ in nodes:
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
+def test_near_duplicates_equal_all_pairs(spark):
+    rng = random.Random(2)
+    base = sentences(rng, 400).split()
+    texts = [*ODD_TEXTS, *[sentences(rng, 60) for _ in range(20)]]
+    for i in range(30):
+        edited = list(base)
+        edited[rng.randrange(400)] = f"edit{i}"
+        texts.append(" ".join(edited))
+    prints = {i: plain_fingerprint(t) for i, t in enumerate(texts, 1)}
+    near = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 3]
+    expected = grouped(near, prints)
+    for row in simhash.near_duplicates(docs(spark, texts), shingle=3, distance=3).collect():
+        assert row.fingerprint == f"{prints[row.doc_id]:016x}"
+        assert row.component_id == expected[row.doc_id]
+    assert len(set(expected.values())) < len(texts) - 10
+
+
+@pytest.mark.parametrize("size", [50, 6000])
+def test_links_inside_an_index_entry(size):
+    values = np.random.default_rng(3).choice(1 << (12 if size < 100 else 20), size, replace=False).astype(np.int64)
+    left, right = simhash._spanning(values, 3, 24)
+    assert np.all(np.bitwise_count(values[left] ^ values[right]) <= 3) and len(left) < size
+    if size < 100:
+        near = [(a, b) for a in range(size) for b in range(a) if int(values[a] ^ values[b]).bit_count() <= 3]
+        assert grouped(near, range(size)) == grouped(list(zip(left.tolist(), right.tolist())), range(size))
+
+
+def test_components(spark):
+    links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (200, 201)]
+    out = components.connected_components(spark.createDataFrame(links, "x long, y long")).collect()
+    found = {r.node: r.component for r in out} | {0: 0, 100: 100, 200: 200}
+    assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 200: 200, 201: 200}
+    assert components.connected_components(spark.createDataFrame([], "x long, y long")).count() == 0
+
+
+def test_repeated_bytes_equal_brute_force(spark):
+    rng = random.Random(4)
+    shared, period = sentences(rng, 60), "again and " * 60
+    texts = [*ODD_TEXTS[:-3], "b" * 500, shared, sentences(rng, 30) + shared + sentences(rng, 30), period, "x" + shared[5:] + period,
+             sentences(rng, 20) + shared[:130] + "é" + shared[130:], shared]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts, 1):
+        data = (text or "").encode()
+        gone = np.zeros(len(data), dtype=bool)
+        for at in range(len(data) - 99):
+            if data[at:at + 100] in seen:
+                gone[at:at + 100] = True
+            seen.add(data[at:at + 100])
+        expected[i] = (len(data), int(gone.sum()), bytes(b for b, g in zip(data, gone) if not g))
+    for row in repeats.remove_repeats(docs(spark, texts)).collect():
+        assert (row.n_bytes, sum(s.end - s.start for s in row.removed), bytes(row.kept)) == expected[row.doc_id]
+
+
+def test_leaks_are_found_in_edited_copies(spark):
+    rng = random.Random(5)
+    items = [sentences(rng, 40) for _ in range(12)]
+    edited = items[1].split()
+    edited[11] = "changed"
+    texts = [*ODD_TEXTS, sentences(rng, 100) + " " + items[0].upper() + " " + sentences(rng, 50), " ".join(edited), sentences(rng, 300)]
+    bench = spark.createDataFrame([*enumerate(items), (99, None), (98, "")], "item_id long, text string")
+    n = len(ODD_TEXTS)
+    for block in (4_000_000, 500):  # one block of items, and several
+        out = decontaminate.find_leaks(docs(spark, texts), bench, block=block).collect()
+        assert {(r.doc_id, r.item_id) for r in out} == {(n + 1, 0), (n + 2, 1)}
+    assert decontaminate.find_leaks(docs(spark, texts), bench.where("item_id > 97")).count() == 0
+
+
+def test_repeated_words_equal_brute_force():
+    rng = random.Random(6)
+    for _ in range(200):
+        words = [rng.choice("ab") for _ in range(rng.randint(0, 60))]
+        where = {}
+        for i in range(len(words) - 7):
+            where.setdefault(tuple(words[i:i + 8]), []).append(i)
+        covered = {j for at in where.values() if len(at) > 1 for i in at for j in range(i, i + 8)}
+        found = quality.statistics([" ".join(words)])
+        assert found["n_repeat_words"][0] == len(covered) and found["n_words"][0] == len(words)
+
+
+def test_quality_trees_keep_their_direction(spark):
+    rng = np.random.default_rng(7)
+    x = rng.random((2000, 2))
+    trees = quality.fit_trees(x, (x[:, 0] + 0.3 * rng.random(2000) > 0.7).astype(float), [1, 0])
+    line = np.stack([np.linspace(0, 1, 200), np.full(200, 0.5)], axis=1)
+    assert np.all(np.diff(trees.score(line)) >= -1e-12) and trees.score(line)[-1] > trees.score(line)[0]
+    good, poor = [sentences(random.Random(i), 80) for i in range(40)], [sentences(random.Random(i), 80).replace(" ", "### ") for i in range(40)]
+    table = docs(spark, good + poor)
+    labels = spark.createDataFrame([(i + 1, int(i < 40)) for i in range(80) if i % 4], "doc_id long, quality int")
+    model = quality.fit_quality(table, labels)
+    out = {r.doc_id: r.kept for r in quality.judge_quality(table, model).collect()}
+    assert all(out[i + 1] == (i < 40) for i in range(80))
+    none = quality.judge_quality(docs(spark, ODD_TEXTS), quality.fit_quality(table, labels.where("false"))).collect()
+    assert len(none) == len(ODD_TEXTS) and not any(r.kept for r in none)
+
+
+def test_surrogates_are_consistent_and_distinct(spark):
+    # all persons, numbers and secrets here are made up for the test
+    texts = [*ODD_TEXTS[:5], "Call Emma Petrosa at +1 (337) 555-7349 or emma.p@mail.example.com.", "Frau Petrosa, 337-555-7349, 10.0.0.1",
+             "card 4111 1111 1111 1111, token = \"" + "ab12" * 10 + "\"", "Г-жа Иванова и Сергей Иванов"]
+    source = docs(spark, texts)
+    rows = {r.doc_id: r for r in pii.replace_personal_data(source, "key").collect()}
+    assert len(rows) == len(texts) and rows[1].text is None and rows[3].text == texts[2]
+    found = {t: rows[i] for i, t in enumerate(texts, 1) if i > 5}
+    (a, b, c, d) = found.values()
+    assert [e.kind for e in a.entities] == ["given_name", "last_name", "phone", "email"]
+    assert a.entities[1].surrogate == b.entities[0].surrogate and "Petrosa" not in a.text + b.text
+    digits = lambda s: "".join(filter(str.isdigit, s))
+    assert digits(a.entities[2].surrogate)[1:] != "3375557349" and a.entities[2].surrogate.startswith("+1 (")
+    assert pii._luhn(digits(c.entities[0].surrogate)) == 0 and c.entities[0].surrogate.count(" ") == 3
+    assert d.entities[0].surrogate == d.entities[2].surrogate + "а"
+    few = spark.createDataFrame([("k", str(i)) for i in range(12)], "kind string, identity string")
+    again = pii.resolve(few, lambda kind, identity, attempt: str((int(identity) + attempt * (int(identity) + 1)) % 50 // (2 - min(attempt, 1))))
+    used = {r.identity: r.attempt for r in again.collect()}
+    assert used and all(n > 0 for n in used.values())
+
+
+def test_licences(spark):
+    texts = [*ODD_TEXTS, "Some text here.\nReleased under the MIT License.", "This work is licensed under the GNU General Public License, version 3.",
+             *[sentences(random.Random(i), 50) for i in range(30)]]
+    out = {r.doc_id: (r.paragraph, r.family) for r in licences.find_licences(docs(spark, texts)).collect()}
+    n = len(ODD_TEXTS)
+    assert out == {n + 1: (1, "mit"), n + 2: (0, "gpl")}
+
+
+def test_language_model_is_a_distribution(spark):
+    model = lm.Mixer()
+    rng = random.Random(8)
+    for _ in range(20):
+        model.run([bytes(rng.choices(b"ab", k=rng.randint(0, 3))) for _ in range(200)], learn=True)
+    words = [b""] + [bytes(w) for n in range(1, 9) for w in np.array(np.meshgrid(*[list(b"ab")] * n)).T.reshape(-1, n).astype(np.uint8)]
+    model = lm.Mixer.from_parts(dict(model.parts()))
+    assert 0.8 < (10 ** model.run(words, learn=False)).sum() <= 1.0001
+    texts = [*ODD_TEXTS, *[sentences(rng, 100) for _ in range(20)]]
+    rows = lm.score_texts(docs(spark, texts), training="doc_id % 4 > 0").collect()
+    assert len(rows) == len(texts) and all(r.score < 0 and np.isfinite(r.score) for r in rows)
+    assert {r.doc_id: r.n_tokens for r in rows}[1] == 1
+    nothing = lm.score_texts(docs(spark, ["a b"]), training="false").collect()
+    assert nothing[0].train_tokens == 0 and np.isfinite(nothing[0].score)
+
+
+def test_toxicity_search_is_exact_and_tells_labels_apart(spark):
+    rng = random.Random(9)
+    texts = [sentences(rng, 60) + (" blighter rotter" if i % 3 == 0 else "") for i in range(240)]
+    table = docs(spark, texts + ODD_TEXTS)
+    known = table.where("doc_id <= 160").withColumn("toxic", ((F.col("doc_id") - 1) % 3 == 0).cast("int"))
+    rows = {r.doc_id: r for r in toxicity.score_toxicity(table, known).collect()}
+    assert len(rows) == len(texts) + len(ODD_TEXTS)
+    assert all(rows[i + 1].predicted == (i % 3 == 0) for i in range(240)) and not any(rows[241 + i].predicted for i in range(9))
+    vectors = np.random.default_rng(1).poisson(0.4, (500, 12)).astype(float)
+    vectors[:, -1] = 1
+    near = toxicity.NearestExamples(vectors, np.arange(500) % 2, np.arange(500), np.ones(12), 10)
+    for query in near.weights[:50]:
+        assert np.allclose(near.search(query)[1], np.sort(near.weights @ query)[::-1][:10])
+    assert {r.score for r in toxicity.score_toxicity(table, known.where("false")).collect()} == {0.0}
+
+
+def test_passages_repeat_across_documents(spark):
+    rng = random.Random(10)
+    shared = sentences(rng, 80)
+    texts = [*ODD_TEXTS, sentences(rng, 90) + " " + shared + " " + sentences(rng, 50), sentences(rng, 200), shared + "\n" + sentences(rng, 60)]
+    out = passages.repeated_passages(docs(spark, texts)).collect()
+    n = len(ODD_TEXTS)
+    assert {(r.doc_id, r.kept_id) for r in out} == {(n + 3, n + 1)}
+    assert all(r.end_word <= 85 for r in out)
+
+
+@pytest.mark.parametrize("run", [
+    lambda d: simhash.near_duplicates(d, 3, 3), repeats.remove_repeats, passages.repeated_passages,
+    lambda d: pii.replace_personal_data(d, "key"), lambda d: lm.score_texts(d, "true"), licences.find_licences])
+def test_empty_table(spark, run):
+    assert run(docs(spark, ["x"]).where("false")).count() == 0
