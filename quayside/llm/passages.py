@@ -19,7 +19,7 @@ from quayside.workspace import materialize
 SENTENCE = regex.compile(r"(?<=[.!?])\s+|\n+")
 
 
-def bands_for(similarity: float, rows: int = 3, recall: float = 0.99) -> int:
+def bands_for(similarity: float, rows: int = 2, recall: float = 0.99) -> int:
     """The fewest bands of ``rows`` MinHashes in one of which a pair that similar collides with chance ``recall``."""
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
 
@@ -62,7 +62,7 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
     a copy of its first piece) and ``copies`` (pieces in that cluster). Null and empty texts and
     null keys have none; repeats inside a document are left, as are rows of equal key.
     """
-    rows = 3
+    rows = 2
     bands = bands_for(similarity, rows)
     seeds = np.random.default_rng(7).integers(1, 1 << 63, size=(2, bands * rows), dtype=np.uint64) | np.uint64(1)
     id_type = df.schema[key].dataType
@@ -107,7 +107,8 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
     cuts = docs.mapInArrow(cut, schema)
 
     # equal pieces are one node of the graph; bands with one node link nothing
-    nodes = cuts.groupBy("piece").agg(F.first("bands").alias("bands"))
+    places = materialize(cuts.drop("shingles"))
+    nodes = places.groupBy("piece").agg(F.first("bands").alias("bands"))
     entries = nodes.select("piece", F.explode("bands").alias("band"))
     met = entries.groupBy("band").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).where("a <> b").select("band", "a")
     met = materialize(entries.join(met, "band").select("band", "a", F.col("piece").alias("b")))
@@ -127,7 +128,7 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
         F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
     groups = connected_components(links.unionByName(_verified(pairs, sets, similarity)))
 
-    places = materialize(cuts.select("id", "first", "words", "piece"))
+    places = places.drop("bands")
     counted = places.groupBy("piece").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("n"))
     clusters = counted.join(groups.withColumnRenamed("node", "piece"), "piece", "left").withColumn(
         "component", F.coalesce("component", "piece"))
