@@ -164,7 +164,7 @@ def fit_quality(df: DataFrame, labels: DataFrame, sample: int = 20_000, key: str
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("id"),
                                                                                     F.col(label).alias("good"))
               .orderBy(F.xxhash64("id"), "id", "good").limit(sample))
-    texts = df.select(F.col(key).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+    texts = df.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     kinds = {name: T.DoubleType() for name in FEATURES}
     rows = (with_columns_from_text(texts, "text", kinds, lambda t: {k: v for k, v in statistics(t).items() if k in kinds})
             .select("id", "good", *FEATURES).toPandas())
