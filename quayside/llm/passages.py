@@ -1,4 +1,4 @@
-"""Near-duplicate passages: MinHash bands over pieces of paragraphs, verified and clustered."""
+"""Near-duplicate passages: MinHash bands over the sentences of paragraphs, verified and clustered."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.llm.components import connected_components
-from quayside.llm.rows import blocks, texts_of, words_of
+from quayside.llm.rows import blocks, lists, stored, texts_of, words_of
 from quayside.workspace import materialize
 
 SENTENCE = regex.compile(r"(?<=[.!?])\s+|\n+")
@@ -25,42 +25,59 @@ def bands_for(similarity: float, rows: int = 2, recall: float = 0.99) -> int:
 
 
 def pieces(text: str) -> list[list[bytes]]:
-    """A text's paragraphs as word lists, long ones cut after every other sentence or so.
+    """A text's paragraphs as word lists, cut after every sentence.
 
-    Where a cut falls depends on the sentence before it alone, so a passage copied into
-    another paragraph is cut alike in both.
+    So a passage copied into another paragraph is cut alike in both.
     """
-    out: list[list[bytes]] = [[]]
-    for sentence in SENTENCE.split(text):
-        words = words_of(sentence)
-        if words:
-            out[-1] += words
-            if xxhash.xxh32_intdigest(b" ".join(words[-3:])) & 1:
-                out.append([])
-    return [p for p in out if p]
+    return [words for words in map(words_of, SENTENCE.split(text)) if words]
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def shingles(words: list[bytes], shingle: int) -> set[bytes]:
+    """The distinct runs of ``shingle`` words; fewer words are one run."""
+    if len(words) <= shingle:
+        return {b" ".join(words)}
+    return set(map(b" ".join, zip(*(words[k:] for k in range(shingle)))))
+
+
+def may_have_near_copies(words: list[bytes], shingle: int, similarity: float) -> bool:
+    """Whether a piece of other words can be that similar.
+
+    Different sets of shingles that similar share at least similarity / (1 - similarity)
+    of them, and equal sets from different texts need a word that comes twice.
+    """
+    shared = similarity / (1 - similarity) - 1e-9 if similarity < 1 else np.inf
+    return len(words) - shingle + 1 >= shared or len(set(words)) < len(words)
+
+
+def _verified(pairs: DataFrame, wordings: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """The pairs (a, b) of pieces whose shingle sets are that similar."""
-    one, two = (sets.select(F.col("piece").alias(c), F.col("shingles").alias(f"_{c}")) for c in "ab")
-    common = F.size(F.array_intersect("_a", "_b"))
-    return (pairs.join(one, "a").join(two, "b")
-            .where(common >= similarity * (F.size("_a") + F.size("_b") - common)).select("a", "b"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for one, two in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                one, two = (shingles(x.split(), shingle) for x in (one, two))
+                common = len(one & two)
+                near.append(common >= similarity * (len(one) + len(two) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(near, type=pa.bool_()))
+
+    one, two = (wordings.select(F.col("piece").alias(c), F.col("wording").alias(f"_{c}")) for c in "ab")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "_a", "_b").mapInArrow(compare, "a long, b long")
 
 
 def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8, fewest: int = 25, key: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Passages of documents that repeat, exactly or nearly, what another document has.
 
-    Paragraph pieces with a Jaccard similarity of ``similarity`` over their ``shingle``-word
-    shingles are linked, links make clusters, and of each cluster the piece in the document
-    with the smallest key stays. Neighbouring repeated pieces make one passage, which
-    counts from ``fewest`` words on. A piece shorter than a shingle is one shingle.
+    Sentences of paragraphs with a Jaccard similarity of ``similarity`` over their
+    ``shingle``-word shingles are linked, links make clusters, and of each cluster the
+    sentence in the document with the smallest key stays. Neighbouring repeated sentences
+    make one passage, which counts from ``fewest`` words on. A sentence shorter than a
+    shingle is one shingle; a paragraph without sentence ends is one sentence.
 
     Returns a row per passage to remove: ``key``, ``first_word``, ``end_word`` (words in
     lower case without punctuation, from 0), ``kept_id`` (the smallest document that keeps
-    a copy of its first piece) and ``copies`` (pieces in that cluster). Null and empty texts and
-    null keys have none; repeats inside a document are left, as are rows of equal key.
+    a copy of its first sentence) and ``copies`` (sentences in that cluster). Null and empty
+    texts and null keys have none; repeats inside a document are left, as are rows of equal key.
     """
     rows = 2
     bands = bands_for(similarity, rows)
@@ -68,55 +85,63 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
     id_type = df.schema[key].dataType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("first", T.IntegerType()),
                            T.StructField("words", T.IntegerType()), T.StructField("piece", T.LongType()),
-                           T.StructField("shingles", T.ArrayType(T.LongType())), T.StructField("bands", T.ArrayType(T.LongType()))])
+                           T.StructField("bands", T.ArrayType(T.LongType()))])
+
+    def signed(hashes: list[int]) -> pa.Array:
+        return pa.array(np.array(hashes, dtype=np.uint64).view(np.int64))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", 1 << 20):
-            which, first, size, piece, grams, counts = [], [], [], [], [], []
+            which, first, size, piece, grams, counts, filled, seen = [], [], [], [], [], [], [], set()
             for i, t in enumerate(texts_of(batch, "text")):
                 at = 0
                 for words in pieces(t):
-                    n = max(1, len(words) - shingle + 1)
-                    found = {xxhash.xxh64_intdigest(b" ".join(words[k:k + shingle])) for k in range(n)}
+                    name = xxhash.xxh64_intdigest(b" ".join(words))
                     which.append(i)
                     first.append(at)
                     size.append(len(words))
-                    piece.append(xxhash.xxh64_intdigest(b" ".join(words)))
-                    grams.extend(sorted(found))
-                    counts.append(len(found))
+                    piece.append(name)
                     at += len(words)
+                    filled.append(name not in seen and may_have_near_copies(words, shingle, similarity))  # once a block is enough
+                    if filled[-1]:
+                        seen.add(name)
+                        found = shingles(words, shingle)
+                        grams.extend(map(xxhash.xxh64_intdigest, found))
+                        counts.append(len(found))
             if not which:
                 continue
-            grams, counts = np.array(grams, dtype=np.uint64), np.array(counts)
-            starts = np.cumsum(counts) - counts
-            least = np.stack([np.minimum.reduceat(grams * a + b ^ (grams * a + b) >> np.uint64(32), starts)
-                              for a, b in seeds.T], axis=1).reshape(-1, bands, rows)
-            keys = np.arange(bands, dtype=np.uint64)
-            for r in range(rows):
-                keys = (keys ^ least[:, :, r]) * np.uint64(0x9E3779B97F4A7C15)
-                keys = keys ^ keys >> np.uint64(29)
-            offsets = lambda n: pa.array(np.concatenate([[0], np.cumsum(n)]).astype(np.int32))
+            keys = np.zeros((len(counts), bands), dtype=np.uint64)
+            if counts:
+                values, starts = np.array(grams, dtype=np.uint64), np.cumsum(counts) - counts
+                mixed = (values * a + b for a, b in seeds.T)
+                least = np.stack([np.minimum.reduceat(x ^ x >> np.uint64(32), starts) for x in mixed], axis=1)
+                keys += np.arange(bands, dtype=np.uint64)
+                for r in range(rows):
+                    keys = (keys ^ least[:, r::rows]) * np.uint64(0x9E3779B97F4A7C15)
+                    keys = keys ^ keys >> np.uint64(29)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(which)), pa.array(first, type=pa.int32()), pa.array(size, type=pa.int32()),
-                 pa.array(np.array(piece, dtype=np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(offsets(counts), pa.array(grams.view(np.int64))),
-                 pa.ListArray.from_arrays(offsets(np.full(len(which), bands)), pa.array(keys.view(np.int64).ravel()))],
-                names=schema.names)
+                 signed(piece), lists(keys.view(np.int64).ravel(), np.array(filled) * bands)], names=schema.names)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text", 1 << 20):
+            found = {b" ".join(words) for t in texts_of(batch, "text") for words in pieces(t)
+                     if may_have_near_copies(words, shingle, similarity)}
+            yield pa.RecordBatch.from_arrays([signed([xxhash.xxh64_intdigest(x) for x in found]),
+                                              pa.array(list(found), type=pa.binary())], names=["piece", "wording"])
 
     docs = df.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
-    cuts = docs.mapInArrow(cut, schema)
+    places = stored(docs.mapInArrow(cut, schema), "passage-places")
 
     # equal pieces are one node of the graph; bands with one node link nothing
-    places = materialize(cuts.drop("shingles"))
-    nodes = places.groupBy("piece").agg(F.first("bands").alias("bands"))
-    entries = nodes.select("piece", F.explode("bands").alias("band"))
+    entries = places.select("piece", F.explode("bands").alias("band"))
     met = entries.groupBy("band").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).where("a <> b").select("band", "a")
-    met = materialize(entries.join(met, "band").select("band", "a", F.col("piece").alias("b")))
+    met = stored(entries.join(met, "band").select("band", "a", F.col("piece").alias("b")).distinct(), "passage-bands")
     asked = met.select(F.col("b").alias("piece")).distinct()
-    sets = materialize(cuts.select("piece", "shingles").join(asked, "piece", "left_semi").groupBy("piece").agg(
-        F.first("shingles").alias("shingles")))
+    wordings = stored(docs.select("text").mapInArrow(spell, "piece long, wording binary").join(asked, "piece", "left_semi")
+                      .dropDuplicates(["piece"]), "passage-wordings")
     # first each piece with its band's first one, then only pieces of different clusters with each other
-    links = materialize(_verified(met.where("a <> b").select("a", "b").distinct(), sets, similarity))
+    links = materialize(_verified(met.where("a <> b").select("a", "b").distinct(), wordings, shingle, similarity))
     groups = connected_components(links)
     placed = met.select("band", F.col("b").alias("node")).join(groups, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("component"))
@@ -126,15 +151,16 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
     others = placed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("_one"))
     pairs = placed.join(others, "band").where("component <> _one AND node <> a").select(
         F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    groups = connected_components(links.unionByName(_verified(pairs, sets, similarity)))
+    more = materialize(_verified(pairs, wordings, shingle, similarity))
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
 
-    places = places.drop("bands")
     counted = places.groupBy("piece").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("n"))
-    clusters = counted.join(groups.withColumnRenamed("node", "piece"), "piece", "left").withColumn(
-        "component", F.coalesce("component", "piece"))
+    clusters = counted.join(groups.withColumnRenamed("node", "piece"), "piece", "left").where(
+        "component IS NOT NULL OR id <> last").withColumn("component", F.coalesce("component", "piece"))
     kept = clusters.groupBy("component").agg(F.min("id").alias("kept_id"), F.max("last").alias("last"),
                                              F.sum("n").alias("copies")).where("kept_id <> last").drop("last")
-    repeated = places.join(clusters.select("piece", "component").join(kept, "component"), "piece").where("id <> kept_id")
+    repeated = places.drop("bands").join(clusters.select("piece", "component").join(kept, "component"), "piece").where("id <> kept_id")
     runs = repeated.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
         "first", (F.col("first") + F.col("words")).alias("end"), "kept_id", "copies"))).alias("runs"))
     grown = F.aggregate("runs", F.expr("slice(runs, 1, 0)"), lambda done, x: F.when(

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from quayside.workspace import scratch_path
+
 #: Text bytes worked on at once in one Python worker; one longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
 #: ASCII letters in lower case, other ASCII signs than letters and digits as spaces.
@@ -69,3 +71,10 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """One list per entry of ``counts``, cut from ``values`` in order."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read again: smaller than a checkpoint, and of known size."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

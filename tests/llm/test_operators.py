@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -218,6 +219,26 @@ def test_passages_repeat_across_documents(spark):
     assert all(r.end_word <= 85 for r in out)
 
 
+def test_short_and_edited_passages_inside_other_paragraphs(spark):
+    rng = random.Random(11)
+    passage, long = sentences(rng, 56), sentences(rng, 60, n=60)
+    edited = " ".join("changed" if i == 30 else w for i, w in enumerate(long.split(" ")))
+    other = " ".join("changed" if i % 9 == 4 else w for i, w in enumerate(long.split(" ")))
+    texts = [f"{sentences(rng, 40)} {passage} {sentences(rng, 40)}", f"{sentences(rng, 16)} {passage}", long, edited, other]
+    out = passages.repeated_passages(docs(spark, texts)).collect()
+    assert {(r.doc_id, r.kept_id, r.first_word, r.end_word) for r in out} == {(2, 1, 16, 72), (4, 3, 0, 60)}
+
+
+@pytest.mark.parametrize("shingle", [1, 3, 5])
+def test_pieces_without_bands_have_no_near_copies(shingle):
+    """Every two word lists with similar shingles are equal, or long enough or repetitive enough to get bands."""
+    lists = [list(w) for n in range(1, 6) for w in product([b"a", b"b", b"c"], repeat=n)]
+    for one, two in combinations(lists, 2):
+        a, b = passages.shingles(one, shingle), passages.shingles(two, shingle)
+        if len(a & b) >= 0.8 * len(a | b):
+            assert all(passages.may_have_near_copies(x, shingle, 0.8) for x in (one, two))
+
+
 @pytest.mark.parametrize("run", [
     lambda d: simhash.near_duplicates(d, 3, 3), repeats.remove_repeats, passages.repeated_passages,
     lambda d: pii.replace_personal_data(d, "key"), lambda d: lm.score_texts(d, "true"), licences.find_licences])
