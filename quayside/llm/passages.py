@@ -156,7 +156,8 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
         groups = connected_components(links.unionByName(more))
 
     counted = places.groupBy("piece").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("n"))
-    clusters = counted.join(groups.withColumnRenamed("node", "piece"), "piece", "left").where(
+    members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
+    clusters = counted.join(members.withColumnRenamed("node", "piece"), "piece", "left").where(
         "component IS NOT NULL OR id <> last").withColumn("component", F.coalesce("component", "piece"))
     kept = clusters.groupBy("component").agg(F.min("id").alias("kept_id"), F.max("last").alias("last"),
                                              F.sum("n").alias("copies")).where("kept_id <> last").drop("last")
