@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,9 +19,29 @@ from quayside.workspace import materialize
 SENTENCE = regex.compile(r"(?<=[.!?])\s+|\n+")
 
 
-def bands_for(similarity: float, rows: int = 2, recall: float = 0.99) -> int:
+#: MinHashes in a band, and in the bands that tell apart the pieces of a band with several clusters.
+ROWS, FINE_ROWS = 2, 8
+
+
+def bands_for(similarity: float, rows: int, recall: float = 0.99) -> int:
     """The fewest bands of ``rows`` MinHashes in one of which a pair that similar collides with chance ``recall``."""
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
+    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows))) if similarity < 1 else 1
+
+
+def band_keys(shingles: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """The keys of every set's bands, each over ``rows`` MinHashes; ``counts`` says how many hashes each set has."""
+    keys = np.zeros((len(counts), bands), dtype=np.uint64)
+    if not len(counts):
+        return keys
+    keys += np.arange(bands, dtype=np.uint64)
+    seeds = np.random.default_rng(7).integers(1, 1 << 63, size=(rows, bands, 2), dtype=np.uint64) | np.uint64(1)
+    starts = np.cumsum(counts) - counts
+    for row in seeds:
+        mixed = (shingles * a + b for a, b in row)
+        keys = (keys ^ np.stack([np.minimum.reduceat(x ^ x >> np.uint64(32), starts) for x in mixed], axis=1)) \
+            * np.uint64(0x9E3779B97F4A7C15)
+        keys = keys ^ keys >> np.uint64(29)
+    return keys
 
 
 def pieces(text: str) -> list[list[bytes]]:
@@ -43,10 +63,11 @@ def may_have_near_copies(words: list[bytes], shingle: int, similarity: float) ->
     """Whether a piece of other words can be that similar.
 
     Different sets of shingles that similar share at least similarity / (1 - similarity)
-    of them, and equal sets from different texts need a word that comes twice.
+    of them, and equal sets from different texts need a word that comes twice, or
+    shingles of one word.
     """
     shared = similarity / (1 - similarity) - 1e-9 if similarity < 1 else np.inf
-    return len(words) - shingle + 1 >= shared or len(set(words)) < len(words)
+    return shingle == 1 or len(words) - shingle + 1 >= shared or len(set(words)) < len(words)
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, shingle: int, similarity: float) -> DataFrame:
@@ -79,9 +100,7 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
     a copy of its first sentence) and ``copies`` (sentences in that cluster). Null and empty
     texts and null keys have none; repeats inside a document are left, as are rows of equal key.
     """
-    rows = 2
-    bands = bands_for(similarity, rows)
-    seeds = np.random.default_rng(7).integers(1, 1 << 63, size=(2, bands * rows), dtype=np.uint64) | np.uint64(1)
+    bands = bands_for(similarity, ROWS)
     id_type = df.schema[key].dataType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("first", T.IntegerType()),
                            T.StructField("words", T.IntegerType()), T.StructField("piece", T.LongType()),
@@ -110,15 +129,7 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
                         counts.append(len(found))
             if not which:
                 continue
-            keys = np.zeros((len(counts), bands), dtype=np.uint64)
-            if counts:
-                values, starts = np.array(grams, dtype=np.uint64), np.cumsum(counts) - counts
-                mixed = (values * a + b for a, b in seeds.T)
-                least = np.stack([np.minimum.reduceat(x ^ x >> np.uint64(32), starts) for x in mixed], axis=1)
-                keys += np.arange(bands, dtype=np.uint64)
-                for r in range(rows):
-                    keys = (keys ^ least[:, r::rows]) * np.uint64(0x9E3779B97F4A7C15)
-                    keys = keys ^ keys >> np.uint64(29)
+            keys = band_keys(np.array(grams, dtype=np.uint64), np.array(counts, dtype=np.int64), bands, ROWS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(which)), pa.array(first, type=pa.int32()), pa.array(size, type=pa.int32()),
                  signed(piece), lists(keys.view(np.int64).ravel(), np.array(filled) * bands)], names=schema.names)
@@ -130,6 +141,15 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
             yield pa.RecordBatch.from_arrays([signed([xxhash.xxh64_intdigest(x) for x in found]),
                                               pa.array(list(found), type=pa.binary())], names=["piece", "wording"])
 
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fine = bands_for(similarity, FINE_ROWS)
+        for batch in batches:
+            sets = [shingles(x.split(), shingle) for x in batch.column(2).to_pylist()]
+            hashes = np.array([xxhash.xxh64_intdigest(x) for found in sets for x in found], dtype=np.uint64)
+            keys = band_keys(hashes, np.array([len(found) for found in sets], dtype=np.int64), fine, FINE_ROWS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists(
+                keys.view(np.int64).ravel(), np.full(len(sets), fine))], names=["node", "component", "bands"])
+
     docs = df.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     places = stored(docs.mapInArrow(cut, schema), "passage-places")
 
@@ -140,14 +160,21 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
     asked = met.select(F.col("b").alias("piece")).distinct()
     wordings = stored(docs.select("text").mapInArrow(spell, "piece long, wording binary").join(asked, "piece", "left_semi")
                       .dropDuplicates(["piece"]), "passage-wordings")
-    # first each piece with its band's first one, then only pieces of different clusters with each other
+    # first each piece with its band's first one
     links = materialize(_verified(met.where("a <> b").select("a", "b").distinct(), wordings, shingle, similarity))
     groups = connected_components(links)
     placed = met.select("band", F.col("b").alias("node")).join(groups, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("component"))
+    # then, where a band has several clusters, their pieces by finer bands, in which few dissimilar ones meet
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low <> high").select("band")
+    unsettled = placed.join(mixed, "band").select(F.col("node").alias("piece"), "component").distinct()
+    placed = stored(wordings.join(unsettled, "piece").select("piece", "component", "wording").mapInArrow(
+        refine, "node long, component long, bands array<long>").select("node", "component", F.explode("bands").alias("band")),
+        "passage-fine-bands")
     mixed = placed.groupBy("band").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
                                        F.max("component").alias("high")).where("low <> high").select("band", "main")
-    placed = materialize(placed.join(mixed, "band"))
+    placed = placed.join(mixed, "band")
     others = placed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("_one"))
     pairs = placed.join(others, "band").where("component <> _one AND node <> a").select(
         F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
@@ -162,14 +189,12 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
     kept = clusters.groupBy("component").agg(F.min("id").alias("kept_id"), F.max("last").alias("last"),
                                              F.sum("n").alias("copies")).where("kept_id <> last").drop("last")
     repeated = places.drop("bands").join(clusters.select("piece", "component").join(kept, "component"), "piece").where("id <> kept_id")
-    runs = repeated.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
-        "first", (F.col("first") + F.col("words")).alias("end"), "kept_id", "copies"))).alias("runs"))
-    grown = F.aggregate("runs", F.expr("slice(runs, 1, 0)"), lambda done, x: F.when(
-        F.try_element_at(F.transform(done, lambda r: r["end"]), F.lit(-1)) == x["first"], F.concat(
-            F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.try_element_at(done, F.lit(-1))["first"].alias("first"), x["end"].alias("end"),
-                F.try_element_at(done, F.lit(-1))["kept_id"].alias("kept_id"), F.try_element_at(done, F.lit(-1))["copies"].alias("copies")))))
-        .otherwise(F.concat(done, F.array(x))))
-    return runs.select("id", F.explode(grown).alias("run")).where(F.col("run.end") - F.col("run.first") >= fewest).select(
-        F.col("id").alias(key), F.col("run.first").alias("first_word"), F.col("run.end").alias("end_word"),
-        F.col("run.kept_id").alias("kept_id"), F.col("run.copies").alias("copies"))
+    # neighbours make one run
+    order = Window.partitionBy("id").orderBy("first", "words")
+    repeated = repeated.withColumn("end", F.col("first") + F.col("words"))
+    repeated = repeated.withColumn("apart", F.coalesce(F.col("first") != F.lag("end").over(order), F.lit(True)))
+    runs = repeated.withColumn("run", F.count_if("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (runs.groupBy("id", "run").agg(F.min("first").alias("first_word"), F.max("end").alias("end_word"),
+                                          F.min_by(F.struct("kept_id", "copies"), F.struct("first", "words")).alias("at"))
+            .where(F.col("end_word") - F.col("first_word") >= fewest)
+            .select(F.col("id").alias(key), "first_word", "end_word", "at.kept_id", "at.copies"))

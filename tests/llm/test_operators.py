@@ -229,6 +229,24 @@ def test_short_and_edited_passages_inside_other_paragraphs(spark):
     assert {(r.doc_id, r.kept_id, r.first_word, r.end_word) for r in out} == {(2, 1, 16, 72), (4, 3, 0, 60)}
 
 
+def test_sentences_with_many_edits_link_as_all_pairs_do(spark):
+    rng = random.Random(12)
+    first = sentences(rng, 40, n=40).rstrip(".").split(" ")
+    texts = [" ".join(first)]
+    for _ in range(150):  # each copies an earlier one with a word changed near an end, or in the middle
+        words = rng.choice(texts).split(" ")
+        words[rng.choice([0, 1, 38, 39, 20])] = rng.choice("vwxyz")
+        texts.append(" ".join(words))
+    sets = [passages.shingles(t.encode().split(), 5) for t in texts]
+    group = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and group[i] != group[j]:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    out = passages.repeated_passages(docs(spark, texts, first=0)).collect()
+    assert {(r.doc_id, r.kept_id) for r in out} == {(i, g) for i, g in enumerate(group) if i != g}
+
+
 @pytest.mark.parametrize("shingle", [1, 3, 5])
 def test_pieces_without_bands_have_no_near_copies(shingle):
     """Every two word lists with similar shingles are equal, or long enough or repetitive enough to get bands."""
