@@ -60,8 +60,9 @@ def net_changes(reqs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     refused = refused_batches(reqs)
     applied = reqs.join(refused, "batch_id", "left_anti")
-    last = (applied.groupBy(*KEYS)
-            .agg(F.max_by(F.struct("action", "batch_id"), F.struct("batch_id", "request_id")).alias("_last")))
+    # read once: upserts, deletes and the partitions they touch all start from it
+    last = materialize(applied.groupBy(*KEYS).agg(
+        F.max_by(F.struct("action", "batch_id"), F.struct("batch_id", "request_id")).alias("_last")))
     upserts = last.where(F.col("_last.action") == UPSERT).select(*KEYS, F.col("_last.batch_id").alias("last_batch_id"))
     deletes = last.where(F.col("_last.action") == DELETE).select(*KEYS)
     return upserts, deletes, refused
@@ -114,13 +115,15 @@ def accepted_appends(reqs: DataFrame) -> DataFrame:
     accepted when, for each of its keys, it is the earliest batch still in play, and
     a batch is refused when one of its keys belongs to an accepted earlier batch. The
     earliest undecided batch is always decided, and usually almost all are in the
-    first round. Each round's per-batch status is checkpointed to keep lineage short.
+    first round. A batch that shares a key with an accepted one is refused in the same
+    round, so decided batches leave the next rounds. Each round's per-batch status is
+    checkpointed to keep lineage short.
     """
     ups = reqs.where(F.col("action") == UPSERT)
-    refused = materialize(refused_batches(reqs, upserts_only=True))
+    refused = refused_batches(reqs, upserts_only=True)
     candidates = materialize(ups.join(refused, "batch_id", "left_anti").select("batch_id", *KEYS).distinct())
+    live, accepted = candidates, candidates.select("batch_id").where("false")
     while True:
-        live = candidates.join(refused, "batch_id", "left_anti")
         first = live.groupBy(*KEYS).agg(F.min("batch_id").alias("_first"))
         marked = live.join(first, KEYS)
         free = marked.groupBy("batch_id").agg(F.bool_and(F.col("batch_id") == F.col("_first")).alias("_free"))
@@ -130,10 +133,12 @@ def accepted_appends(reqs: DataFrame) -> DataFrame:
         # one row per live batch: accepted (free), refused (a key taken earlier) or undecided
         status = materialize(free.join(taken, "batch_id"))
         # a union of checkpointed pieces: its lineage stays one step deep per round
-        refused = refused.unionByName(status.where("_taken").select("batch_id"))
-        if status.where(~F.col("_free") & ~F.col("_taken")).isEmpty():
+        accepted = accepted.unionByName(status.where("_free").select("batch_id"))
+        undecided = status.where(~F.col("_free") & ~F.col("_taken")).select("batch_id")
+        if undecided.isEmpty():
             break
-    final = candidates.join(refused, "batch_id", "left_anti")
+        live = candidates.join(undecided, "batch_id", "left_semi")
+    final = candidates.join(accepted, "batch_id", "left_semi")
     return final.select(*KEYS, "batch_id")
 
 

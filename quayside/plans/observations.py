@@ -143,19 +143,17 @@ def place_coverage(obs: DataFrame, bucket_seconds: int = COVERAGE_BUCKET_SECONDS
     """Per place: distinct reading times, first and last reading, longest silence.
 
     Gaps are found in two levels so that no task ever holds all of a busy place's
-    readings: consecutive distinct times are compared inside (place, time bucket)
-    groups, then each bucket's first time is compared with the previous non-empty
-    bucket's last time over the small per-bucket summary. One shuffle on
-    (place, bucket) serves the de-duplication and the first-level window.
+    readings. Each task first reduces its readings to the distinct times of a (place,
+    time bucket) group, of which there are at most ``bucket_seconds``, so repeated
+    deliveries are not shuffled. Then each bucket's first time is compared with the
+    previous non-empty bucket's last time over the small per-bucket summary.
     """
-    d = (obs.where(F.col("dt").isNotNull()).select("id", "dt")
-         .withColumn("bucket", F.floor(F.col("dt") / F.lit(bucket_seconds)))
-         .repartition("id", "bucket"))
-    times = d.distinct()
-    inner = Window.partitionBy("id", "bucket").orderBy("dt")
-    gaps = times.withColumn("gap", F.col("dt") - F.lag("dt").over(inner))
-    buckets = gaps.groupBy("id", "bucket").agg(F.count(F.lit(1)).alias("n"), F.min("dt").alias("lo"),
-                                                F.max("dt").alias("hi"), F.max("gap").alias("inner_gap"))
+    times = (obs.where(F.col("dt").isNotNull())
+             .groupBy("id", F.floor(F.col("dt") / F.lit(bucket_seconds)).alias("bucket"))
+             .agg(F.sort_array(F.collect_set("dt")).alias("times")))
+    gaps = F.zip_with(F.slice("times", 2, F.size("times")), "times", lambda later, time: later - time)
+    buckets = times.select("id", "bucket", F.size("times").cast("long").alias("n"), F.element_at("times", 1).alias("lo"),
+                           F.element_at("times", -1).alias("hi"), F.array_max(gaps).alias("inner_gap"))
     across = Window.partitionBy("id").orderBy("bucket")
     joined = buckets.withColumn("cross_gap", F.col("lo") - F.lag("hi").over(across))
     return (joined.groupBy("id")
