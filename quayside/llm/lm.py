@@ -16,117 +16,137 @@ from pyspark.sql import types as T
 from quayside.llm.rows import blocks, texts_of
 from quayside.workspace import materialize
 
-#: Counters of each context; contexts that meet in one are told apart by the mixing only.
-SLOTS = 1 << 18
-#: Bytes before the next one that each predictor sees; the last sees the word from its start.
-ORDERS = (1, 2, 4, 99)
+#: Counters of each predictor; contexts that meet in one are told apart by the mixing only.
+SLOT_BITS = 20
+#: Bytes before the next one that the first predictors see, over word borders. One more sees the
+#: word so far, and the last the word before as well; none sees more than LONGEST bytes.
+ORDERS = (1, 2, 4, 6)
+PREDICTORS = len(ORDERS) + 2
+WORD = len(ORDERS)
+LONGEST = 255
 GATES = 12
 #: Steps of the last refinement over a prediction's log-odds, from -8 to 8.
 STEPS = 33
-END = 32
-WORDS_AT_ONCE = 16384
-#: Spreads the places in a byte's binary tree over the counters.
-NODES = (np.arange(256, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(46)).astype(np.int64)
-#: What a word's first occurrence gives to words not seen.
-DISCOUNT = 0.75
-#: A text's kind is the one of so many most common words that it has most often.
-KINDS = 32
-#: Words with at least this share of all tokens have a share for each kind of text.
-SHARED = 1e-5
+#: Ends a text; UTF-8 never has this byte.
+END = b"\xff"
+#: Bytes predicted at once, and those before a model has learnt anything.
+WORK_BYTES, FIRST_BYTES = 1 << 18, 1 << 12
+#: Powers of an odd number and of its inverse: hashes of any run of bytes from one running sum.
+BASE = 0x9E3779B97F4A7C15
+POWERS, INVERSES = (np.cumprod(np.full(WORK_BYTES + LONGEST + 1, x, dtype=np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
 
 
 class Mixer:
-    """Predicts a word bit by bit and learns from each batch of words after predicting it.
+    """Predicts texts bit by bit and learns from each run of bytes after predicting it.
 
     Every context keeps counts of zeros and ones for each place in a byte. Their log-odds
-    are summed by weights that a gate picks: how often the longest known context was seen.
+    are summed by weights that a gate picks: how often the word so far was seen.
     The mixed prediction is refined by how such predictions turned out before.
     """
 
     def __init__(self) -> None:
-        self.counts = np.zeros((len(ORDERS), SLOTS, 2), dtype=np.float32)
-        self.weights = np.full((GATES, len(ORDERS)), 0.4)
+        self.counts = np.zeros((PREDICTORS << SLOT_BITS, 2), dtype=np.float32)
+        self.weights = np.full((PREDICTORS, GATES), 0.3)
         self.outcomes = np.zeros((GATES * STEPS, 2))
         self.learned = 0.0
 
-    def _contexts(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Bytes of the words with an end after each, the word of each byte, and its contexts' hashes."""
-        data = np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8)
-        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
-        word = np.repeat(np.arange(len(words)), lengths)
-        place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        hashes = np.zeros((len(ORDERS), len(data)), dtype=np.uint64)
-        chain = np.zeros(len(data), dtype=np.uint64)
-        for back in range(1, ORDERS[-2] + 1):
-            before = np.zeros(len(data), dtype=np.uint64)
-            before[back:] = data[:-back] + np.uint64(1)
-            before[place < back] = 0
-            chain = (chain + before) * np.uint64(0x9E3779B97F4A7C15)
-            chain ^= chain >> np.uint64(32)
-            if back in ORDERS:
-                hashes[ORDERS.index(back)] = chain
-        # the whole word so far, as differences of a running sum that depends on the place
-        term = (data + np.uint64(1)) * (np.uint64(0xBF58476D1CE4E5B9) ** (place.astype(np.uint64) + np.uint64(1)))
-        total = np.cumsum(term, dtype=np.uint64) - term
-        hashes[-1] = total - np.repeat(total[np.cumsum(lengths) - lengths], lengths)
-        hashes *= np.uint64(0x94D049BB133111EB)
-        hashes ^= hashes >> np.uint64(32)
-        return data, word, (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+    @staticmethod
+    def _contexts(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """First counter of each predictor for every byte; ``begin`` is where the byte's text begins."""
+        at = np.arange(len(data))
+        sums = np.cumsum((data + np.uint64(1)) * POWERS[:len(data)], dtype=np.uint64)
+        sums = np.concatenate([np.zeros(1, dtype=np.uint64), sums[:-1]])
+        word = np.maximum.accumulate(np.where(data == 32, at + 1, 0))
+        word = np.maximum(np.concatenate([[0], word[:-1]]), begin)
+        starts = [*(at - order for order in ORDERS), word, word[np.maximum(word - 1, begin)]]
+        slots = np.empty((PREDICTORS, len(data)), dtype=np.int32)
+        for i, start in enumerate(starts):
+            start = np.maximum(np.maximum(start, at - LONGEST), begin)
+            hashes = (sums - sums[start]) * INVERSES[start]
+            hashes ^= hashes >> np.uint64(32)
+            hashes *= np.uint64(0x94D049BB133111EB)
+            slots[i] = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32) + (i << SLOT_BITS)
+        return slots
 
     def _prepare(self) -> None:
-        """Log-odds of all counters, and the gate that the longest context's opens."""
-        self.odds = np.log((self.counts[..., 1] + 0.2) / (self.counts[..., 0] + 0.2)).ravel()
-        seen = self.counts[-1].sum(axis=-1)
-        self.gates = np.minimum(np.log2(seen + 1), GATES - 1).astype(np.int64)
-
-    def run(self, words: list[bytes], learn: bool) -> np.ndarray:
-        """Log10 probability of each word, end included; with ``learn``, update the model afterwards."""
-        if learn or not hasattr(self, "odds"):
-            self._prepare()
-        data, word, hashes = self._contexts(words)
-        node = np.ones(len(data), dtype=np.int64)
-        bits = np.zeros(len(data))
-        first = (np.arange(len(ORDERS)) * SLOTS)[:, None]
+        """Log-odds of all counters, and the gate that the word so far opens."""
+        self.odds = np.log((self.counts[:, 1] + np.float32(0.2)) / (self.counts[:, 0] + np.float32(0.2)))
+        seen = self.counts[WORD << SLOT_BITS:(WORD + 1) << SLOT_BITS].sum(axis=1)
+        self.gates = np.minimum(np.log2(seen + 1), GATES - 1).astype(np.int32)
+
+    def run(self, texts: list[bytes], learn: bool) -> np.ndarray:
+        """Log10 probability of each text, end included; with ``learn``, update the model on the way."""
+        data = np.frombuffer(b"".join(x for t in texts for x in (t, END)), dtype=np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1)
+        scores = np.zeros(len(texts))
+        start = 0
+        while start < len(data):
+            if learn or not hasattr(self, "odds"):
+                self._prepare()
+            stop = min(len(data), start + (int(min(WORK_BYTES, max(FIRST_BYTES, self.learned))) if learn else WORK_BYTES))
+            back = max(0, start - LONGEST)
+            text = np.searchsorted(ends, np.arange(back, stop), side="right")
+            begin = np.maximum(np.concatenate([[0], ends])[text] - back, 0)
+            slots = self._contexts(data[back:stop], begin)[:, start - back:]
+            scores += np.bincount(text[start - back:], self._predict(data[start:stop], slots, learn), len(texts))
+            start = stop
+        return scores
+
+    def _predict(self, data: np.ndarray, slots: np.ndarray, learn: bool) -> np.ndarray:
+        """Log10 probability of each byte."""
+        node = np.ones(len(data), dtype=np.int32)
+        chance = np.ones(len(data), dtype=np.float32)
+        weights = self.weights.astype(np.float32)
         seen = []
         for shift in range(7, -1, -1):
             bit = (data >> shift) & 1
-            slot = hashes ^ NODES[node]
-            odds = self.odds[slot + first]
-            gate = self.gates[slot[-1]]
-            mixed = np.clip((odds * self.weights[gate].T).sum(axis=0), -8, 8)
-            step = gate * STEPS + np.rint((mixed + 8) * (STEPS - 1) / 16).astype(np.int64)
+            slot = slots ^ node
+            odds = self.odds.take(slot)
+            gate = self.gates.take(slot[WORD] - (WORD << SLOT_BITS))
+            mixed = odds[0] * weights[0].take(gate)
+            for i in range(1, PREDICTORS):
+                mixed += odds[i] * weights[i].take(gate)
+            np.clip(mixed, -8, 8, out=mixed)
+            step = gate * STEPS + ((mixed + 8) * ((STEPS - 1) / 16) + 0.5).astype(np.int32)
             p = 1 / (1 + np.exp(-mixed))
-            refined = (p + ((self.outcomes[:, 1][step] + 20 * p) / (self.outcomes.sum(axis=1)[step] + 20))) / 2
-            bits += np.log10(np.where(bit == 1, refined, 1 - refined))
+            weight = 0.5 / (self.outcomes.sum(axis=1) + 20)  # the mean of p and of the outcomes with 20 times p
+            refined = p * (0.5 + 20 * weight).astype(np.float32).take(step) + (
+                self.outcomes[:, 1] * weight).astype(np.float32).take(step)
+            chance *= np.where(bit == 1, refined, 1 - refined)
             if learn:
                 seen.append(2 * slot + bit)
                 self.outcomes += np.bincount(2 * step + bit, minlength=self.outcomes.size).reshape(-1, 2)
-                wrong = odds * (bit - p)
+                wrong = bit - p
                 size = np.bincount(gate, minlength=GATES) + 100
-                for o in range(len(ORDERS)):
-                    self.weights[:, o] += 0.5 * np.bincount(gate, wrong[o], GATES) / size
+                for i in range(PREDICTORS):
+                    self.weights[i] += 0.1 * np.bincount(gate, odds[i] * wrong, GATES) / size
+                weights = self.weights.astype(np.float32)
             node = 2 * node + bit
-        for o in range(len(ORDERS)) if learn else ():
-            here = np.concatenate([s[o] for s in seen])
-            self.counts[o] += np.bincount(here, minlength=2 * SLOTS).reshape(-1, 2)
-        self.learned += len(words) * learn
-        return np.bincount(word, bits, len(words))
+        for i in range(PREDICTORS) if learn else ():
+            here = np.concatenate([s[i] for s in seen]) - (2 * i << SLOT_BITS)
+            self.counts[i << SLOT_BITS:(i + 1) << SLOT_BITS] += np.bincount(here, minlength=2 << SLOT_BITS).reshape(-1, 2)
+        self.learned += len(data) * learn
+        return np.log10(chance)
 
     def parts(self) -> Iterator[tuple[int, bytes]]:
         """The model as numbered arrays whose sums over several models make their average."""
         for i, part in enumerate(self.counts.reshape(-1, 1 << 15)):
-            yield i, part.astype(np.float64).tobytes()
+            yield i, part.tobytes()
         small = [self.weights.ravel() * self.learned, self.outcomes.ravel(), [self.learned]]
         yield -1, np.concatenate(small).tobytes()
 
+    @staticmethod
+    def numbers(part: int, data: bytes) -> np.ndarray:
+        """The array of a part."""
+        return np.frombuffer(data, dtype=np.float32 if part >= 0 else np.float64)
+
     @classmethod
     def from_parts(cls, parts: dict[int, bytes]) -> Mixer:
         """A model from such sums."""
         model = cls()
         if parts:
-            counts = np.concatenate([np.frombuffer(parts[i]) for i in range(len(parts) - 1)])
-            model.counts = counts.reshape(model.counts.shape).astype(np.float32)
-            small = np.frombuffer(parts[-1])
+            model.counts = np.concatenate([cls.numbers(i, parts[i]) for i in range(len(parts) - 1)]).reshape(-1, 2)
+            small = cls.numbers(-1, parts[-1])
             model.learned = small[-1]
             model.weights = small[:model.weights.size].reshape(model.weights.shape) / max(model.learned, 1.0)
             model.outcomes = small[model.weights.size:-1].reshape(model.outcomes.shape).copy()
@@ -138,22 +158,21 @@ def words_of_text(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, WORDS_AT_ONCE):
-            yield batch.slice(start, WORDS_AT_ONCE)
+def whole_text(text: str) -> bytes:
+    """What the model reads: all words of a text in their order, with a space between them."""
+    return b" ".join(words_of_text(text))
 
 
-def fit_mixer(words: DataFrame) -> Mixer:
-    """Learn how words are spelled from a table with each ``word`` once.
+def fit_mixer(docs: DataFrame) -> Mixer:
+    """Learn from every ``text`` of ``docs``.
 
-    Every task learns from its own words; their models are averaged. What they send is of
-    fixed size, and is added up part by part.
+    Every task learns from its own texts; their models are averaged. What they send is of
+    fixed size, and is added up part by part. There are as many tasks as can run at once.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Mixer()
-        for batch in _batches(batches):
-            model.run(batch.column(0).cast(pa.binary()).to_pylist(), learn=True)
+        for batch in blocks(batches, "text"):
+            model.run([whole_text(t) for t in texts_of(batch, "text")], learn=True)
         if model.learned:
             for number, data in model.parts():
                 yield pa.RecordBatch.from_arrays([pa.array([number], type=pa.int32()), pa.array([data], type=pa.binary())],
@@ -163,60 +182,40 @@ def fit_mixer(words: DataFrame) -> Mixer:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[number] = total.get(number, 0) + np.frombuffer(data)
+                total[number] = total.get(number, 0) + Mixer.numbers(number, data)
         yield pa.RecordBatch.from_arrays([pa.array(list(total), type=pa.int32()),
                                           pa.array([x.tobytes() for x in total.values()], type=pa.binary())],
                                          names=["part", "data"])
 
     schema = "part int, data binary"
-    parts = words.select("word").mapInArrow(learn, schema).repartition("part").mapInArrow(add, schema)
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    parts = docs.select("text").coalesce(tasks).mapInArrow(learn, schema).repartition("part").mapInArrow(add, schema)
     return Mixer.from_parts({r["part"]: bytes(r["data"]) for r in parts.toLocalIterator()})
 
 
 class Lexicon:
-    """Common words with their scores, and the shares of the most common ones by kind of text."""
+    """Common words with their base scores."""
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, base: np.ndarray, score: np.ndarray, total: int):
-        order = np.argsort(-counts, kind="stable")
-        self.index = {words[i]: n for n, i in enumerate(order)}
-        self.base, self.score = np.append(base[order], 0.0), np.append(score[order], 0.0)
-        self.top = int((counts >= SHARED * total).sum())
-        self.by_kind = np.zeros((KINDS + 1, self.top + 1))
+    def __init__(self, words: list[bytes], base: np.ndarray):
+        self.index = {word: i for i, word in enumerate(words)}
+        self.base = np.append(base, 0.0)
 
-    def look_up(self, texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All tokens, their place in the lexicon (its length: none), their text, and counts and kinds of texts."""
+    def look_up(self, texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """All tokens, their place in the lexicon (its length: none), their text, and counts of texts."""
         found = [[*words_of_text(t), b""] for t in texts]
         counts = np.array([len(f) for f in found], dtype=np.int64)
         flat = [w for f in found for w in f]
         at = np.fromiter(map(self.index.get, flat, repeat(len(self.index))), dtype=np.int64, count=len(flat))
-        text = np.repeat(np.arange(len(texts)), counts)
-        known = at < min(KINDS, self.top)
-        votes = np.bincount(text[known] * KINDS + at[known], minlength=len(texts) * KINDS).reshape(-1, KINDS)
-        ends = self.index.get(b"", KINDS)
-        if ends < KINDS:  # every text has one
-            votes[:, ends] = 0
-        return flat, at, text, counts, np.where(votes.any(axis=1), votes.argmax(axis=1), KINDS)
-
-    def learn_kinds(self, cells: np.ndarray, counts: np.ndarray, weight: float = 2000.0) -> None:
-        """Set each kind's log10 shares relative to all texts', from token counts by kind and word.
-
-        Words outside the most common ones share one last place.
-        """
-        seen = np.zeros(self.by_kind.size)
-        seen[cells] = counts
-        seen = seen.reshape(self.by_kind.shape)
-        share = (seen.sum(axis=0) + 1e-3) / (seen.sum() + 1e-3 * seen.shape[1])
-        self.by_kind = np.log10((seen + weight * share) / (seen.sum(axis=1, keepdims=True) + weight) / share)
+        return flat, at, np.repeat(np.arange(len(texts)), counts), counts
 
 
 def score_texts(df: DataFrame, training: str, frequent: float = 1e-6, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by a model learnt from the rows where the condition ``training`` holds.
 
-    A text is its words and one end. A word's probability is its discounted share of the
-    training tokens plus, from what the discounts leave, its spelling's: bit by bit, with
-    the contexts' predictions mixed. Shares of the most common words differ by the kind of
-    text, which is told by its commonest word and costs the same in every text. Words with a share of ``frequent`` or more, at most
-    ``1 / frequent`` of them, are sent to all tasks; the others are joined.
+    A text is its words in their order and one end. The model reads it from its first byte
+    to its end, bit by bit, with contexts that reach over word borders; it learns in the same
+    way from every training text. For the base score, words with a share of ``frequent`` or
+    more, at most ``1 / frequent`` of them, are sent to all tasks; the others are joined.
 
     Returns a row per text: ``key``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by word shares alone, each count
@@ -245,42 +244,12 @@ def score_texts(df: DataFrame, training: str, frequent: float = 1e-6, key: str =
                 yield out()
         yield out()
 
-    # spelling takes far longer than its bytes suggest, so the words keep their full number of partitions
-    words = materialize(docs.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "word"))
+    words = materialize(docs.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = spark.sparkContext.broadcast(fit_mixer(words.where("n > 0")))
-    left = DISCOUNT * distinct / total if total else 1.0
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
-            n = batch.column(1).to_numpy()
-            spelled = model.value.run(batch.column(0).cast(pa.binary()).to_pylist(), learn=False)
-            share = np.maximum(n - DISCOUNT, 0) / max(total, 1)
-            score = np.log10(share + left * 10.0 ** spelled, where=share > 0, out=np.log10(left) + spelled)
-            base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(base), pa.array(score)],
-                                             names=["word", "n", "base", "score"])
-
-    scored = materialize(words.mapInArrow(spell, "word string, n long, base double, score double"))
+    model = spark.sparkContext.broadcast(fit_mixer(docs.where("trains")))
+    scored = words.withColumn("base", F.log10((F.col("n") + 0.1) / (total + 0.1 * (distinct + 1))))
     common = scored.where(F.col("n") >= max(1.0, frequent * total)).toArrow()
-    lexicon = Lexicon(common["word"].cast(pa.binary()).to_pylist(), common["n"].to_numpy(), common["base"].to_numpy(),
-                      common["score"].to_numpy(), total)
-    plain = spark.sparkContext.broadcast(lexicon)
-
-    def count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = plain.value.top + 1
-        seen = np.zeros(plain.value.by_kind.size, dtype=np.int64)
-        for batch in blocks(batches, "text"):
-            _, at, text, _, kind = plain.value.look_up(texts_of(batch, "text"))
-            seen += np.bincount(kind[text] * width + np.minimum(at, width - 1), minlength=len(seen))
-        cell = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(seen[cell])], names=["cell", "n"])
-
-    cells = (docs.where("trains").mapInArrow(count_kinds, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-             .toArrow())
-    lexicon.learn_kinds(cells["cell"].to_numpy(), cells["n"].to_numpy())
-    table = spark.sparkContext.broadcast(lexicon)
+    table = spark.sparkContext.broadcast(Lexicon(common["word"].cast(pa.binary()).to_pylist(), common["base"].to_numpy()))
     head = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("tokens", T.LongType()),
                          T.StructField("bytes", T.LongType()), T.StructField("known", T.LongType()),
                          T.StructField("base", T.DoubleType()), T.StructField("score", T.DoubleType())])
@@ -291,26 +260,24 @@ def score_texts(df: DataFrame, training: str, frequent: float = 1e-6, key: str =
         lexicon, row = table.value, TaskContext.get().partitionId() << 33
         for batch in blocks(batches, "text"):
             texts = texts_of(batch, "text")
-            flat, at, text, counts, kind = lexicon.look_up(texts)
+            flat, at, text, counts = lexicon.look_up(texts)
             rare = np.flatnonzero(at == len(lexicon.index))
-            score = lexicon.score[at] + lexicon.by_kind[kind[text], np.minimum(at, lexicon.top)]
-            sums = [np.bincount(text, x, len(texts)) for x in (at < len(lexicon.index), lexicon.base[at], score)]
-            sums[2] -= np.log10(KINDS + 1)
+            sums = [np.bincount(text, x, len(texts)) for x in (at < len(lexicon.index), lexicon.base[at])]
+            score = model.value.run([whole_text(t) for t in texts], learn=False)
             # a text's totals go with a row of their own, whose word has a space and so joins nothing
             rows = np.concatenate([np.arange(len(texts)), text[rare]])
             heads = pa.StructArray.from_arrays(
                 [batch.column(0), pa.array(counts), pa.array([len(t.encode()) for t in texts], type=pa.int64()),
-                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=head.names)
+                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(score)], names=head.names)
             heads = heads.take(pa.array([*range(len(texts)), *repeat(None, len(rare))], type=pa.int64()))
             names = pa.array([*(b" %d" % (row + i) for i in range(len(texts))), *(flat[i] for i in rare)], type=pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(row + rows), names.cast(pa.string()), heads], names=schema.names)
             row += len(texts)
 
-    known = scored.select("word", (F.col("n") > 0).cast("long").alias("known"), "base", "score")
+    known = scored.select("word", (F.col("n") > 0).cast("long").alias("known"), "base")
     sums = docs.mapInArrow(look_up, schema).join(known, "word", "left").groupBy("row").agg(
-        F.first("head", ignorenulls=True).alias("head"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c)
-                                                          for c in ("known", "base", "score")])
-    score = F.col("head.score") + F.col("score")
+        F.first("head", ignorenulls=True).alias("head"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("known", "base")])
+    score = F.col("head.score")
     return sums.select(
         F.col("head.id").alias(key), F.col("head.tokens").alias("n_tokens"), (F.col("head.known") + F.col("known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("head.base") + F.col("base")).alias("base_score"),

@@ -193,6 +193,15 @@ def test_language_model_is_a_distribution(spark):
     assert nothing[0].train_tokens == 0 and np.isfinite(nothing[0].score)
 
 
+def test_language_model_reads_words_in_their_order(spark):
+    rng = random.Random(13)
+    words = sentences(rng, 40, n=99).split()
+    text = " ".join(words)
+    mixed = " ".join(rng.sample(words, len(words)))
+    rows = {r.doc_id: r for r in lm.score_texts(docs(spark, [text, mixed, *[text] * 60]), training="doc_id > 2").collect()}
+    assert np.isclose(rows[1].base_score, rows[2].base_score) and rows[1].score > rows[2].score + 10
+
+
 def test_toxicity_search_is_exact_and_tells_labels_apart(spark):
     rng = random.Random(9)
     texts = [sentences(rng, 60) + (" blighter rotter" if i % 3 == 0 else "") for i in range(240)]
