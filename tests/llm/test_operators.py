@@ -106,6 +106,13 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert (row.n_bytes, sum(s.end - s.start for s in row.removed), bytes(row.kept)) == expected[row.doc_id]
 
 
+def test_different_bytes_beside_a_shared_passage_stay(spark):
+    # the content numbers of these two texts' first runs are equal in their lower 32 bits
+    shared = f" {'a' * 33}This notice stands at the foot of every page of the site.{'z' * 33} "
+    rows = repeats.remove_repeats(docs(spark, [f"040853{shared}513938", f"200453{shared}382546"])).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == {1: f"040853{shared}513938".encode(), 2: b"2004382546"}
+
+
 def test_leaks_are_found_in_edited_copies(spark):
     rng = random.Random(5)
     items = [sentences(rng, 40) for _ in range(12)]
