@@ -28,7 +28,8 @@ GIVEN_NAMES = {
 }
 LIST_OF = {name.casefold(): group for group, names in GIVEN_NAMES.items() for name in names}
 #: Titles that announce a person's name.
-TITLES = ["Mr", "Mrs", "Ms", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Г-н", "Г-жа"]
+TITLES = ("Mr Mrs Ms Miss Mx Dr Doctor Prof Professor Sir Madam Herr Frau Monsieur Madame Mme Mlle Mademoiselle Señor "
+          "Señora Señorita Sr Sra Srta Signor Signora Г-н Г-жа Господин Госпожа Доктор Профессор").split()
 SYLLABLES = {"latin": "ba be bo da do fa fe ga ka ke la le lo ma mi mo na ni no pa pe ra ri ro sa se ta ti va vo",
              "cyrillic": "ба бе бо ва ве га да де ка ко ла ле ло ма ми мо на ни но па пе ра ри ро са се та ти ту фа"}
 
@@ -44,36 +45,54 @@ PATTERNS = {
     "card": r"(?<![\w.])[0-9]{4}(?P<gap>[ -]?)[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{1,7}(?!\w)",
     "id_number": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?!\w)"
-             r"|(?<!\w)\+[0-9]{8,14}(?!\w)",
-    "person": rf"(?<!\w)(?:(?:{CALLED})\.? {CAPITALIZED}(?: {CAPITALIZED})?|(?:{GIVEN}) {CAPITALIZED})",
+             r"|(?<!\w)\+[0-9](?:[ ./()-]{0,2}[0-9]){7,14}(?!\w)"  # international, however grouped
+             r"|(?<![\w.+-])(?:0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})"  # 06 12 34 56 78
+             r"|(?:\(0[1-9][0-9]{1,3}\)|0[1-9][0-9]{1,3})[ /-](?:[0-9]{3,4}[ -][0-9]{3,4}|[0-9]{6,8})"  # 020 7946 0958
+             r"|[6-9][0-9]{2}(?: [0-9]{2}){3}"  # 612 34 56 78
+             r"|8[ -]?(?:\([0-9]{3}\)|[0-9]{3})[ -]?[0-9]{3}[ -][0-9]{2}[ -][0-9]{2})(?![\w-])",  # 8 (495) 123-45-67
+    "person": rf"(?<!\w)(?:(?:(?:{CALLED})\.? )+{CAPITALIZED}(?: {CAPITALIZED})?|(?:{GIVEN}) {CAPITALIZED})",
 }
+NAME = re.compile(rf"(?<!\w){CAPITALIZED}")
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Any text with an entity has one of these; most texts have none and need no closer look.
 HINT = re.compile(rf"[0-9@]|{CALLED}|{GIVEN}")
 
 
+def _names(text: str, start: int, end: int) -> Iterator[tuple[int, int, str, str]]:
+    """The capitalized words in a part of a text as units, without titles and a genitive's ending."""
+    for part in NAME.finditer(text, start, end):
+        written = re.sub("['’][sS]$", "", part[0])
+        word = written.casefold()
+        if written in TITLES:
+            continue
+        if word in LIST_OF:
+            kind = "given_name"
+        else:
+            kind, word = "last_name", re.sub("(?<=[оеи][вн])а$", "", word)
+        yield part.start(), part.start() + len(written), kind, word
+
+
 def units(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and identity of all that a text needs surrogates for.
 
-    Each part of a person's name is a unit of its own, so that a later mention by the last
-    name alone gets the same surrogate. Ways to write one number share its identity.
+    A person is found by a title or a listed given name before the name. Each part of the
+    name is a unit of its own, and so is every other mention of that part in the text.
+    Ways to write one number share its identity.
     """
-    found = []
+    found, persons = [], set()
     for m in ENTITY.finditer(text) if HINT.search(text) else ():
         kind = m.lastgroup if m.lastgroup != "gap" else "card"
         if kind == "person":
-            for part in re.finditer(CAPITALIZED, m[0]):
-                word = part[0].casefold()
-                if part[0] in TITLES:
-                    continue
-                if word in LIST_OF:
-                    kind = "given_name"
-                else:
-                    kind, word = "last_name", re.sub("(?<=[оеи][вн])а$", "", word)
-                found.append((m.start() + part.start(), m.start() + part.end(), kind, word))
+            names = list(_names(text, *m.span()))
+            found += names
+            persons.update(name[2:] for name in names)
         else:
             same = m[0].lower() if kind == "email" else m[0] if kind == "ip" else "".join(filter(str.isalnum, m[0]))
             found.append((m.start(), m.end(), kind, same))
+    if persons:
+        gaps = zip([0, *(end for _, end, *_ in found)], [*(start for start, *_ in found), len(text)])
+        found += [name for gap in gaps for name in _names(text, *gap) if name[2:] in persons]
+        found.sort()
     return found
 
 
@@ -162,6 +181,10 @@ def replace_personal_data(df: DataFrame, key: str, text: str = "text", entities:
     null ones included, stay as they are. ``entities`` lists kind, start and end (in the
     text as it was, from 0) and surrogate; it replaces a column of that name. Distinct
     entities have distinct surrogates: those that collide, over all texts, get new ones.
+
+    Not detected are persons whom a text never names with one of ``TITLES`` or after one of
+    ``GIVEN_NAMES``, names in other scripts than Latin and Cyrillic, and phone numbers of
+    nine digits in groups of three, which look like any large number.
     """
     secret = key.encode()
     kept = [c for c in df.columns if c != entities]

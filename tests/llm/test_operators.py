@@ -176,6 +176,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert used and all(n > 0 for n in used.values())
 
 
+def test_later_mentions_titles_and_phone_groupings():
+    # all persons and numbers here are made up for the test
+    cut = lambda text: [text[start:end] for start, end, *_ in pii.units(text)]
+    assert cut("Emma Petrosa called. Petrosa said that Emma's car is PETROSA’s, not Weber's.") == [
+        "Emma", "Petrosa", "Petrosa", "Emma", "PETROSA"]
+    assert cut("Prof. Dr. Weber and Miss Okafor met. Later Weber left.") == ["Weber", "Okafor", "Weber"]
+    for phone in ("+44 20 7946 0958", "+33 6 12 34 56 78", "+49 (0)30 901820", "06 12 34 56 78", "020 7946 0958", "(030) 901820",
+                  "612 34 56 78", "8 (495) 123-45-67", "(337) 555-7349", "+13375557349"):
+        assert cut(f"Call {phone}, please.") == [phone]
+    assert cut("On 01.02.2024 at 12:30, 650 000 000 of 2024-01-02 and 0.123456789") == []
+
+
 def test_licences(spark):
     texts = [*ODD_TEXTS, "Some text here.\nReleased under the MIT License.", "This work is licensed under the GNU General Public License, version 3.",
              *[sentences(random.Random(i), 50) for i in range(30)]]
