@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment of words."""
+"""Benchmark decontamination: n-gram seeds, then local alignment of words."""
 
 from __future__ import annotations
 
@@ -15,32 +15,41 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from quayside.llm.rows import blocks, texts_of, words_of
-from quayside.workspace import materialize
 
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 
 class Items:
-    """A block of test items with an index of their word n-grams."""
+    """A block of test items with an index of their word n-grams, the seeds.
 
-    def __init__(self, rows: list[tuple[object, str]], seed: int):
+    They are so short that any passage whose alignment reaches ``least`` of a full copy's
+    score holds one.
+    """
+
+    def __init__(self, rows: list[tuple[object, str]], least: float):
         self.ids = [i for i, _ in rows]
-        self.seed = seed
+        self.least = least
         self.vocabulary: dict[bytes, int] = {}
         self.words = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(t)],
                                dtype=np.int64) for _, t in rows]
-        grams = [self.grams(w) for w in self.words]
+        grams = [self.grams(w, self.width(i)) for i, w in enumerate(self.words)]
         self.keys = np.unique(np.concatenate([*grams, np.zeros(0, dtype=np.int64)]))
-        self.item_grams = [np.searchsorted(self.keys, g) for g in grams]
-        self.where: dict[int, list[tuple[int, int]]] = {}
+        self.where: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for item, found in enumerate(grams):
+            for position, gram in enumerate(np.searchsorted(self.keys, found).tolist()):
+                self.where[gram].append((item, position))
+
+    def most_edits(self, item: int) -> float:
+        """How many places a copy can be edited in and still score enough; each costs a gap at least."""
+        return (1 - self.least) * len(self.words[item]) * MATCH / -GAP
 
     def width(self, item: int) -> int:
-        """Words of an item's seeds; an item shorter than a seed is one seed."""
-        return min(self.seed, len(self.words[item]))
+        """Words of an item's seeds: its longest unedited run has so many, wherever the edits are."""
+        size = len(self.words[item])
+        return int(np.ceil(size / (1 + self.most_edits(item)) - 1e-9))
 
-    def grams(self, words: np.ndarray, width: int | None = None) -> np.ndarray:
+    def grams(self, words: np.ndarray, width: int) -> np.ndarray:
         """A number for each run of ``width`` words; -1 if one of them is in no item."""
-        width = width or min(self.seed, len(words))
         n = len(words) - width + 1
         if n < 1 or not width:
             return np.zeros(0, dtype=np.int64)
@@ -70,19 +79,6 @@ class Items:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         return np.concatenate(at), np.concatenate(key)
 
-    def choose(self, documents: dict[int, int], window: int) -> None:
-        """Keep as seeds the rarest n-gram of every ``window`` neighbouring ones of an item.
-
-        So any unbroken run of ``window + seed - 1`` words of an item holds a seed,
-        however often the item itself was copied.
-        """
-        self.where = defaultdict(list)
-        for item, grams in enumerate(self.item_grams):
-            order = [(documents.get(int(g), 0), int(g), p) for p, g in enumerate(grams)]
-            chosen = {min(order[i:i + window]) for i in range(max(1, len(order) - window + 1)) if order}
-            for _, gram, position in chosen:
-                self.where[gram].append((item, position))
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Smith-Waterman over words: the best local score and the passage words it spans.
@@ -112,7 +108,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
-def _compare(items: Items, text: str, least: float) -> list[tuple[int, float, int, int]]:
+def _compare(items: Items, text: str) -> list[tuple[int, float, int, int]]:
     """Items that a text holds: number, similarity, first word and end of the passage."""
     words = items.numbers(text)
     at, grams = items.hits(words)
@@ -123,7 +119,7 @@ def _compare(items: Items, text: str, least: float) -> list[tuple[int, float, in
     found = []
     for item, places in starts.items():
         size = len(items.words[item])
-        slack = 2 + size // 4
+        slack = 1 + int(items.most_edits(item))  # inserted words
         best = (0.0, 0, 0)
         end = -1
         for place in sorted(places):  # neighbouring starts share a passage
@@ -131,10 +127,13 @@ def _compare(items: Items, text: str, least: float) -> list[tuple[int, float, in
                 continue
             end = place + slack
             first = max(0, place - slack)
-            score, a, b = align(items.words[item], words[first:place + size + 2 * slack])
+            passage = words[first:place + size + 2 * slack]
+            if np.isin(passage, items.words[item]).sum() < items.least * size:  # too few words can match
+                continue
+            score, a, b = align(items.words[item], passage)
             if score > best[0]:
                 best = (score, first + a, first + b)
-        if best[0] >= least * size * MATCH:
+        if best[0] >= items.least * size * MATCH:
             found.append((item, best[0] / (size * MATCH), best[1], best[2]))
     return found
 
@@ -153,18 +152,17 @@ def _parts(rows: Iterator, size: int) -> Iterator[list[tuple[object, str]]]:
         yield part
 
 
-def find_leaks(df: DataFrame, benchmark: DataFrame, seed: int = 5, window: int = 3, least: float = 0.8,
-               block: int = 4_000_000, key: str = "doc_id", text: str = "text", item: str = "item_id",
-               item_text: str = "text") -> DataFrame:
+def find_leaks(df: DataFrame, benchmark: DataFrame, least: float = 0.8, block: int = 4_000_000, key: str = "doc_id",
+               text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Passages of documents that align with a test item.
 
-    Every item's rarest word n-grams, by the number of documents with them, are its seeds.
-    Where a document has a seed, the passage around it is aligned with the item word by
-    word (Smith-Waterman), and reported if the score reaches ``least`` of a full copy's.
+    Where a document shares a run of two or three words with an item, the passage around it
+    is aligned with the item word by word (Smith-Waterman), and reported if the score reaches
+    ``least`` of a full copy's. No such passage is without a shared run of that length.
 
     The items are taken in blocks of ``block`` characters, each sent to all tasks, so that
     what a task holds does not grow with their number. The documents are read once for
-    each block; those that share an n-gram with it are kept for the alignment.
+    each block.
 
     Returns a row per document and item: ``key``, ``item``, ``similarity`` (0 to 1),
     ``first_word`` and ``end_word`` of the passage. Items that are null or have no words
@@ -177,41 +175,26 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, seed: int = 5, window: int =
     schema = T.StructType([T.StructField(key, docs.schema["id"].dataType), T.StructField(item, item_type),
                            T.StructField("similarity", T.DoubleType()), T.StructField("first_word", T.IntegerType()),
                            T.StructField("end_word", T.IntegerType())])
-    shared = T.StructType([*docs.schema.fields, T.StructField("grams", T.ArrayType(T.LongType()))])
     found = []
     for part in _parts(asked.toLocalIterator(), block):
-        items = Items(part, seed)
+        items = Items(part, least)
         if not len(items.keys):
             continue
         index = spark.sparkContext.broadcast(items)
 
-        def meet(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in blocks(batches, "text"):
-                grams = [np.unique(index.value.hits(index.value.numbers(t))[1]) for t in texts_of(batch, "text")]
-                which = [i for i, g in enumerate(grams) if len(g)]
-                if which:
-                    held = batch.take(pa.array(which))
-                    yield pa.RecordBatch.from_arrays([*held.columns, pa.array([grams[i] for i in which])],
-                                                     names=shared.names)
-
-        met = materialize(docs.mapInArrow(meet, shared))
-        counts = met.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-        items.choose({r[0]: r[1] for r in counts.toLocalIterator()}, window)
-        chosen = spark.sparkContext.broadcast(items)
-
-        def search(batches: Iterator[pa.RecordBatch], chosen=chosen) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in blocks(batches, "text"):
                 hits = [(i, *hit) for i, t in enumerate(texts_of(batch, "text"))
-                        for hit in _compare(chosen.value, t, least)]
+                        for hit in _compare(index.value, t)]
                 if hits:
                     which, number, *rest = zip(*hits)
-                    columns = [[chosen.value.ids[n] for n in number], *rest]
+                    columns = [[index.value.ids[n] for n in number], *rest]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(which)),
                          *[pa.array(c, type=to_arrow_type(f.dataType)) for c, f in zip(columns, schema.fields[1:])]],
                         names=schema.names)
 
-        found.append(met.select("id", "text").mapInArrow(search, schema))
+        found.append(docs.mapInArrow(search, schema))
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
 
 

@@ -127,6 +127,19 @@ def test_leaks_are_found_in_edited_copies(spark):
     assert decontaminate.find_leaks(docs(spark, texts), bench.where("item_id > 97")).count() == 0
 
 
+def test_leaks_are_found_wherever_the_edits_are(spark):
+    rng = random.Random(14)
+    items = [sentences(rng, n) for n in (40, 40, 40, 10)]
+    def with_words_after(text, every):
+        return " ".join(w + (" inserted" if i % every == every - 1 else "") for i, w in enumerate(text.split()))
+    late = items[2].split()  # the only three words in a row are the last ones
+    late = " ".join(w + (" inserted" if i % 5 in (1, 3) and i < 36 else "") for i, w in enumerate(late))
+    texts = [f"{sentences(rng, 60)} {x} {sentences(rng, 60)}" for x in (
+        with_words_after(items[0], 6), with_words_after(items[1], 3), late, with_words_after(items[3], 3))]
+    out = decontaminate.find_leaks(docs(spark, texts), spark.createDataFrame([*enumerate(items, 1)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in out.collect()} == {(i, i) for i in range(1, 5)}
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(6)
     for _ in range(200):
