@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 
 from quayside.llm.bpe import encode_texts
 from quayside.llm.decontaminate import find_leaks
+from quayside.llm.divergence import divergence_audit
+from quayside.llm.languages import fit_languages, identify_languages
 from quayside.llm.licences import find_licences
 from quayside.llm.lm import score_texts
 from quayside.llm.passages import repeated_passages
 from quayside.llm.pii import replace_personal_data
 from quayside.llm.quality import fit_quality, judge_quality
 from quayside.llm.repeats import remove_repeats
+from quayside.llm.resample import ranked
 from quayside.llm.simhash import near_duplicates
 from quayside.llm.toxicity import score_toxicity
 from quayside.sources.tables import read_table
 
 #: Words in a shingle and differing bits up to which two fingerprints are linked.
 SIMHASH = {"shingle": 3, "distance": 3}
+#: One word in a feature, 10,000 buckets, and a tenth of the documents of at least 20 words is drawn.
+RESAMPLING = {"longest": 1, "buckets": 10_000, "share": 10, "least_words": 20, "seed": 2024}
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -101,3 +106,27 @@ def near_duplicate_passages(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in all documents, with their family."""
     return find_licences(read_table(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the words of each source differ from its language's other sources, and the ten words that mark it most."""
+    return divergence_audit(read_table(spark, root, "documents"), k=10, least_docs=10)
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learnt from two thirds of the labelled ones; the rest is held out.
+
+    ``lang_pred`` is the likeliest language also where ``certain`` is false, that is, where it won narrowly.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    dictionaries = fit_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), dictionaries).select(
+        "doc_id", held_out.alias("held_out"), F.col("likeliest_lang").alias("lang_pred"),
+        F.col("lang_score").alias("score"), F.col("lang_found").isNotNull().alias("certain"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's weight for resembling the benchmark's words, and the order in which a tenth of them is drawn."""
+    return ranked(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), **RESAMPLING).select(
+        "doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))

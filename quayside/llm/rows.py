@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,13 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(PLAIN).split()
 
 
+def numbered(words: Iterable[list[bytes]]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of several lists, the number of each word in them, and the length of each list."""
+    words = list(words)
+    coded = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), np.fromiter(map(len, words), np.int64, len(words))
+
+
 def with_columns_from_text(df: DataFrame, text: str, fields: Mapping[str, T.DataType],
                            compute: Callable[[list[str]], Mapping[str, object]]) -> DataFrame:
     """``df`` with the columns ``fields`` that ``compute`` derives from a list of texts.
