@@ -498,6 +498,21 @@ def location_key_collisions(spark: SparkSession, root: str) -> DataFrame:
             .where((F.col("location_ids") > 1) | (F.col("raw_variants") > 1)))
 
 
+def observed_highs(obs: DataFrame) -> DataFrame:
+    """The highest temperature (Celsius) observed at each location and UTC day."""
+    return (obs.where(F.col("dt").isNotNull() & F.col("main.temp").isNotNull())
+            .groupBy(F.col("id").alias("location_id"), utc_date(F.col("dt")).alias("obs_date"))
+            .agg((F.max("main.temp") - F.lit(273.15)).alias("observed_max_c")))
+
+
+def dated_forecasts(responses: DataFrame) -> DataFrame:
+    """Forecast days that name their date, with the request they answer."""
+    e = forecast_elements(responses).select(
+        "location_id", F.try_to_date(F.col("e.date"), "yyyy-MM-dd").alias("forecast_date"), "requested_at", "response_id",
+        "day_index", F.col("e.day.maxtemp_c").alias("max_temp_c"), F.col("e.day.mintemp_c").alias("min_temp_c"))
+    return e.where(F.col("forecast_date").isNotNull())
+
+
 def forecast_vs_observed(spark: SparkSession, root: str) -> DataFrame:
     """Each location's forecast high for a day, from the latest reply made before that
     day began, against the day's highest observed temperature (kelvin to Celsius).
@@ -513,10 +528,7 @@ def forecast_vs_observed(spark: SparkSession, root: str) -> DataFrame:
                      & (F.col("requested_at") < day_start(F.col("forecast_date"))))
     fc = latest_by(before, ["location_id", "forecast_date"], ["requested_at", "response_id", "day_index"],
                    ["max_temp_c"]).withColumnRenamed("max_temp_c", "forecast_high_c")
-    obs = read_table(spark, root, "observations")
-    ob = (obs.where(F.col("dt").isNotNull() & F.col("main.temp").isNotNull())
-          .groupBy(F.col("id").alias("location_id"), utc_date(F.col("dt")).alias("forecast_date"))
-          .agg((F.max("main.temp") - F.lit(273.15)).alias("observed_max_c")))
+    ob = observed_highs(read_table(spark, root, "observations")).withColumnRenamed("obs_date", "forecast_date")
     return (fc.join(ob, ["location_id", "forecast_date"])
             .select("location_id", "forecast_date", "forecast_high_c", "observed_max_c",
                     (F.col("forecast_high_c") - F.col("observed_max_c")).alias("error_c")))
