@@ -24,13 +24,14 @@ from quayside.functions.text import csv_field, double_text, nfc_key
 from quayside.functions.time import day_start, iso_millis_z, parse_local_time, run_timestamp, utc_date
 from quayside.operators.lines import bad_values, fields_of, typed_fields, under
 from quayside.operators.ordering import latest_by, with_serial
+from quayside.operators.sphere import nearest
 from quayside.operators.tables import register_external, table_name
 from quayside.sources.files import read_csv_typed
 from quayside.sources.filesystem import remove_own
 from quayside.sources.http import land_replies
 from quayside.sources.sinks import write_landing, write_partitioned, write_text_lines
 from quayside.sources.tables import read_table
-from quayside.workspace import fresh_database, scratch_path
+from quayside.workspace import fresh_database, materialize, scratch_path
 
 # Columns of the forecast table, in published order.
 FORECAST_COLUMNS = ["region", "latitude", "longitude", "localtime", "max_temp_c", "min_temp_c", "humidity"]
@@ -255,6 +256,24 @@ FROM fc JOIN ob ON ob.id = fc.location_id AND ob.d = fc.forecast_date
 """
 
 
+MAP_FILL_SQL = "WITH " + _OBJECT_REPLIES + """,
+places AS (SELECT location_id, lat, lon FROM locations WHERE lat IS NOT NULL AND lon IS NOT NULL),
+known AS (SELECT location_id, TRY_CAST(json_extract_string(e, '$.date') AS DATE) AS forecast_date, lat, lon,
+                 TRY_CAST(json_extract_string(e, '$.day.maxtemp_c') AS DOUBLE) AS max_temp_c
+          FROM el JOIN places USING (location_id) WHERE forecast_date IS NOT NULL AND max_temp_c IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY location_id, forecast_date
+                                     ORDER BY requested_at DESC, response_id DESC, i DESC) = 1),
+pairs AS (SELECT p.location_id, k.forecast_date, k.location_id AS source_id, k.max_temp_c,
+                 2 * 6371 * asin(least(1.0, sqrt(pow(sin(radians(k.lat - p.lat) / 2), 2) + cos(radians(p.lat))
+                                                 * cos(radians(k.lat)) * pow(sin(radians(k.lon - p.lon) / 2), 2)))) AS km
+          FROM places p CROSS JOIN known k),
+ranked AS (SELECT *, min(km) OVER (PARTITION BY location_id, forecast_date) AS least FROM pairs)
+SELECT location_id, forecast_date, source_id, km AS distance_km, max_temp_c FROM ranked
+QUALIFY row_number() OVER (PARTITION BY location_id, forecast_date
+                           ORDER BY source_id <> location_id, km >= least + 0.001, source_id) = 1
+"""
+
+
 # --- jobs -----------------------------------------------------------------------------------
 
 def forecast_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -532,3 +551,28 @@ def forecast_vs_observed(spark: SparkSession, root: str) -> DataFrame:
     return (fc.join(ob, ["location_id", "forecast_date"])
             .select("location_id", "forecast_date", "forecast_high_c", "observed_max_c",
                     (F.col("forecast_high_c") - F.col("observed_max_c")).alias("error_c")))
+
+
+def fill_map(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """A forecast high for every location with coordinates and every date that any of them has a forecast for.
+
+    A location without a forecast for a date borrows that of the nearest location which has one;
+    ``source_id`` names it. A location's newest forecast counts.
+    """
+    places = locations.where("lat IS NOT NULL AND lon IS NOT NULL").select("location_id", "lat", "lon")
+    highs = latest_by(dated_forecasts(responses).where(F.col("max_temp_c").isNotNull()), ["location_id", "forecast_date"],
+                      ["requested_at", "response_id", "day_index"], ["max_temp_c"])
+    known = materialize(highs.join(places, "location_id"))
+    dates = [r[0] for r in known.select("forecast_date").distinct().collect()]  # one value for each day
+    every = places.withColumn("forecast_date", F.explode(F.array(*[F.lit(d) for d in dates]).cast("array<date>")))
+    missing = every.join(known.select("location_id", "forecast_date"), ["location_id", "forecast_date"], "left_anti")
+    source = known.select(F.col("location_id").alias("source_id"), "forecast_date", "max_temp_c")
+    borrowed = nearest(missing, known, ["forecast_date"], "location_id").join(source, ["source_id", "forecast_date"])
+    columns = ["location_id", "forecast_date", "source_id", "distance_km", "max_temp_c"]
+    own = known.withColumn("source_id", F.col("location_id")).withColumn("distance_km", F.lit(0.0))
+    return own.select(columns).unionByName(borrowed.select(columns))
+
+
+def forecast_map_fill(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast map without gaps."""
+    return fill_map(replies(spark, root), read_table(spark, root, "locations"))

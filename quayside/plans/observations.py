@@ -168,6 +168,41 @@ def observation_place_coverage(spark: SparkSession, root: str) -> DataFrame:
     return place_coverage(observations(spark, root))
 
 
+# Hours in a stretch of a place's series that one task fills (about six weeks).
+SERIES_HOURS = 1000
+
+
+def hourly_series(obs: DataFrame, stretch: int = SERIES_HOURS) -> DataFrame:
+    """A gap-free hourly temperature series per place, from its first to its last hour with readings.
+
+    An hour's temperature is the mean of its distinct readings. Hours without readings lie on the straight
+    line between the nearest hours that have some, however far apart those are.
+
+    A place's hours are split over tasks by time. Each hour finds the next one within its stretch;
+    the last hour of a stretch finds it among the stretches' first hours, a far smaller table.
+    """
+    readings = distinct_readings(obs).where(F.col("dt").isNotNull() & F.col("main.temp").isNotNull())
+    hours = (readings.groupBy("id", F.floor(F.col("dt") / 3600).alias("h"))
+             .agg(F.count("*").alias("readings"), F.avg("main.temp").alias("temp_k"))
+             .withColumn("part", F.floor(F.col("h") / stretch)))
+    here = F.struct("h", "temp_k")
+    within = hours.withColumn("next", F.lead(here).over(Window.partitionBy("id", "part").orderBy("h")))
+    firsts = hours.groupBy("id", "part").agg(F.min_by(here, "h").alias("first"))
+    after = firsts.select("id", "part", F.lead("first").over(Window.partitionBy("id").orderBy("part")).alias("after"))
+    joined = within.join(after, ["id", "part"]).withColumn("next", F.coalesce("next", "after"))
+    last = F.greatest(F.coalesce(F.col("next.h") - 1, F.col("h")), F.col("h"))
+    filled = joined.select("id", "h", "readings", "temp_k", "next", F.explode(F.sequence("h", last)).alias("at"))
+    measured = F.col("at") == F.col("h")
+    line = F.col("temp_k") + (F.col("next.temp_k") - F.col("temp_k")) * (F.col("at") - F.col("h")) / (F.col("next.h") - F.col("h"))
+    return filled.select("id", epoch_to_ntz(F.col("at") * 3600).alias("hour"),
+                         F.when(measured, F.col("readings")).otherwise(0).alias("readings"),
+                         F.when(measured, F.col("temp_k")).otherwise(line).alias("temp_k"))
+
+
+def observation_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_series(observations(spark, root))
+
+
 def latest_per_place(obs: DataFrame) -> DataFrame:
     """Each place's most recent reading (greatest dt; ties by later arrival, then by
     the flat values) as the seven flat columns plus its arrival time.
@@ -206,6 +241,23 @@ def load_observations(spark: SparkSession, feed_path: str, table: str, schema: s
     return spark.table(table)
 
 
+HOURLY_SERIES_SQL = """
+WITH hours AS (SELECT id, CAST(floor(dt / 3600) AS BIGINT) AS h, count(*) AS readings, avg(main.temp) AS temp_k
+               FROM (SELECT DISTINCT * FROM observations) WHERE dt IS NOT NULL AND main.temp IS NOT NULL GROUP BY ALL),
+every AS (SELECT id, unnest(range(min(h), max(h) + 1)) AS h FROM hours GROUP BY id),
+ends AS (SELECT e.id, e.h, readings, temp_k,
+                last_value(CASE WHEN temp_k IS NOT NULL THEN e.h END IGNORE NULLS) OVER before AS h0,
+                last_value(temp_k IGNORE NULLS) OVER before AS t0,
+                first_value(CASE WHEN temp_k IS NOT NULL THEN e.h END IGNORE NULLS) OVER after AS h1,
+                first_value(temp_k IGNORE NULLS) OVER after AS t1
+         FROM every e LEFT JOIN hours USING (id, h)
+         WINDOW before AS (PARTITION BY e.id ORDER BY e.h ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                after AS (PARTITION BY e.id ORDER BY e.h ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT id, make_timestamp(h * 3600000000) AS hour, CAST(coalesce(readings, 0) AS BIGINT) AS readings,
+       coalesce(temp_k, t0 + (t1 - t0) * (h - h0) / (h1 - h0)) AS temp_k
+FROM ends
+"""
+
 DISTINCT_SQL = "SELECT DISTINCT * FROM observations"
 
 _UTC_DAY = "DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER)"

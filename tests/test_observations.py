@@ -18,6 +18,7 @@ CASES = [
     (Ob.observation_condition_counts, Ob.CONDITION_COUNTS_SQL),
     (Ob.observation_late_arrivals, Ob.LATE_ARRIVALS_SQL),
     (Ob.observation_place_coverage, Ob.PLACE_COVERAGE_SQL),
+    (Ob.observation_hourly_series, Ob.HOURLY_SERIES_SQL),
 ]
 
 
@@ -32,6 +33,12 @@ def test_flat_readings(spark, root):
     assert_matches(Ob.flat_readings(read_table(spark, data_root(root), "observations")), data_root(root), Ob.LOAD_SQL)
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 100])
+def test_hourly_series_is_independent_of_its_stretches(spark, stretch):
+    root = data_root("odd")
+    assert_matches(Ob.hourly_series(read_table(spark, root, "observations"), stretch), root, Ob.HOURLY_SERIES_SQL)
+
+
 @pytest.mark.parametrize("bucket", [1, 60, 3600, 86400 * 7])
 def test_place_coverage_is_independent_of_bucket_width(spark, bucket):
     root = data_root("odd")
