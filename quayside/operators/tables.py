@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.time import run_timestamp
-from quayside.operators.ordering import with_serial
+from quayside.operators.ordering import latest_by, with_serial
 from quayside.sources.filesystem import remove_own
 from quayside.workspace import scratch_path
 
@@ -199,6 +199,25 @@ def apply_changes(spark: SparkSession, name: str, upserts: DataFrame, deletes: D
     rewrite_partitions(spark, name, new_rows, partition_col, touched)
 
 
+def merge_newest(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str], version: Sequence[str],
+                 partition_col: str) -> None:
+    """Merge ``batch`` into a table that holds one row per key: the row with the greatest ``version`` stays.
+
+    Versions are stored with the rows, so batches may come in any order and any number of times: old rows
+    loaded again after newer ones change nothing. Only partitions named by the batch are read and rewritten;
+    ``partition_col`` must follow from the key.
+    """
+    table = spark.table(name)
+    columns = [c for c in table.columns if c not in keys]
+    newest = latest_by(batch, keys, version, columns)
+    touched = [r[0] for r in newest.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    stored = table.where(F.col(partition_col).isin(touched))
+    merged = latest_by(stored.unionByName(newest.select(*table.columns)), keys, version, columns)
+    rewrite_partitions(spark, name, merged, partition_col, touched)
+
+
 def delete_keys(spark: SparkSession, name: str, keys_df: DataFrame, keys: Sequence[str],
                 partition_col: str) -> None:
     """Remove rows equal on all ``keys``; absent keys are ignored."""
