@@ -143,6 +143,10 @@ SELECT response_id, location_id, status,
 FROM forecast_responses
 """
 
+FETCH_STATUS_SQL = """
+SELECT response_id, region, status, CAST(octet_length(encode(body)) AS BIGINT) AS body_bytes FROM forecast_responses
+"""
+
 RETRY_GROUPS_SQL = """
 SELECT location_id, CAST(requested_at AS DATE) AS request_date, CAST(count(*) AS BIGINT) AS attempts,
        CAST(count(*) FILTER (WHERE status = 200) AS BIGINT) AS ok_attempts,
@@ -396,6 +400,15 @@ def replies_from_service(spark: SparkSession, locations: DataFrame, url_for, out
     return numbered.select("response_id", "location_id", "region", "requested_at", "status", "body")
 
 
+def fetch_status(spark: SparkSession, requests: DataFrame, out: str, **options) -> DataFrame:
+    """Fetch the ``url`` of every request (``response_id``, ``region``, ``url``), land the replies under ``out`` and
+    report each one's status and the size of its body in bytes. ``options`` are those of ``land_replies``."""
+    landed = land_replies(spark, requests, "response_id", "url", f"{out}/fetched", **options)
+    return requests.select("response_id", "region").join(
+        landed.select(F.col("key").cast("long").alias("response_id"), "status",
+                      F.octet_length("body").cast("long").alias("body_bytes")), "response_id")
+
+
 def refresh_from_service(spark: SparkSession, locations: DataFrame, url_for, out: str, database: str,
                          fetcher=None, partitions: int = 8, at=None) -> DataFrame:
     """The whole daily refresh: fetch, flatten, land, publish, partition and register."""

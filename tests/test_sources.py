@@ -1,12 +1,15 @@
 import datetime as dt
 import os
+import time
+import urllib.request
+from http.client import BadStatusLine, IncompleteRead
 
 from pyspark.sql import functions as F
 
 from quayside.functions.time import epoch_to_ntz, iso_millis_z, ntz_seconds, parse_local_time
 from quayside.plans import forecast as Fc
 from quayside.sources import files
-from quayside.sources.http import fetch_replies, template_url
+from quayside.sources.http import fetch_replies, template_url, url_fetcher
 from quayside.sources.sinks import write_landing
 
 
@@ -24,6 +27,37 @@ def test_fetch_calls_each_distinct_key_once(spark):
                    "Pré-Vert": (503, "<html>down</html>", "https://example.invalid/f?q=Pr%C3%A9-Vert")}
 
 
+def test_open_requests_stay_within_the_limit_of_all_tasks(spark):
+    def slow(url):
+        start = time.monotonic()
+        time.sleep(0.05)
+        return 200, f"{start} {time.monotonic()}"
+
+    keys = spark.range(120)
+    for limit, tasks in ((1, 1), (3, 3), (8, 4)):
+        found = fetch_replies(keys, "id", str, fetcher=slow, partitions=4, open_requests=limit).collect()
+        assert sorted(int(r.key) for r in found) == list(range(120))
+        times = [tuple(map(float, r.body.split())) for r in found]
+        most = max(sum(start <= at < end for start, end in times) for at, _ in times)
+        assert most <= limit and (limit == tasks or most > tasks)
+
+
+class Answers(urllib.request.BaseHandler):
+    """Stands in for a service in the test: the URL says what comes back."""
+
+    def test_open(self, request):
+        raise {"timeout": TimeoutError(), "garbled": BadStatusLine("x"), "cut": IncompleteRead(b"")}[request.full_url[5:]]
+
+
+def test_failed_fetches_are_replies_without_status(tmp_path):
+    get = url_fetcher(handlers=[Answers()])
+    for url in ("test:timeout", "test:garbled", "test:cut", "no url", "http://bad host/", "unknown:x"):
+        assert get(url) == (None, None), url
+    (tmp_path / "reply").write_text("é")
+    assert get(f"file://{tmp_path}/reply") == (200, "é")
+    assert get(f"file://{tmp_path}/missing") == (404, None)
+
+
 def test_landing_round_trip_with_typed_scan(spark, scratch):
     rows = [("Northport", 11.5, -12.25, dt.datetime(2023, 5, 6, 7, 5), 30.5, 18.0, 41),
             ("Haut-Mamo, Nord", 48.75, 2.5, dt.datetime(2023, 3, 12, 2, 30), 2.0, -3.5, 88),
