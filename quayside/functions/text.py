@@ -50,10 +50,6 @@ def double_text(c: Column) -> Column:
     return F.when(s.contains("E"), F.concat(sign, plain)).otherwise(s)
 
 
-def strip_space(c: Column) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
 
 def nfc_fold(s: str | None) -> str | None:
     """NFC composition, edge white space removed, lower case."""

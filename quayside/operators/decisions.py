@@ -61,11 +61,18 @@ def take_counted(rows: DataFrame, counts: DataFrame, by: Sequence[str], count_co
                  order_by: Sequence[str | Column]) -> DataFrame:
     """Per group, keep the first ``count_col`` rows of ``rows`` in ``order_by`` order.
 
-    All rows are numbered in one order of group, then ``order_by``; a row's place in its
-    group is its number less the group's first. So a group of any size is spread over
-    tasks, whether it is cut or not.
+    Groups with no more rows than their count are passed on as they are. Rows of the others are numbered in
+    one order of group, then ``order_by``; a row's place in its group is its number less the group's first. So
+    a group of any size is spread over tasks.
     """
     by = list(by)
-    numbered = with_serial(rows.join(counts.select(*by, F.col(count_col).alias("_take")), by), [*by, *order_by], name="_n")
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
+    limits = counts.select(*by, F.col(count_col).alias("_take")).join(sizes, by)
+    whole = rows.join(limits.where("_rows <= _take").select(*by), by, "left_semi")
+    cut = rows.join(limits.where("_rows > _take").select(*by, "_take"), by)
+    if cut.isEmpty():
+        return whole
+    numbered = with_serial(cut, [*by, *order_by], name="_n")
     first = numbered.groupBy(*by).agg(F.min("_n").alias("_first"))
-    return numbered.join(first, by).where(F.col("_n") - F.col("_first") < F.col("_take")).select(*rows.columns)
+    kept = numbered.join(first, by).where(F.col("_n") - F.col("_first") < F.col("_take"))
+    return whole.unionByName(kept.select(*rows.columns))

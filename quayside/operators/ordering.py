@@ -36,12 +36,6 @@ def pick_metric(history: DataFrame, value: str, order: Sequence[str | Column], w
     return history.agg(f(F.col(value), key).alias(value))
 
 
-def take_n(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None) -> DataFrame:
-    """``LIMIT n``, ordered when ``order_by`` is given (a distributed top-k)."""
-    if order_by:
-        return df.orderBy(*order_by).limit(n)
-    return df.limit(n)
-
 
 def top_n(df: DataFrame, n: int, order_by: Sequence[Column], rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order with a 1-based rank column.

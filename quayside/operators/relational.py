@@ -1,23 +1,13 @@
-"""Projections, renames, nested flattening, array unnesting and filters."""
+"""Nested flattening and range filters."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, columns: Sequence[str | Column] | str = "*") -> DataFrame:
-    """Select named columns in order, or every column for ``'*'``."""
-    if columns == "*":
-        return df.select("*")
-    return df.select(*columns)
-
-
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Give columns new names in one projection (positional ``_c0`` ... to real names)."""
-    return df.withColumnsRenamed(dict(mapping))
 
 
 def flatten(df: DataFrame, paths: Mapping[str, str | Column]) -> DataFrame:
@@ -28,22 +18,6 @@ def flatten(df: DataFrame, paths: Mapping[str, str | Column]) -> DataFrame:
     return df.select(*[(F.col(p) if isinstance(p, str) else p).alias(a) for a, p in paths.items()])
 
 
-def unnest(df: DataFrame, array: str | Column, keep: Sequence[str | Column], element: str = "element",
-           index: str | None = None) -> DataFrame:
-    """One row per array element, repeating ``keep`` columns; an empty or null array
-    gives no rows. With ``index`` the 0-based element position is kept too."""
-    arr = F.col(array) if isinstance(array, str) else array
-    if index:
-        return df.select(*keep, F.posexplode(arr).alias(index, element))
-    return df.select(*keep, F.explode(arr).alias(element))
-
-
-def where_equal(df: DataFrame, terms: Mapping[str, object]) -> DataFrame:
-    """Exact-match filter (binary comparison; several terms ANDed; null never matches)."""
-    cond = F.lit(True)
-    for c, v in terms.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    return df.where(cond)
 
 
 def where_interval(df: DataFrame, column: str, start: Column | object, end: Column | object) -> DataFrame:

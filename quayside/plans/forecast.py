@@ -212,12 +212,12 @@ FROM el
 _LANDING_WEATHER = """
 w AS (SELECT file_path, line_no, line, string_split(line, ',') AS f FROM landing_files
       WHERE starts_with(file_path, 'landing/weather/') AND ends_with(file_path, '.csv') AND line IS NOT NULL),
-v AS (SELECT file_path, line_no, line, len(f) AS n, list_transform(f, lambda x: ltrim(x)) AS g FROM w)
+v AS (SELECT file_path, line_no, line, f, len(f) AS n, list_transform(f, lambda x: ltrim(x)) AS g FROM w)
 """
 
 LANDING_TYPED_SCAN_SQL = "WITH " + _LANDING_WEATHER + """
 SELECT file_path, line_no,
-       CASE WHEN g[1] = 'None' THEN NULL ELSE g[1] END AS region,
+       f[1] AS region,
        CASE WHEN g[2] = 'None' THEN NULL ELSE TRY_CAST(g[2] AS DOUBLE) END AS latitude,
        CASE WHEN g[3] = 'None' THEN NULL ELSE TRY_CAST(g[3] AS DOUBLE) END AS longitude,
        CASE WHEN g[4] = 'None' THEN NULL ELSE try_strptime(trim(g[4]), '%Y-%m-%d %-H:%M') END AS localtime,
@@ -482,7 +482,7 @@ def landing_weather_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_landing(lines: DataFrame) -> DataFrame:
-    """Seven-field weather lines typed by position ('None' is null, bad values null)."""
+    """Seven-field weather lines typed by position: the region as written, 'None' and bad values of the others null."""
     f = fields_of(F.col("line"))
     return (lines.where(F.size(f) == len(LANDING_LAYOUT))
             .select("file_path", "line_no", *typed_fields(f, LANDING_LAYOUT, null_text="None")))

@@ -57,3 +57,12 @@ def test_refresh_from_service_with_injected_fetcher(spark, scratch):
                    ("Northport", 1, None, 41)]
     published = spark.table(f"`{db}`.`forecast_published`").collect()
     assert len(published) == 4 and {r.localtime for r in published} == {"2023-05-06T07:05:00.000Z"}
+
+
+def test_landed_region_stays_as_written(spark):
+    # lines made up for the test
+    lines = spark.createDataFrame([(f"landing/weather/{i}.csv", 1, t) for i, t in enumerate(
+        ["  Nord ,None, 2.5, 2024-01-05 7:30, None, 1,41", "None,1,2,bad,3,4, 5"])], "file_path string, line_no int, line string")
+    first, second = Fc.typed_landing(lines).orderBy("file_path").collect()
+    assert (first.region, first.latitude, first.longitude, first.humidity) == ("  Nord ", None, 2.5, 41)
+    assert (second.region, second.localtime, second.humidity) == ("None", None, 5)

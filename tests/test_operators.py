@@ -8,8 +8,8 @@ from quayside.functions.json import element_field
 from quayside.functions.text import csv_field, double_text, render
 from quayside.functions.time import date_keys, run_timestamp, utc_date
 from quayside.operators.decisions import classify_count, count_where, gate_by_count
-from quayside.operators.ordering import pick_metric, take_n
-from quayside.operators.relational import flatten, project, rename, unnest, where_equal, where_interval
+from quayside.operators.ordering import pick_metric
+from quayside.operators.relational import flatten, where_interval
 from quayside.operators.slices import day_range
 
 
@@ -31,20 +31,15 @@ def test_count_where_and_gates(spark):
     assert gate_by_count(df, F.col("ok"), low=4).count() == 0
 
 
-def test_limits_and_lookups(spark):
+def test_lookups(spark):
     hist = spark.createDataFrame([(1, 3, dt.datetime(2024, 1, 1)), (2, 9, dt.datetime(2024, 1, 2))],
                                  "id long, n long, ts timestamp_ntz")
     assert pick_metric(hist, "n", ["ts", "id"]).first().n == 9
     assert pick_metric(hist, "n", ["ts", "id"], which="first").first().n == 3
     assert pick_metric(hist.where("false"), "n", ["ts", "id"]).first().n is None
-    assert [r.id for r in take_n(hist, 1, [F.col("id").desc()]).collect()] == [2]
-    assert take_n(hist, 5).count() == 2
 
 
-def test_projection_helpers(spark):
-    df = spark.createDataFrame([("x", 1)], "_c0 string, _c1 int")
-    assert rename(df, {"_c0": "region", "_c1": "humidity"}).columns == ["region", "humidity"]
-    assert project(df, ["_c1"]).columns == ["_c1"]
+def test_flatten(spark):
     nested = spark.sql("SELECT named_struct('temp', 290.0D, 'pressure', 1000L) AS main, "
                        "array(named_struct('main', 'Rain'), named_struct('main', 'Mist')) AS weather, "
                        "CAST(NULL AS STRUCT<speed: DOUBLE>) AS wind")
@@ -52,16 +47,12 @@ def test_projection_helpers(spark):
     assert tuple(out.first()) == (290.0, None, "Rain")
     empty = spark.sql("SELECT CAST(array() AS ARRAY<STRUCT<main: STRING>>) AS weather")
     assert empty.select(element_field(F.col("weather"), 0, "main")).first()[0] is None
-    rows = unnest(nested, "weather", ["main"], index="i").collect()
-    assert [(r.i, r.element.main) for r in rows] == [(0, "Rain"), (1, "Mist")]
 
 
-def test_filters(spark):
+def test_interval_filter(spark):
     df = spark.createDataFrame([(dt.date(2023, 5, 6), "a"), (dt.date(2023, 5, 9), "a"), (None, None)],
                                "d date, k string")
     assert where_interval(df, "d", dt.date(2023, 5, 6), dt.date(2023, 5, 9)).count() == 1
-    assert where_equal(df, {"k": "a"}).count() == 2
-    assert where_equal(df, {"k": "A"}).count() == 0
 
 
 def test_text_rendering(spark):
@@ -113,5 +104,7 @@ def test_take_counted_keeps_first_rows_per_group(spark):
     from quayside.operators.decisions import take_counted
     rows = spark.createDataFrame([(g, i) for g in ["a", "b", "c"] for i in range(5)], "g string, i int")
     counts = spark.createDataFrame([("a", 2), ("b", 9), ("c", 0)], "g string, n long")
+    uncut = take_counted(rows, counts.where("g = 'b'"), ["g"], "n", ["i"])
+    assert sorted(r.i for r in uncut.collect()) == list(range(5))
     out = sorted(tuple(r) for r in take_counted(rows, counts, ["g"], "n", ["i"]).collect())
     assert out == [("a", 0), ("a", 1)] + [("b", i) for i in range(5)]

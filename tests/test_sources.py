@@ -156,6 +156,17 @@ def test_text_lines_in_several_files_each_with_a_header(spark, scratch):
     assert sorted(seen) == sorted(f"row-{i}" for i in range(1000))
 
 
+def test_one_text_file_starts_with_its_header(spark, scratch):
+    from quayside.sources.sinks import write_text_lines
+    for count in (0, 1, 1000):
+        lines = spark.range(count).select(F.format_string("row-%d", "id").alias("line"))
+        write_text_lines(lines, f"{scratch}/one", header="h")
+        (part,) = [f for f in os.listdir(f"{scratch}/one") if f.startswith("part-")]
+        with open(f"{scratch}/one/{part}") as f:
+            header, *rest = f.read().splitlines()
+        assert header == "h" and sorted(rest) == sorted(f"row-{i}" for i in range(count))
+
+
 def test_command_line_runs_a_job(spark, scratch):
     import pytest
 
