@@ -78,8 +78,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each document's toxicity, learnt from two thirds of the labelled ones; the rest is held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = docs.where(~held_out).join(read_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, labelled).select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic").where(~held_out)
+    return score_toxicity(docs, labels).select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
 
 
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:

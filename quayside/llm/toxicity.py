@@ -1,8 +1,12 @@
-"""Toxicity by the nearest labelled examples under TF-IDF cosine."""
+"""Toxicity by the nearest labelled examples under TF-IDF cosine.
+
+Whole texts are compared, on all words that the examples have. A word weighs by its inverse document
+frequency over the corpus, times the chi-square of its examples' labels. So a few telling words, short ones
+too, outweigh the many that all texts share, and no word needs to be left out.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,105 +16,91 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quayside.llm.rows import blocks, texts_of, words_of
-from quayside.workspace import materialize
+from quayside.llm.rows import blocks, numbered, texts_of, words_of
 
-#: Examples in a block of the index.
-BLOCK = 64
-#: Bytes of the shortest term.
-SHORTEST = 4
+#: Examples in a block of the index, and blocks read before the others are ruled out by what was found.
+BLOCK, FIRST = 32, 4
 
 
-def telling_terms(texts: list[str], labels: np.ndarray, least: float = 30.0) -> list[bytes]:
-    """Words and beginnings of words in clearly more texts of one label than of the other.
+class Vocabulary:
+    """Numbers the words of the examples; other words cannot match any."""
 
-    Clearly means a chi-square of ``least``. Of terms that begin with each other only the
-    most telling stays, so no occurrence counts twice.
-    """
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
-    for text, label in zip(texts, labels):
-        counts[int(label)].update({w[:n] for w in set(words_of(text)) for n in range(SHORTEST, len(w) + 1)})
-    n1, n0 = int(labels.sum()), int(len(labels) - labels.sum())
-    scored = []
-    for term in counts[0].keys() | counts[1].keys():
-        a, b = counts[1][term], counts[0][term]
-        c, d = n1 - a, n0 - b
-        if c + d and (value := (a * d - b * c) ** 2 * len(labels) / (n1 * n0 * (a + b) * (c + d))) >= least:
-            scored.append((-value, -len(term), term))
-    found: list[bytes] = []
-    for *_, term in sorted(scored):
-        if not any(term.startswith(f) or f.startswith(term) for f in found):
-            found.append(term)
-    return found
-
-
-class Terms:
-    """Counts the chosen terms in texts, and all other words as one more term.
-
-    With that last term, one mention in a long text and many in a short one point in
-    different directions. A text of other words only has it once, whatever its length.
-    """
+    def __init__(self, words: list[bytes]):
+        self.number = {w: i for i, w in enumerate(words)}
 
-    def __init__(self, terms: list[bytes]):
-        self.number = {term: i for i, term in enumerate(terms)}
-        self.heads = {t[:SHORTEST] for t in terms}
-        self.lengths = sorted({len(t) for t in terms})
+    def count(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's known words, by number, and how often it has them."""
+        distinct, word, sizes = numbered(words_of(t) for t in texts)
+        known = np.array([self.number.get(w, -1) for w in distinct.to_pylist()], dtype=np.int64)
+        for words in np.split(known[word], np.cumsum(sizes)[:-1]):
+            yield np.unique(words[words >= 0], return_counts=True)
 
-    def count(self, text: str) -> Counter:
-        words = words_of(text)
-        likely = [w for w in words if w[:SHORTEST] in self.heads]
-        found = Counter(self.number[w[:n]] for w in likely for n in self.lengths if len(w) >= n and w[:n] in self.number)
-        found[len(self.number)] = max(1, len(words) - found.total()) if found else 1
-        return found
+
+def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end, one span after another."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
 class NearestExamples:
-    """An inverted index of labelled examples in blocks, each with its greatest weight per term.
+    """An inverted index of labelled examples in blocks, with the greatest weight of each word in each block.
 
-    A query's greatest possible cosine with a block is known from those weights, so
-    blocks are read from the best down and the rest is skipped once the nearest are certain.
+    A text's greatest possible cosine with a block is known from those weights. The most promising blocks
+    are read first, and of the others only those that could still hold one of the nearest examples.
     """
 
-    def __init__(self, vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray, idf: np.ndarray, nearest: int):
-        self.idf, self.nearest = idf, nearest
-        weights = self.weigh(vectors)
-        order = np.lexsort((np.arange(len(weights)), weights.argmax(axis=1)))
-        self.weights, self.labels, self.ids = weights[order], labels[order].astype(float), ids[order]
-        starts = np.arange(0, len(order), BLOCK)
-        self.most = np.maximum.reduceat(self.weights, starts, axis=0) if len(starts) else self.weights
-        #: for each block and term, the examples with that term: row in the block and weight
-        self.postings = [[(np.flatnonzero(column), column[column > 0]) for column in self.weights[s:s + BLOCK].T]
-                         for s in starts]
-        self.slope, self.offset = 1.0, 0.0
-
-    def weigh(self, counts: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors of length 1 from term counts."""
-        raw = np.log1p(counts) * self.idf
-        return raw / np.linalg.norm(raw, axis=1, keepdims=True)
-
-    def search(self, query: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples that share a term; ties go to the first row."""
-        terms = np.flatnonzero(query)
-        bounds = self.most[:, terms] @ query[terms]
-        rows, scores = np.zeros(0, dtype=int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == self.nearest and scores[-1] > bounds[block] + 1e-12:
-                break
-            found = np.zeros(BLOCK)
-            for term in terms:
-                at, weight = self.postings[block][term]
-                found[at] += weight * query[term]
-            near = np.flatnonzero(found)
-            near = near[near + block * BLOCK != skip]
-            rows, scores = np.append(rows, near + block * BLOCK), np.append(scores, found[near])
-            best = np.lexsort((rows, -np.round(scores, 12)))[:self.nearest]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
-
-    def vote(self, rows: np.ndarray, scores: np.ndarray, prior: float) -> float:
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: list, weight: np.ndarray,
+                 nearest: int):
+        self.weight, self.nearest = weight, nearest
+        weighed = [self.weigh(*v) for v in vectors]
+        # examples with the same heaviest word lie together, so that blocks differ
+        order = np.array(sorted(range(len(ids)), key=lambda i: (weighed[i][0][weighed[i][1].argmax()] if len(weighed[i][0]) else -1, i)),
+                         dtype=np.int64)
+        self.vectors, self.labels, self.ids = [weighed[i] for i in order], labels[order].astype(float), [ids[i] for i in order]
+        example = np.repeat(np.arange(len(order)), [len(v[0]) for v in self.vectors])
+        word, value = (np.concatenate([v[i] for v in self.vectors] or [np.zeros(0)]) for i in (0, 1))
+        by_word = np.lexsort((example, word))
+        self.example, self.value, word = example[by_word], value[by_word], word[by_word].astype(np.int64)
+        blocks_of = len(order) // BLOCK + 1
+        cell = word * blocks_of + self.example // BLOCK
+        self.start = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.end = np.append(self.start[1:], len(cell))[:len(self.start)]
+        self.most = np.maximum.reduceat(self.value, self.start) if len(cell) else self.value
+        self.block = cell[self.start] % blocks_of
+        #: for each word, its first cell; a cell holds the word's examples in one block
+        self.first = np.searchsorted(cell[self.start] // blocks_of, np.arange(len(weight) + 1))
+        self.slope, self.offset, self.prior = 1.0, 0.0, 0.0
+
+    def weigh(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The TF-IDF vector of a text, of length 1."""
+        raw = np.log1p(counts) * self.weight[words]
+        return words, raw / max(np.linalg.norm(raw), 1e-300)
+
+    def search(self, words: np.ndarray, values: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cosines of the nearest examples that share a word; ties go to the first row."""
+        cells = spans(self.first[words], self.first[words + 1])
+        value = np.repeat(values, self.first[words + 1] - self.first[words])
+        bounds = np.bincount(self.block[cells], value * self.most[cells], minlength=len(self.labels) // BLOCK + 1)
+        scores, unread = np.zeros(len(self.labels)), bounds > 0
+        least = np.sort(bounds)[-FIRST:][0]
+        while unread.any():
+            read = unread & (bounds >= least)
+            inside = read[self.block[cells]]
+            at = spans(self.start[cells[inside]], self.end[cells[inside]])
+            weight = np.repeat(value[inside], self.end[cells[inside]] - self.start[cells[inside]])
+            scores += np.bincount(self.example[at], weight * self.value[at], minlength=len(scores))
+            if skip >= 0:
+                scores[skip] = 0
+            least = np.partition(scores, -self.nearest)[-self.nearest] - 1e-9 if len(scores) > self.nearest else 0
+            unread &= ~read & (bounds >= least)
+        found = np.flatnonzero(scores)
+        best = found[np.lexsort((found, -np.round(scores[found], 12)))[:self.nearest]]
+        return best, scores[best]
+
+    def vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
         """Share of label 1 among the neighbours, nearer ones counting more, and one vote for the prior."""
         weight = scores ** 2
-        return float((weight @ self.labels[rows] + prior) / (weight.sum() + 1))
+        return float((weight @ self.labels[rows] + self.prior) / (weight.sum() + 1))
 
     def calibrate(self, rate: float) -> None:
         """Fit a logistic curve from votes to labels on the examples themselves, each without its own vote.
@@ -118,9 +108,9 @@ class NearestExamples:
         ``rate`` is the share of label 1 outside the sample, which may hold the labels in other shares.
         """
         self.prior = rate
-        votes = np.array([self.vote(*self.search(w, skip=i), rate) for i, w in enumerate(self.weights)])
+        votes = np.array([self.vote(*self.search(*v, skip=i)) for i, v in enumerate(self.vectors)])
         share = self.labels.mean()
-        weight = np.where(self.labels == 1, rate / max(share, 1e-9), (1 - rate) / max(1 - share, 1e-9))
+        weight = np.where(self.labels == 1, rate / share, (1 - rate) / (1 - share))
         x = np.stack([votes, np.ones(len(votes))], axis=1)
         at = np.zeros(2)
         for _ in range(30):
@@ -129,78 +119,83 @@ class NearestExamples:
             at = at - np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), step)
         self.slope, self.offset = max(float(at[0]), 1e-3), float(at[1])
 
-    def score(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list]:
+    def score(self, words: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
         """Chance of label 1, and the ids of the nearest examples."""
-        vector = np.zeros((1, len(self.idf)))
-        vector[0, list(terms)] = counts
-        rows, scores = self.search(self.weigh(vector)[0])
-        vote = self.vote(rows, scores, self.prior)
-        return 1 / (1 + np.exp(-(self.slope * vote + self.offset))), self.ids[rows].tolist()
+        rows, scores = self.search(*self.weigh(words, counts))
+        return 1 / (1 + np.exp(-(self.slope * self.vote(rows, scores) + self.offset))), [self.ids[r] for r in rows]
+
 
+def chi_squares(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, words: int) -> np.ndarray:
+    """How far each word's share of examples with label 1 is from that of all examples."""
+    having = [np.bincount(np.concatenate([np.zeros(0, np.int64)] + [v[0] for v, at in zip(vectors, labels) if at == one]),
+                          minlength=words) for one in (1, 0)]
+    ones, others = int(labels.sum()), int(len(labels) - labels.sum())
+    a, b = having
+    return (a * (others - b) - b * (ones - a)) ** 2.0 * len(labels) / np.maximum(
+        1.0 * ones * others * (a + b) * (ones - a + others - b), 1)
 
-def score_toxicity(df: DataFrame, labelled: DataFrame, sample: int = 2_000, nearest: int = 15, key: str = "doc_id",
+
+def document_frequencies(df: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
+    """In how many texts of ``df`` each word is, and the number of texts. One number per word reaches the driver."""
+    size = len(vocabulary.number)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size + 1, np.int64)
+        for batch in blocks(batches, "text"):
+            for words, _ in vocabulary.count(texts_of(batch, "text")):
+                total[words] += 1
+            total[size] += batch.num_rows
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], names=["word", "n"])
+
+    out = np.zeros(size + 1, np.int64)
+    for row in df.select("text").mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
+        out[row.word] = row.n
+    return out[:-1], int(out[-1])
+
+
+def score_toxicity(df: DataFrame, labels: DataFrame, sample: int = 2_000, nearest: int = 15, key: str = "doc_id",
                    text: str = "text", label: str = "toxic", toxic_from: float = 0.7) -> DataFrame:
     """Score every text by the labels of its nearest examples.
 
-    ``labelled`` has ``key``, ``text`` and ``label`` (0 or 1). At most ``sample`` examples
-    of each label, chosen by a hash of their key, are indexed; terms are the words, or
-    beginnings of words, that tell the labels apart, and their document frequencies are
-    counted over all of ``df``.
+    ``labels`` has ``key`` and ``label`` (0 or 1) of some texts in ``df``. At most ``sample`` of each label, chosen
+    by a hash of their key, become examples. Their keys are chosen first, so that only their texts move.
 
-    Returns ``key``, ``score`` (0 to 1), ``predicted`` (1 from ``toxic_from`` on) and
-    ``evidence``, the keys of the nearest examples. A text with none of the terms, as a
-    null or empty one, is nearest to examples without any. Where no term tells the labels
-    apart, or one label has no examples, every score is the share of label 1.
+    Returns ``key``, ``score`` (0 to 1), ``predicted`` (1 from ``toxic_from`` on) and ``evidence``, the keys of
+    the nearest examples. Repeated rows get equal results. A text that shares no word with an example, as a
+    null or empty one, has no evidence. Where one label has no examples, every score is the share of label 1.
     """
     spark = df.sparkSession
-    known = labelled.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
-        F.col(key).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    docs = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
+        F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
     rates = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    order = [F.xxhash64("id"), "id", "text"]
-    rows = [r for one in (0, 1) for r in known.where(F.col("label") == one).orderBy(*order).limit(sample).collect()]
-    labels = np.array([r["label"] for r in rows], dtype=int)
     rate = rates.get(1, 0) / max(1, sum(rates.values()))
-    terms = telling_terms([r["text"] or "" for r in rows], labels) if len(rates) == 2 else []
-    index = Terms(terms)
+    chosen = [tuple(r) for one in (0, 1) for r in
+              known.where(F.col("label") == one).distinct().orderBy(F.xxhash64("id"), "id").limit(sample).collect()]
+    keys = F.broadcast(spark.createDataFrame(chosen, known.schema))
+    rows = sorted(docs.join(keys, "id").distinct().collect(), key=lambda r: (r["id"], r["text"] or ""))
+    of = np.array([r["label"] for r in rows], dtype=np.int64)
+    both = len(set(of.tolist())) == 2
+
+    texts = [r["text"] or "" for r in rows]
+    vocabulary = Vocabulary(sorted({w for t in texts for w in words_of(t)}) if both else [])
+    vectors = list(vocabulary.count(texts)) if both else []
+    having, total = document_frequencies(docs, vocabulary) if both else (np.zeros(0), 0)
+    weight = np.log((total + 1) / (having + 1)) * chi_squares(vectors, of, len(having)) if both else having
+    index = NearestExamples(vectors, of, [r["id"] for r in rows], weight, nearest) if both else None
+    if both:
+        index.calibrate(rate)
+    shared = spark.sparkContext.broadcast((vocabulary, index))
     id_type = df.schema[key].dataType
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            found = [sorted(index.count(t).items()) for t in texts_of(batch, "text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array([[x[i] for x in f] for f in found], type=pa.list_(pa.int32()))
-                                    for i in (0, 1)]], names=["id", "terms", "counts"])
-
-    vectors = T.StructType([T.StructField("id", id_type), T.StructField("terms", T.ArrayType(T.IntegerType())),
-                            T.StructField("counts", T.ArrayType(T.IntegerType()))])
-    docs = materialize(df.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(count, vectors))
-    total = docs.count()
-    having = np.zeros(len(terms) + 1)
-    for r in docs.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        having[r["term"]] = r["count"]
-
-    examples = np.zeros((len(rows), len(terms) + 1))
-    for i, r in enumerate(rows):
-        for term, n in index.count(r["text"] or "").items():
-            examples[i, term] = n
-    near = NearestExamples(examples, labels, np.array([r["id"] for r in rows]),
-                           np.log((total + 1) / (having + 1)) + 1, nearest)
-    if terms:
-        near.calibrate(rate)
-    shared = spark.sparkContext.broadcast(near)
     schema = T.StructType([T.StructField(key, id_type), T.StructField("score", T.DoubleType()),
                            T.StructField("predicted", T.IntegerType()), T.StructField("evidence", T.ArrayType(id_type))])
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple, tuple[float, list]] = {}
-        for batch in batches:
-            found = []
-            for vector in zip(*(map(tuple, batch.column(i).to_pylist()) for i in (1, 2))):
-                if vector not in known:
-                    if len(known) > 100_000:
-                        known.clear()
-                    known[vector] = shared.value.score(*vector) if terms else (rate, [])
-                found.append(known[vector])
+        vocabulary, index = shared.value
+        for batch in blocks(batches, "text"):
+            found = ([index.score(*v) for v in vocabulary.count(texts_of(batch, "text"))] if index
+                     else [(rate, [])] * batch.num_rows)
             scores = np.array([s for s, _ in found])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores), pa.array((scores >= toxic_from).astype(np.int32)),

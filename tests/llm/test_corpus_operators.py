@@ -1,7 +1,9 @@
 """The text-corpus operators against brute force, round trips and the tokenizers library, on small made-up rows."""
 
+import math
 import os
 import random
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -234,20 +236,61 @@ def test_language_model_reads_words_in_their_order(spark):
     assert np.isclose(rows[1].base_score, rows[2].base_score) and rows[1].score > rows[2].score + 10
 
 
-def test_toxicity_search_is_exact_and_tells_labels_apart(spark):
+def plain_toxicity(texts, labels, nearest):
+    """Cosines of all texts with all labelled ones, and the vote of the nearest, before calibration."""
+    words = [Counter((t or "").lower().split()) for t in texts]
+    ones = sum(labels.values())
+    having, telling = Counter(w for c in words for w in c), {}
+    for word in {w for i in labels for w in words[i]}:
+        a = sum(labels[i] for i in labels if word in words[i])
+        b = sum(word in words[i] for i in labels) - a
+        c, d = ones - a, len(labels) - ones - b
+        telling[word] = (a * d - b * c) ** 2 * len(labels) / max(1, ones * (len(labels) - ones) * (a + b) * (c + d))
+    vectors = []
+    for c in words:
+        v = {w: math.log1p(n) * math.log((len(texts) + 1) / (having[w] + 1)) * telling[w] for w, n in c.items() if w in telling}
+        norm = math.sqrt(sum(x * x for x in v.values())) or 1
+        vectors.append({w: x / norm for w, x in v.items()})
+    rate, votes = ones / len(labels), []
+    for v in vectors:
+        cosines = sorted((-round(sum(x * vectors[i].get(w, 0) for w, x in v.items()), 12), i) for i in labels)
+        best = [(c * c, labels[i]) for c, i in cosines[:nearest]]
+        votes.append((sum(c * y for c, y in best) + rate) / (sum(c for c, _ in best) + 1))
+    return votes
+
+
+def test_toxicity_equals_votes_by_all_cosines(spark):
     rng = random.Random(9)
-    texts = [sentences(rng, 60) + (" blighter rotter" if i % 3 == 0 else "") for i in range(240)]
-    table = docs(spark, texts + ODD_TEXTS)
-    known = table.where("doc_id <= 160").withColumn("toxic", ((F.col("doc_id") - 1) % 3 == 0).cast("int"))
-    rows = {r.doc_id: r for r in toxicity.score_toxicity(table, known).collect()}
-    assert len(rows) == len(texts) + len(ODD_TEXTS)
-    assert all(rows[i + 1].predicted == (i % 3 == 0) for i in range(240)) and not any(rows[241 + i].predicted for i in range(9))
-    vectors = np.random.default_rng(1).poisson(0.4, (500, 12)).astype(float)
-    vectors[:, -1] = 1
-    near = toxicity.NearestExamples(vectors, np.arange(500) % 2, np.arange(500), np.ones(12), 10)
-    for query in near.weights[:50]:
-        assert np.allclose(near.search(query)[1], np.sort(near.weights @ query)[::-1][:10])
+    # stand-ins for telling words: short and long ones
+    texts = [sentences(rng, 60, n=99) + rng.choice([" zut", " xo zut", " blighter"]) * (i % 3 == 0) for i in range(240)] + ["", None, "zut"]
+    table = docs(spark, texts, first=0)
+    labels = {i: int(i % 3 == 0) for i in range(160)}
+    known = spark.createDataFrame([*labels.items(), (5, None), (None, 1)], "doc_id long, toxic int")
+    rows = sorted(toxicity.score_toxicity(table, known, nearest=7).collect())
+    votes = plain_toxicity(texts, labels, 7)
+    assert len(rows) == len(texts)
+    assert all(r.predicted == (i % 3 == 0) for i, r in enumerate(rows[:240])) and [r.predicted for r in rows[240:]] == [0, 0, 1]
+    logit = [math.log(r.score / (1 - r.score)) for r in rows]
+    slope, offset = np.polyfit(votes, logit, 1)
+    assert slope > 0 and np.allclose(np.array(votes) * slope + offset, logit, atol=1e-6)  # a curve of the votes alone
+    assert {r.score for r in toxicity.score_toxicity(table, known.where("toxic = 1")).collect()} == {1.0}
     assert {r.score for r in toxicity.score_toxicity(table, known.where("false")).collect()} == {0.0}
+    assert toxicity.score_toxicity(table.where("false"), known).count() == 0
+
+
+def test_block_search_equals_all_cosines():
+    rng = np.random.default_rng(1)
+    counts = rng.poisson(0.1, (700, 90)) * (rng.random((700, 1)) < 0.97)
+    vectors = [(np.flatnonzero(c), c[c > 0]) for c in counts]
+    near = toxicity.NearestExamples(vectors, np.arange(700) % 2, list(range(700)), rng.random(90) ** 3, 10)
+    dense = np.zeros((700, 90))
+    for i, (words, values) in enumerate(near.vectors):
+        dense[i, words] = values
+    for i, vector in enumerate(near.vectors[:200]):
+        cosines = dense @ dense[i]
+        cosines[i] = 0
+        expected = np.sort(cosines)[::-1][:10]
+        assert np.allclose(near.search(*vector, skip=i)[1], expected[expected > 0])
 
 
 def test_passages_repeat_across_documents(spark):
