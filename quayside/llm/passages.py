@@ -1,4 +1,8 @@
-"""Near-duplicate passages: MinHash bands over the sentences of paragraphs, verified and clustered."""
+"""Passages that repeat across documents: near-duplicate paragraphs, and exact copies inside other paragraphs.
+
+Paragraphs are banded by MinHash, those that collide are compared, and links make clusters. A passage put
+into another paragraph is found by its sentences, which are the same in both.
+"""
 
 from __future__ import annotations
 
@@ -16,11 +20,13 @@ from quayside.llm.components import connected_components
 from quayside.llm.rows import blocks, lists, stored, texts_of, words_of
 from quayside.workspace import materialize
 
-SENTENCE = regex.compile(r"(?<=[.!?])\s+|\n+")
-
-
-#: MinHashes in a band, and in the bands that tell apart the pieces of a band with several clusters.
-ROWS, FINE_ROWS = 2, 8
+SENTENCE = regex.compile(r"(?<=[.!?])\s+")
+#: Sentences of fewer words are joined to the next one: they say little, and would be half of all pieces.
+SHORT = 8
+#: MinHashes in a band, and in the bands that tell apart the paragraphs of a band with several clusters.
+ROWS, FINE_ROWS = 4, 8
+#: Each seed draws other fine bands, for the paragraphs that are still in several clusters.
+FINE_SEEDS = (11, 12, 13)
 
 
 def bands_for(similarity: float, rows: int, recall: float = 0.99) -> int:
@@ -28,13 +34,13 @@ def bands_for(similarity: float, rows: int, recall: float = 0.99) -> int:
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows))) if similarity < 1 else 1
 
 
-def band_keys(shingles: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> np.ndarray:
+def band_keys(shingles: np.ndarray, counts: np.ndarray, bands: int, rows: int, seed: int = 7) -> np.ndarray:
     """The keys of every set's bands, each over ``rows`` MinHashes; ``counts`` says how many hashes each set has."""
     keys = np.zeros((len(counts), bands), dtype=np.uint64)
     if not len(counts):
         return keys
     keys += np.arange(bands, dtype=np.uint64)
-    seeds = np.random.default_rng(7).integers(1, 1 << 63, size=(rows, bands, 2), dtype=np.uint64) | np.uint64(1)
+    seeds = np.random.default_rng(seed).integers(1, 1 << 63, size=(rows, bands, 2), dtype=np.uint64) | np.uint64(1)
     starts = np.cumsum(counts) - counts
     for row in seeds:
         mixed = (shingles * a + b for a, b in row)
@@ -44,12 +50,18 @@ def band_keys(shingles: np.ndarray, counts: np.ndarray, bands: int, rows: int) -
     return keys
 
 
-def pieces(text: str) -> list[list[bytes]]:
-    """A text's paragraphs as word lists, cut after every sentence.
+def pieces(paragraph: str) -> list[list[bytes]]:
+    """A paragraph's sentences as word lists, short ones joined to the next.
 
-    So a passage copied into another paragraph is cut alike in both.
+    So a passage copied into another paragraph is cut alike in both, from its first longer sentence on.
     """
-    return [words for words in map(words_of, SENTENCE.split(text)) if words]
+    out: list[list[bytes]] = []
+    for words in map(words_of, SENTENCE.split(paragraph)):
+        if out and len(out[-1]) < SHORT:
+            out[-1].extend(words)
+        elif words:
+            out.append(words)
+    return out
 
 
 def shingles(words: list[bytes], shingle: int) -> set[bytes]:
@@ -89,15 +101,14 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
                       text: str = "text") -> DataFrame:
     """Passages of documents that repeat, exactly or nearly, what another document has.
 
-    Sentences of paragraphs with a Jaccard similarity of ``similarity`` over their
-    ``shingle``-word shingles are linked, links make clusters, and of each cluster the
-    sentence in the document with the smallest key stays. Neighbouring repeated sentences
-    make one passage, which counts from ``fewest`` words on. A sentence shorter than a
-    shingle is one shingle; a paragraph without sentence ends is one sentence.
+    Paragraphs (lines) of at least ``fewest`` words with a Jaccard similarity of ``similarity`` over their
+    ``shingle``-word shingles are linked, links make clusters, and of each cluster the paragraph in the document
+    with the smallest key stays. So does the first of equal sentences. Neighbouring repeats make one passage,
+    which counts from ``fewest`` words on.
 
     Returns a row per passage to remove: ``key``, ``first_word``, ``end_word`` (words in
     lower case without punctuation, from 0), ``kept_id`` (the smallest document that keeps
-    a copy of its first sentence) and ``copies`` (sentences in that cluster). Null and empty
+    a copy of its first piece) and ``copies`` (pieces in that cluster). Null and empty
     texts and null keys have none; repeats inside a document are left, as are rows of equal key.
     """
     bands = bands_for(similarity, ROWS)
@@ -106,27 +117,40 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
                            T.StructField("words", T.IntegerType()), T.StructField("piece", T.LongType()),
                            T.StructField("bands", T.ArrayType(T.LongType()))])
 
+    def near(paragraph: list[bytes]) -> bool:
+        return len(paragraph) >= fewest and may_have_near_copies(paragraph, shingle, similarity)
+
     def signed(hashes: list[int]) -> pa.Array:
         return pa.array(np.array(hashes, dtype=np.uint64).view(np.int64))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", 1 << 20):
             which, first, size, piece, grams, counts, filled, seen = [], [], [], [], [], [], [], set()
+
+            def add(i: int, at: int, words: list[bytes], banded: bool) -> None:
+                name = xxhash.xxh64_intdigest(b" ".join(words))
+                which.append(i)
+                first.append(at)
+                size.append(len(words))
+                piece.append(name)
+                filled.append(banded and name not in seen)  # once a block is enough
+                if filled[-1]:
+                    seen.add(name)
+                    found = shingles(words, shingle)
+                    grams.extend(map(xxhash.xxh64_intdigest, found))
+                    counts.append(len(found))
+
             for i, t in enumerate(texts_of(batch, "text")):
                 at = 0
-                for words in pieces(t):
-                    name = xxhash.xxh64_intdigest(b" ".join(words))
-                    which.append(i)
-                    first.append(at)
-                    size.append(len(words))
-                    piece.append(name)
-                    at += len(words)
-                    filled.append(name not in seen and may_have_near_copies(words, shingle, similarity))  # once a block is enough
-                    if filled[-1]:
-                        seen.add(name)
-                        found = shingles(words, shingle)
-                        grams.extend(map(xxhash.xxh64_intdigest, found))
-                        counts.append(len(found))
+                for sentences in map(pieces, t.split("\n")):
+                    paragraph = [w for s in sentences for w in s]
+                    banded = near(paragraph)
+                    if banded:
+                        add(i, at, paragraph, True)
+                    for words in sentences if len(sentences) > 1 or not banded else []:
+                        add(i, at, words, False)
+                        at += len(words)
+                    at += len(paragraph) if banded and len(sentences) == 1 else 0
             if not which:
                 continue
             keys = band_keys(np.array(grams, dtype=np.uint64), np.array(counts, dtype=np.int64), bands, ROWS)
@@ -136,17 +160,17 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", 1 << 20):
-            found = {b" ".join(words) for t in texts_of(batch, "text") for words in pieces(t)
-                     if may_have_near_copies(words, shingle, similarity)}
+            found = {b" ".join(words) for t in texts_of(batch, "text") for line in t.split("\n")
+                     if near(words := [w for s in pieces(line) for w in s])}
             yield pa.RecordBatch.from_arrays([signed([xxhash.xxh64_intdigest(x) for x in found]),
                                               pa.array(list(found), type=pa.binary())], names=["piece", "wording"])
 
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def refine(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
         fine = bands_for(similarity, FINE_ROWS)
         for batch in batches:
             sets = [shingles(x.split(), shingle) for x in batch.column(2).to_pylist()]
             hashes = np.array([xxhash.xxh64_intdigest(x) for found in sets for x in found], dtype=np.uint64)
-            keys = band_keys(hashes, np.array([len(found) for found in sets], dtype=np.int64), fine, FINE_ROWS)
+            keys = band_keys(hashes, np.array([len(found) for found in sets], dtype=np.int64), fine, FINE_ROWS, seed)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists(
                 keys.view(np.int64).ravel(), np.full(len(sets), fine))], names=["node", "component", "bands"])
 
@@ -160,27 +184,27 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
     asked = met.select(F.col("b").alias("piece")).distinct()
     wordings = stored(docs.select("text").mapInArrow(spell, "piece long, wording binary").join(asked, "piece", "left_semi")
                       .dropDuplicates(["piece"]), "passage-wordings")
-    # first each piece with its band's first one
+    # first each paragraph with its band's first one
     links = materialize(_verified(met.where("a <> b").select("a", "b").distinct(), wordings, shingle, similarity))
     groups = connected_components(links)
-    placed = met.select("band", F.col("b").alias("node")).join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component"))
-    # then, where a band has several clusters, their pieces by finer bands, in which few dissimilar ones meet
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low <> high").select("band")
-    unsettled = placed.join(mixed, "band").select(F.col("node").alias("piece"), "component").distinct()
-    placed = stored(wordings.join(unsettled, "piece").select("piece", "component", "wording").mapInArrow(
-        refine, "node long, component long, bands array<long>").select("node", "component", F.explode("bands").alias("band")),
-        "passage-fine-bands")
-    mixed = placed.groupBy("band").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
-                                       F.max("component").alias("high")).where("low <> high").select("band", "main")
-    placed = placed.join(mixed, "band")
-    others = placed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("_one"))
-    pairs = placed.join(others, "band").where("component <> _one AND node <> a").select(
-        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    more = materialize(_verified(pairs, wordings, shingle, similarity))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    met = met.select("band", F.col("b").alias("node"))
+    for seed in FINE_SEEDS:
+        # where a band has several clusters, their paragraphs meet again in finer bands: those that share one are
+        # mostly similar, so comparing each with the band's first one links them without comparing all pairs
+        placed = met.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        unsettled = placed.join(mixed.select("band"), "band").select(F.col("node").alias("piece"), "component").distinct()
+        fine = stored(wordings.join(unsettled, "piece").select("piece", "component", "wording").mapInArrow(
+            lambda b, seed=seed: refine(b, seed), "node long, component long, bands array<long>").select(
+            "node", "component", F.explode("bands").alias("band")), "passage-fine-bands")
+        first = fine.groupBy("band").agg(F.min(F.struct("node", "component")).alias("first"))
+        pairs = fine.join(first, "band").where("component <> first.component").select(
+            F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+        more = materialize(_verified(pairs, wordings, shingle, similarity))
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        groups = connected_components(links)
 
     counted = places.groupBy("piece").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("n"))
     members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
@@ -189,10 +213,11 @@ def repeated_passages(df: DataFrame, shingle: int = 5, similarity: float = 0.8,
     kept = clusters.groupBy("component").agg(F.min("id").alias("kept_id"), F.max("last").alias("last"),
                                              F.sum("n").alias("copies")).where("kept_id <> last").drop("last")
     repeated = places.drop("bands").join(clusters.select("piece", "component").join(kept, "component"), "piece").where("id <> kept_id")
-    # neighbours make one run
+    # pieces that touch or overlap make one run
     order = Window.partitionBy("id").orderBy("first", "words")
     repeated = repeated.withColumn("end", F.col("first") + F.col("words"))
-    repeated = repeated.withColumn("apart", F.coalesce(F.col("first") != F.lag("end").over(order), F.lit(True)))
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    repeated = repeated.withColumn("apart", F.coalesce(F.col("first") > reached, F.lit(True)))
     runs = repeated.withColumn("run", F.count_if("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return (runs.groupBy("id", "run").agg(F.min("first").alias("first_word"), F.max("end").alias("end_word"),
                                           F.min_by(F.struct("kept_id", "copies"), F.struct("first", "words")).alias("at"))

@@ -313,6 +313,16 @@ def test_short_and_edited_passages_inside_other_paragraphs(spark):
     assert {(r.doc_id, r.kept_id, r.first_word, r.end_word) for r in out} == {(2, 1, 16, 72), (4, 3, 0, 60)}
 
 
+def test_an_edited_paragraph_of_short_sentences_is_found_whole(spark):
+    rng = random.Random(13)
+    lines = [sentences(rng, 55, n=11) for _ in range(60)]
+    edited = [" ".join("changed" if i == 27 else w for i, w in enumerate(x.split(" "))) for x in lines]
+    texts = [f"{sentences(rng, 30)}\n{x}\n{sentences(rng, 9)}" for x in [*lines, *edited]]
+    out = {(r.doc_id, r.kept_id, r.first_word, r.end_word) for r in passages.repeated_passages(docs(spark, texts, first=0)).collect()}
+    expected = {(60 + i, i, 30, 85) for i in range(60)}
+    assert out <= expected and len(out) >= 0.95 * len(expected)
+
+
 def test_sentences_with_many_edits_link_as_all_pairs_do(spark):
     rng = random.Random(12)
     first = sentences(rng, 40, n=40).rstrip(".").split(" ")
