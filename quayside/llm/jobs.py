@@ -6,6 +6,7 @@ Each job takes ``(spark, root)`` and covers every row of ``<root>/documents.parq
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,12 @@ def tokenizer_file() -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on, from the session's ``spark.quayside.surrogateKey``."""
-    return spark.conf.get("spark.quayside.surrogateKey", "development key")
+    """The secret that surrogates depend on, from the session's ``spark.quayside.surrogateKey``.
+
+    Without that setting, each call draws a new one: nobody can trace the surrogates, but they differ from
+    those of other runs.
+    """
+    return spark.conf.get("spark.quayside.surrogateKey", None) or secrets.token_hex(32)
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

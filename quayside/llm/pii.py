@@ -33,6 +33,12 @@ TITLES = ("Mr Mrs Ms Miss Mx Dr Doctor Prof Professor Sir Madam Herr Frau Monsie
 SYLLABLES = {"latin": "ba be bo da do fa fe ga ka ke la le lo ma mi mo na ni no pa pe ra ri ro sa se ta ti va vo",
              "cyrillic": "ба бе бо ва ве га да де ка ко ла ле ло ма ми мо на ни но па пе ра ри ро са се та ти ту фа"}
 
+#: What comes right before a person's full name, or right after it.
+BEFORE_NAME = ("Dear |name is |named |Name: |Contact |contact |Author: |author |Signed, |Signed: |Regards, |regards, |Sincerely, |"
+               "sincerely, |Attn: |I am |colleague |neighbour ").split("|")
+AFTER_NAME = (r"(?= (?:said|says|wrote|writes|told|asked|replied|emailed|phoned|lives|was born)(?!\w)"
+              r"|[ ,:(<]{1,3}(?:(?:email|e-mail|phone|tel\.?|mobile):? )?[\w.+-]+@|[ ,:(<]{1,3}(?:phone|tel|mobile)(?!\w))")
+
 CAPITALIZED = r"[A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+(?:['’-][^\W\d_]+)*"
 GIVEN = "|".join(sorted((n for names in GIVEN_NAMES.values() for n in names), key=len, reverse=True))
 CALLED = "|".join(sorted(TITLES, key=len, reverse=True))
@@ -50,12 +56,14 @@ PATTERNS = {
              r"|(?:\(0[1-9][0-9]{1,3}\)|0[1-9][0-9]{1,3})[ /-](?:[0-9]{3,4}[ -][0-9]{3,4}|[0-9]{6,8})"  # 020 7946 0958
              r"|[6-9][0-9]{2}(?: [0-9]{2}){3}"  # 612 34 56 78
              r"|8[ -]?(?:\([0-9]{3}\)|[0-9]{3})[ -]?[0-9]{3}[ -][0-9]{2}[ -][0-9]{2})(?![\w-])",  # 8 (495) 123-45-67
-    "person": rf"(?<!\w)(?:(?:(?:{CALLED})\.? )+{CAPITALIZED}(?: {CAPITALIZED})?|(?:{GIVEN}) {CAPITALIZED})",
+    "person": rf"(?<!\w)(?:(?:(?:{CALLED})\.? )+{CAPITALIZED}(?: {CAPITALIZED})?|(?:{GIVEN}) {CAPITALIZED}"
+              rf"|(?:{'|'.join(f'(?<={cue})' for cue in BEFORE_NAME)}){CAPITALIZED} {CAPITALIZED}"
+              rf"|{CAPITALIZED} {CAPITALIZED}{AFTER_NAME})",
 }
 NAME = re.compile(rf"(?<!\w){CAPITALIZED}")
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Any text with an entity has one of these; most texts have none and need no closer look.
-HINT = re.compile(rf"[0-9@]|{CALLED}|{GIVEN}")
+HINT = re.compile(rf"[0-9@]|{CALLED}|{GIVEN}|{'|'.join(BEFORE_NAME)}|[^\W\d_]{AFTER_NAME}")
 
 
 def _names(text: str, start: int, end: int) -> Iterator[tuple[int, int, str, str]]:
@@ -75,7 +83,8 @@ def _names(text: str, start: int, end: int) -> Iterator[tuple[int, int, str, str
 def units(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and identity of all that a text needs surrogates for.
 
-    A person is found by a title or a listed given name before the name. Each part of the
+    A person is found by a title or a listed given name before the name, or by two capitalized words where a name
+    is due: after "Dear" or "my name is", before "said" or an address, for instance. Each part of the
     name is a unit of its own, and so is every other mention of that part in the text.
     Ways to write one number share its identity.
     """
@@ -110,18 +119,19 @@ def surrogate(kind: str, identity: str, key: bytes, attempt: int = 0) -> str:
         rng.choice("0123456789") if c.isdigit() else rng.choice("abcdef" if kind == "secret" and c in "abcdef" else
         "ABCDEF" if kind == "secret" and c in "ABCDEF" else "abcdefghijklmnopqrstuvwxyz" if c.islower() else
         "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c.isalpha() else c for c in text)
-    if kind == "given_name":  # a keyed shuffle of the name's own list
-        names = GIVEN_NAMES[LIST_OF[identity]]
+    if kind == "given_name":  # the next one in a keyed order of the name's own list, so never the name itself
+        names = [n.casefold() for n in GIVEN_NAMES[LIST_OF[identity]]]
         order = sorted(names, key=lambda n: hmac.new(key, n.encode(), hashlib.sha256).digest())
-        return order[[n.casefold() for n in names].index(identity)].casefold()
+        return order[(order.index(identity) + 1) % len(order)]
     if kind == "last_name":
         script = "cyrillic" if re.search("[а-я]", identity) else "latin"
-        return "".join(rng.choices(SYLLABLES[script].split(), k=4)) + ("ов" if script == "cyrillic" else "")
+        # names get longer with each attempt, so there are always enough
+        return "".join(rng.choices(SYLLABLES[script].split(), k=4 + attempt)) + ("ов" if script == "cyrillic" else "")
     if kind == "email":
         local, _, domain = identity.rpartition("@")
         host, _, top = domain.rpartition(".")
         named = Random(hmac.new(key, host.encode(), hashlib.sha256).digest())
-        return f"{other(local)}@{''.join(named.choice('abcdefghijklmnopqrstuvwxyz') if c.isalpha() else c for c in host)}.{top}"
+        return f"{other(local + 'a' * attempt)}@{''.join(named.choice('abcdefghijklmnopqrstuvwxyz') if c.isalpha() else c for c in host)}.{top}"
     if kind == "ip":
         return ".".join(str(rng.randint(1, 254)) for _ in range(4))
     if kind == "card":  # a valid number stays valid
@@ -182,15 +192,17 @@ def replace_personal_data(df: DataFrame, key: str, text: str = "text", entities:
     text as it was, from 0) and surrogate; it replaces a column of that name. Distinct
     entities have distinct surrogates: those that collide, over all texts, get new ones.
 
-    Not detected are persons whom a text never names with one of ``TITLES`` or after one of
-    ``GIVEN_NAMES``, names in other scripts than Latin and Cyrillic, and phone numbers of
+    Not detected are persons whom a text never names with one of ``TITLES``, after one of ``GIVEN_NAMES``,
+    or in full next to one of ``BEFORE_NAME`` or ``AFTER_NAME``, names in other scripts than Latin and Cyrillic, and phone numbers of
     nine digits in groups of three, which look like any large number.
     """
     secret = key.encode()
     kept = [c for c in df.columns if c != entities]
+    mark_of = "_" * (1 + max(map(len, df.columns)))  # longer than any column's name, so that none is like it
+    row_name, units_name, again_name = (mark_of + n for n in ("row", "units", "again"))
     source = df.select(*[f"`{c}`" for c in kept])
     unit = T.StructType([T.StructField("kind", T.StringType()), T.StructField("identity", T.StringType())])
-    marked_schema = T.StructType([*source.schema.fields, T.StructField("_units", T.ArrayType(unit))])
+    marked_schema = T.StructType([*source.schema.fields, T.StructField(units_name, T.ArrayType(unit))])
     span = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                      T.StructField("end", T.IntegerType()), T.StructField("surrogate", T.StringType())]))
     out_schema = T.StructType([*source.schema.fields, T.StructField(entities, span)])
@@ -201,7 +213,7 @@ def replace_personal_data(df: DataFrame, key: str, text: str = "text", entities:
             which = pa.array([i for i, u in enumerate(found) if u], type=pa.int64())
             if len(which):
                 lists = pa.array([[{"kind": k, "identity": i} for k, i in sorted({x[2:] for x in u})] for u in found if u],
-                                 type=to_arrow_type(marked_schema["_units"].dataType))
+                                 type=to_arrow_type(marked_schema[units_name].dataType))
                 yield pa.RecordBatch.from_arrays([*batch.take(which).columns, lists], names=marked_schema.names)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,10 +238,10 @@ def replace_personal_data(df: DataFrame, key: str, text: str = "text", entities:
             columns = [pa.array(texts, type=pa.string()) if n == text else batch.column(i) for i, n in enumerate(kept)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, type=to_arrow_type(span))], names=out_schema.names)
 
-    marked = materialize(source.mapInArrow(mark, marked_schema).withColumn("_row", F.monotonically_increasing_id()))
-    each = marked.select("_row", F.explode("_units").alias("unit")).select("_row", "unit.*")
+    marked = materialize(source.mapInArrow(mark, marked_schema).withColumn(row_name, F.monotonically_increasing_id()))
+    each = marked.select(F.col(row_name).alias("row"), F.explode(units_name).alias("unit")).select("row", "unit.*")
     again = resolve(each.select("kind", "identity").distinct(), lambda k, i, n: surrogate(k, i, secret, n))
-    again = each.join(again, ["kind", "identity"]).groupBy("_row").agg(
-        F.collect_list(F.struct("kind", "identity", "attempt")).alias("_again"))
-    changed = marked.join(again, "_row", "left").select(*[f"`{c}`" for c in kept], "_again").mapInArrow(rewrite, out_schema)
+    again = each.join(again, ["kind", "identity"]).groupBy(F.col("row").alias(row_name)).agg(
+        F.collect_list(F.struct("kind", "identity", "attempt")).alias(again_name))
+    changed = marked.join(again, row_name, "left").select(*[f"`{c}`" for c in kept], again_name).mapInArrow(rewrite, out_schema)
     return source.mapInArrow(clean, out_schema).unionByName(changed)

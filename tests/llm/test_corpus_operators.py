@@ -191,6 +191,34 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert used and all(n > 0 for n in used.values())
 
 
+def test_no_surrogate_is_the_name_itself():
+    for n in range(200):
+        for names in pii.GIVEN_NAMES.values():
+            new = [pii.surrogate("given_name", name.casefold(), b"%d" % n) for name in names]
+            assert len(set(new)) == len(names) and all(a != b.casefold() for a, b in zip(new, names))
+
+
+def test_more_names_than_short_surrogates(spark):
+    names = spark.createDataFrame([("last_name", f"name{i}") for i in range(150)], "kind string, identity string")
+
+    def make(kind, identity, attempt):  # two vowels and one consonant leave 16 surrogates at first
+        return "".join({"a": "a", "e": "a", "i": "o", "o": "o"}.get(c, "b") for c in pii.surrogate(kind, identity, b"k", attempt))
+
+    attempts = {r.identity: r.attempt for r in pii.resolve(names, make).collect()}
+    assert len({make("last_name", f"name{i}", attempts.get(f"name{i}", 0)) for i in range(150)}) == 150
+
+
+def test_unlisted_names_and_columns_of_any_name(spark):
+    # all persons here are made up for the test
+    texts = ["Dear Priya Patel, thank you.", "Then Kwame Mensah said no. Mensah left.", "Ask Yuki Tanaka (yuki@example.org) first.",
+             "The Old Bridge stands. New York is far."]
+    source = spark.createDataFrame([(i, t, 5, "u") for i, t in enumerate(texts)], "_row long, text string, _again int, _units string")
+    rows = sorted(pii.replace_personal_data(source, "key").collect())
+    assert [(r._row, r._again, r._units) for r in rows] == [(i, 5, "u") for i in range(4)]
+    assert not any(name in r.text for r in rows for name in ("Priya", "Patel", "Kwame", "Mensah", "Yuki", "Tanaka", "yuki"))
+    assert rows[3].text == texts[3]
+
+
 def test_later_mentions_titles_and_phone_groupings():
     # all persons and numbers here are made up for the test
     cut = lambda text: [text[start:end] for start, end, *_ in pii.units(text)]
