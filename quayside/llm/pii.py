@@ -34,10 +34,10 @@ SYLLABLES = {"latin": "ba be bo da do fa fe ga ka ke la le lo ma mi mo na ni no
              "cyrillic": "ба бе бо ва ве га да де ка ко ла ле ло ма ми мо на ни но па пе ра ри ро са се та ти ту фа"}
 
 #: What comes right before a person's full name, or right after it.
-BEFORE_NAME = ("Dear |name is |named |Name: |Contact |contact |Author: |author |Signed, |Signed: |Regards, |regards, |Sincerely, |"
-               "sincerely, |Attn: |I am |colleague |neighbour ").split("|")
-AFTER_NAME = (r"(?= (?:said|says|wrote|writes|told|asked|replied|emailed|phoned|lives|was born)(?!\w)"
-              r"|[ ,:(<]{1,3}(?:(?:email|e-mail|phone|tel\.?|mobile):? )?[\w.+-]+@|[ ,:(<]{1,3}(?:phone|tel|mobile)(?!\w))")
+BEFORE_NAME = ("Dear ", "name is ", "named ", "Name: ", "Contact ", "contact ", "Author: ", "author ", "Signed, ", "Signed: ",
+               "Regards, ", "regards, ", "Sincerely, ", "sincerely, ", "Attn: ", "I am ", "colleague ", "neighbour ")
+AFTER_NAME = re.compile(r" (?:said|says|wrote|writes|told|asked|replied|emailed|phoned|lives|was born)(?!\w)"
+                        r"|[ ,:(<]{1,3}(?:(?:email|e-mail|phone|tel\.?|mobile):? )?[\w.+-]+@|[ ,:(<]{1,3}(?:phone|tel|mobile)(?!\w)")
 
 CAPITALIZED = r"[A-ZÀ-ÖØ-ÞА-Я][^\W\d_]+(?:['’-][^\W\d_]+)*"
 GIVEN = "|".join(sorted((n for names in GIVEN_NAMES.values() for n in names), key=len, reverse=True))
@@ -56,14 +56,20 @@ PATTERNS = {
              r"|(?:\(0[1-9][0-9]{1,3}\)|0[1-9][0-9]{1,3})[ /-](?:[0-9]{3,4}[ -][0-9]{3,4}|[0-9]{6,8})"  # 020 7946 0958
              r"|[6-9][0-9]{2}(?: [0-9]{2}){3}"  # 612 34 56 78
              r"|8[ -]?(?:\([0-9]{3}\)|[0-9]{3})[ -]?[0-9]{3}[ -][0-9]{2}[ -][0-9]{2})(?![\w-])",  # 8 (495) 123-45-67
-    "person": rf"(?<!\w)(?:(?:(?:{CALLED})\.? )+{CAPITALIZED}(?: {CAPITALIZED})?|(?:{GIVEN}) {CAPITALIZED}"
-              rf"|(?:{'|'.join(f'(?<={cue})' for cue in BEFORE_NAME)}){CAPITALIZED} {CAPITALIZED}"
-              rf"|{CAPITALIZED} {CAPITALIZED}{AFTER_NAME})",
+    "person": rf"(?<!\w)(?:(?:(?:{CALLED})\.? )+{CAPITALIZED}(?: {CAPITALIZED})?|(?:{GIVEN}) {CAPITALIZED})",
 }
+#: A capitalized word before another one. It starts with a letter, not with a look back, which makes the search fast.
+PAIR = re.compile(rf"[A-ZÀ-ÖØ-ÞА-Я](?<!\w.)[^\W\d_]+(?:['’-][^\W\d_]+)*(?= ({CAPITALIZED}))")
 NAME = re.compile(rf"(?<!\w){CAPITALIZED}")
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: Any text with an entity has one of these; most texts have none and need no closer look.
-HINT = re.compile(rf"[0-9@]|{CALLED}|{GIVEN}|{'|'.join(BEFORE_NAME)}|[^\W\d_]{AFTER_NAME}")
+#: Any text with an entity has a digit, an @, or one of these words; most texts have none and need no closer look.
+DIGIT = re.compile("[0-9@]")
+UPPER_WORD = re.compile(r"[A-ZÀ-ÖØ-ÞА-Я](?<!\w.)[^\W\d_]*")
+HINTS = {UPPER_WORD.match(n)[0] for n in [*TITLES, *(n for names in GIVEN_NAMES.values() for n in names)]}
+
+
+def may_hold_entity(text: str) -> bool:
+    return DIGIT.search(text) is not None or not HINTS.isdisjoint(UPPER_WORD.findall(text))
 
 
 def _names(text: str, start: int, end: int) -> Iterator[tuple[int, int, str, str]]:
@@ -89,7 +95,7 @@ def units(text: str) -> list[tuple[int, int, str, str]]:
     Ways to write one number share its identity.
     """
     found, persons = [], set()
-    for m in ENTITY.finditer(text) if HINT.search(text) else ():
+    for m in ENTITY.finditer(text) if may_hold_entity(text) else ():
         kind = m.lastgroup if m.lastgroup != "gap" else "card"
         if kind == "person":
             names = list(_names(text, *m.span()))
@@ -98,6 +104,9 @@ def units(text: str) -> list[tuple[int, int, str, str]]:
         else:
             same = m[0].lower() if kind == "email" else m[0] if kind == "ip" else "".join(filter(str.isalnum, m[0]))
             found.append((m.start(), m.end(), kind, same))
+    for m in PAIR.finditer(text):
+        if text.endswith(BEFORE_NAME, 0, m.start()) or AFTER_NAME.match(text, m.end(1)):
+            persons.update(name[2:] for name in _names(text, m.start(), m.end(1)))
     if persons:
         gaps = zip([0, *(end for _, end, *_ in found)], [*(start for start, *_ in found), len(text)])
         found += [name for gap in gaps for name in _names(text, *gap) if name[2:] in persons]
