@@ -7,7 +7,8 @@ too, outweigh the many that all texts share, and no word needs to be left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from quayside.llm.rows import blocks, numbered, texts_of, words_of
 
 #: Examples in a block of the index, and blocks read before the others are ruled out by what was found.
 BLOCK, FIRST = 32, 4
+#: Share of the examples from which on a word has a column of the matrix, and texts multiplied with it together.
+COMMON, TOGETHER = 0.05, 128
 
 
 class Vocabulary:
@@ -46,7 +49,8 @@ class NearestExamples:
     """An inverted index of labelled examples in blocks, with the greatest weight of each word in each block.
 
     A text's greatest possible cosine with a block is known from those weights. The most promising blocks
-    are read first, and of the others only those that could still hold one of the nearest examples.
+    are read first, and of the others only those that could still hold one of the nearest examples. Words
+    that many examples have are columns of a matrix instead, where their lists would be no shorter.
     """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: list, weight: np.ndarray,
@@ -59,9 +63,17 @@ class NearestExamples:
         self.vectors, self.labels, self.ids = [weighed[i] for i in order], labels[order].astype(float), [ids[i] for i in order]
         example = np.repeat(np.arange(len(order)), [len(v[0]) for v in self.vectors])
         word, value = (np.concatenate([v[i] for v in self.vectors] or [np.zeros(0)]) for i in (0, 1))
+        word = word.astype(np.int64)
+        common = np.flatnonzero(np.bincount(word, minlength=len(weight)) > COMMON * len(order))
+        self.column = np.full(len(weight), -1)
+        self.column[common] = np.arange(len(common))
+        listed = self.column[word] < 0
+        self.matrix = np.zeros((len(order), len(common)))
+        self.matrix[example[~listed], self.column[word[~listed]]] = value[~listed]
+        example, word, value = example[listed], word[listed], value[listed]
         by_word = np.lexsort((example, word))
-        self.example, self.value, word = example[by_word], value[by_word], word[by_word].astype(np.int64)
-        blocks_of = len(order) // BLOCK + 1
+        self.example, self.value, word = example[by_word], value[by_word], word[by_word]
+        blocks_of = -(-len(order) // BLOCK)
         cell = word * blocks_of + self.example // BLOCK
         self.start = np.flatnonzero(np.diff(cell, prepend=-1))
         self.end = np.append(self.start[1:], len(cell))[:len(self.start)]
@@ -76,24 +88,36 @@ class NearestExamples:
         raw = np.log1p(counts) * self.weight[words]
         return words, raw / max(np.linalg.norm(raw), 1e-300)
 
-    def search(self, words: np.ndarray, values: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples that share a word; ties go to the first row."""
+    def shared(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """For each text (rows) and example (columns), the part of their cosine that lies in common words."""
+        rows = np.zeros((len(vectors), self.matrix.shape[1]))
+        for row, (words, values) in zip(rows, vectors):
+            column = self.column[words]
+            row[column[column >= 0]] = values[column >= 0]
+        return rows @ self.matrix.T
+
+    def search(self, words: np.ndarray, values: np.ndarray, scores: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cosines of the nearest examples that share a word; ties go to the first row. ``scores`` is the
+        text's row of ``shared``."""
+        column = self.column[words]
+        words, values = words[column < 0], values[column < 0]
         cells = spans(self.first[words], self.first[words + 1])
         value = np.repeat(values, self.first[words + 1] - self.first[words])
-        bounds = np.bincount(self.block[cells], value * self.most[cells], minlength=len(self.labels) // BLOCK + 1)
-        scores, unread = np.zeros(len(self.labels)), bounds > 0
-        least = np.sort(bounds)[-FIRST:][0]
+        bounds = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK))
+        bounds = bounds + np.bincount(self.block[cells], value * self.most[cells], minlength=len(bounds))
+        unread = bounds > 0
+        least = np.sort(bounds)[-FIRST:][0]  # then the score of the last of the nearest, less any rounding
         while unread.any():
             read = unread & (bounds >= least)
             inside = read[self.block[cells]]
             at = spans(self.start[cells[inside]], self.end[cells[inside]])
             weight = np.repeat(value[inside], self.end[cells[inside]] - self.start[cells[inside]])
-            scores += np.bincount(self.example[at], weight * self.value[at], minlength=len(scores))
+            scores = scores + np.bincount(self.example[at], weight * self.value[at], minlength=len(scores))
             if skip >= 0:
                 scores[skip] = 0
             least = np.partition(scores, -self.nearest)[-self.nearest] - 1e-9 if len(scores) > self.nearest else 0
             unread &= ~read & (bounds >= least)
-        found = np.flatnonzero(scores)
+        found = np.flatnonzero((scores > 0) & (scores >= min(least, scores.max(initial=0))))
         best = found[np.lexsort((found, -np.round(scores[found], 12)))[:self.nearest]]
         return best, scores[best]
 
@@ -108,7 +132,9 @@ class NearestExamples:
         ``rate`` is the share of label 1 outside the sample, which may hold the labels in other shares.
         """
         self.prior = rate
-        votes = np.array([self.vote(*self.search(*v, skip=i)) for i, v in enumerate(self.vectors)])
+        parts = (self.vectors[i:i + TOGETHER] for i in range(0, len(self.vectors), TOGETHER))
+        shared = (row for part in parts for row in self.shared(part))
+        votes = np.array([self.vote(*self.search(*v, s, skip=i)) for i, (v, s) in enumerate(zip(self.vectors, shared))])
         share = self.labels.mean()
         weight = np.where(self.labels == 1, rate / share, (1 - rate) / (1 - share))
         x = np.stack([votes, np.ones(len(votes))], axis=1)
@@ -119,10 +145,13 @@ class NearestExamples:
             at = at - np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), step)
         self.slope, self.offset = max(float(at[0]), 1e-3), float(at[1])
 
-    def score(self, words: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
-        """Chance of label 1, and the ids of the nearest examples."""
-        rows, scores = self.search(*self.weigh(words, counts))
-        return 1 / (1 + np.exp(-(self.slope * self.vote(rows, scores) + self.offset))), [self.ids[r] for r in rows]
+    def score(self, texts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list]]:
+        """Each text's chance of label 1, and the ids of its nearest examples."""
+        texts = iter(texts)
+        while vectors := [self.weigh(*t) for t in islice(texts, TOGETHER)]:
+            for vector, shared in zip(vectors, self.shared(vectors)):
+                rows, scores = self.search(*vector, shared)
+                yield 1 / (1 + np.exp(-(self.slope * self.vote(rows, scores) + self.offset))), [self.ids[r] for r in rows]
 
 
 def chi_squares(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, words: int) -> np.ndarray:
@@ -180,7 +209,8 @@ def score_toxicity(df: DataFrame, labels: DataFrame, sample: int = 2_000, neares
 
     texts = [r["text"] or "" for r in rows]
     vocabulary = Vocabulary(sorted({w for t in texts for w in words_of(t)}) if both else [])
-    vectors = list(vocabulary.count(texts)) if both else []
+    parts = (texts[i:i + TOGETHER] for i in range(0, len(texts) if both else 0, TOGETHER))
+    vectors = [v for part in parts for v in vocabulary.count(part)]
     having, total = document_frequencies(docs, vocabulary) if both else (np.zeros(0), 0)
     weight = np.log((total + 1) / (having + 1)) * chi_squares(vectors, of, len(having)) if both else having
     index = NearestExamples(vectors, of, [r["id"] for r in rows], weight, nearest) if both else None
@@ -194,7 +224,7 @@ def score_toxicity(df: DataFrame, labels: DataFrame, sample: int = 2_000, neares
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, index = shared.value
         for batch in blocks(batches, "text"):
-            found = ([index.score(*v) for v in vocabulary.count(texts_of(batch, "text"))] if index
+            found = (list(index.score(vocabulary.count(texts_of(batch, "text")))) if index
                      else [(rate, [])] * batch.num_rows)
             scores = np.array([s for s, _ in found])
             yield pa.RecordBatch.from_arrays(

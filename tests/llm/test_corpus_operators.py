@@ -318,7 +318,7 @@ def test_block_search_equals_all_cosines():
         cosines = dense @ dense[i]
         cosines[i] = 0
         expected = np.sort(cosines)[::-1][:10]
-        assert np.allclose(near.search(*vector, skip=i)[1], expected[expected > 0])
+        assert np.allclose(near.search(*vector, near.shared([vector])[0], skip=i)[1], expected[expected > 0])
 
 
 def test_passages_repeat_across_documents(spark):
