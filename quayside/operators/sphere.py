@@ -48,6 +48,38 @@ def first_width(places: DataFrame, by: Sequence[str]) -> int:
     return max((r.i for r in full.collect()), default=0)
 
 
+def around(points: DataFrame, width: float) -> DataFrame:
+    """Each point once for its own cube and the 26 around it."""
+    near = F.array(*[F.struct(*[F.lit(d).alias(n) for d, n in zip((x, y, z), "xyz")])
+                     for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
+    own = [c.alias(f"_{n}") for n, c in zip("xyz", cube(F.col("lat"), F.col("lon"), width))]
+    spread = points.select("*", *own, F.explode(near).alias("_d"))
+    return spread.select(*points.columns, *[(F.col(f"_{n}") + F.col(f"_d.{n}")).alias(f"_{n}") for n in "xyz"])
+
+
+def nearest_others(points: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` nearest other points of each point, all others if there are fewer: ``key``, ``other`` and
+    ``distance_km``. Of equally far ones (to a micrometre), the smaller key comes first.
+
+    Points look around in small cubes first, as in ``nearest``; those with fewer than ``k`` others within reach go on.
+    """
+    left = materialize(points.select(key, "lat", "lon"))
+    places = left.select(F.col(key).alias("other"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    found = None
+    for width in WIDTHS[first_width(places, []):]:
+        reach = EARTH_KM * width if width < WIDTHS[-1] else float("inf")
+        pairs = around(left, width).join(with_cube(places, width), ["_x", "_y", "_z"]).where(F.col(key) != F.col("other"))
+        km = F.round(distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")), 9)
+        within = pairs.select(key, km.alias("km"), "other").where(F.col("km") < reach).groupBy(key).agg(
+            F.slice(F.sort_array(F.collect_list(F.struct("km", "other"))), 1, k).alias("best"))
+        done = materialize(within if reach == float("inf") else within.where(F.size("best") == k))
+        found = done if found is None else found.unionByName(done)
+        left = materialize(left.join(done.select(key), key, "left_anti"))
+        if left.isEmpty():
+            break
+    return found.select(key, F.explode("best").alias("b")).select(key, "b.other", F.col("b.km").alias("distance_km"))
+
+
 def nearest(points: DataFrame, sources: DataFrame, by: Sequence[str], key: str, source_key: str = "source_id",
             tie_km: float = 0.001) -> DataFrame:
     """For each of ``points`` the nearest of ``sources`` with equal ``by`` columns, and its ``distance_km``.
@@ -64,11 +96,7 @@ def nearest(points: DataFrame, sources: DataFrame, by: Sequence[str], key: str,
     left = materialize(points.join(places.select(*by).distinct(), by, "left_semi").select(*by, key, "lat", "lon"))
     found = None
     for width in WIDTHS[first_width(places, by):]:
-        near = F.array(*[F.struct(*[F.lit(d).alias(n) for d, n in zip((x, y, z), "xyz")])
-                         for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
-        own = dict(zip("xyz", cube(F.col("lat"), F.col("lon"), width)))
-        spread = left.select(*by, key, "lat", "lon", *[c.alias(f"_{n}") for n, c in own.items()], F.explode(near).alias("_d"))
-        spread = spread.select(*by, key, "lat", "lon", *[(F.col(f"_{n}") + F.col(f"_d.{n}")).alias(f"_{n}") for n in "xyz"])
+        spread = around(left, width)
         pairs = spread.join(with_cube(places, width), [*by, "_x", "_y", "_z"]).withColumn(
             "_km", distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")))
         # a cube's width is a straight line, and never longer than the way over the surface

@@ -545,6 +545,14 @@ def dated_forecasts(responses: DataFrame) -> DataFrame:
     return e.where(F.col("forecast_date").isNotNull())
 
 
+def highs_before_day(responses: DataFrame) -> DataFrame:
+    """Each location's forecast high for a day, from the latest reply asked for before that day began."""
+    before = dated_forecasts(responses).where(F.col("max_temp_c").isNotNull()
+                                              & (F.col("requested_at") < day_start(F.col("forecast_date"))))
+    return latest_by(before, ["location_id", "forecast_date"], ["requested_at", "response_id", "day_index"],
+                     ["max_temp_c"]).withColumnRenamed("max_temp_c", "forecast_high_c")
+
+
 def forecast_vs_observed(spark: SparkSession, root: str) -> DataFrame:
     """Each location's forecast high for a day, from the latest reply made before that
     day began, against the day's highest observed temperature (kelvin to Celsius).
@@ -552,14 +560,7 @@ def forecast_vs_observed(spark: SparkSession, root: str) -> DataFrame:
     Removing repeated observations cannot change a maximum, so the observed side is a
     plain partial aggregate; both sides are reduced before they are joined.
     """
-    p = forecast_elements(replies(spark, root)).select(
-        "response_id", "day_index", "location_id", "requested_at",
-        F.try_to_date(F.col("e.date"), "yyyy-MM-dd").alias("forecast_date"),
-        F.col("e.day.maxtemp_c").alias("max_temp_c"))
-    before = p.where(F.col("forecast_date").isNotNull() & F.col("max_temp_c").isNotNull()
-                     & (F.col("requested_at") < day_start(F.col("forecast_date"))))
-    fc = latest_by(before, ["location_id", "forecast_date"], ["requested_at", "response_id", "day_index"],
-                   ["max_temp_c"]).withColumnRenamed("max_temp_c", "forecast_high_c")
+    fc = highs_before_day(replies(spark, root))
     ob = observed_highs(read_table(spark, root, "observations")).withColumnRenamed("obs_date", "forecast_date")
     return (fc.join(ob, ["location_id", "forecast_date"])
             .select("location_id", "forecast_date", "forecast_high_c", "observed_max_c",

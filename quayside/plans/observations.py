@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from quayside.functions.json import element_field
 from quayside.functions.time import epoch_to_ntz, ntz_seconds, utc_date
 from quayside.operators.relational import flatten
+from quayside.operators.sphere import nearest_others
+from quayside.operators.tables import create_table_as, table_name
 from quayside.sources.files import read_json, schema_report
 from quayside.sources.tables import read_table
+from quayside.workspace import fresh_database, materialize
 
 # Declared schema of the observation feed (JSON Lines).
 FEED_SCHEMA = ("id BIGINT, name STRING, dt BIGINT, main STRUCT<temp: DOUBLE, pressure: BIGINT, humidity: BIGINT>, "
@@ -203,6 +206,77 @@ def observation_hourly_series(spark: SparkSession, root: str) -> DataFrame:
     return hourly_series(observations(spark, root))
 
 
+def dashboard_cube(obs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Readings by country, month and weather condition, with every subtotal.
+
+    A column that a row is not grouped by is null and its ``all_`` flag is true; with a false flag, null is a group
+    of its own. Equal temperatures of a place are counted first, so the subtotals are made from fewer rows, and a
+    median holds one number for each distinct temperature.
+    """
+    by = ["country_code", "month", "weather_condition"]
+    countries = locations.select(F.col("location_id").alias("id"), "country_code")
+    rows = (distinct_readings(obs).where(F.col("dt").isNotNull()).join(countries, "id", "left")
+            .select("id", "country_code", F.trunc(utc_date(F.col("dt")), "month").cast("date").alias("month"),
+                    leading_condition().alias("weather_condition"), F.col("main.temp").alias("temp")))
+    counted = rows.groupBy(*by, "id", "temp").agg(F.count("*").alias("n"))
+    return (counted.cube(*by)
+            .agg(*[F.grouping(c).cast("boolean").alias(a) for c, a in zip(by, ["all_countries", "all_months", "all_conditions"])],
+                 F.sum("n").alias("readings"), F.count_distinct("id").alias("places"),
+                 F.percentile("temp", 0.5, F.col("n")).alias("median_temp_k"), F.max("temp").alias("max_temp_k")))
+
+
+def weather_dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's summary, written as a table and read from it."""
+    table = table_name(fresh_database(spark, "dashboard"), "readings_cube")
+    create_table_as(spark, table, dashboard_cube(observations(spark, root), read_table(spark, root, "locations")))
+    return spark.table(table)
+
+
+def hot_spells(obs: DataFrame, least_days: int = 3) -> DataFrame:
+    """Runs of at least ``least_days`` days that were hotter than four fifths of the place's days.
+
+    Readings are reduced to one high for each place and day before anything is sorted.
+    """
+    highs = (obs.where(F.col("dt").isNotNull() & F.col("main.temp").isNotNull())
+             .groupBy("id", utc_date(F.col("dt")).alias("day")).agg(F.max("main.temp").alias("high")))
+    sorted_highs = highs.groupBy("id").agg(F.sort_array(F.collect_list("high")).alias("highs"))
+    place = F.floor((4 * F.size("highs") + 4) / 5).cast("int")
+    limits = sorted_highs.select("id", F.element_at("highs", place).alias("limit_k"))
+    hot = highs.join(limits, "id").where(F.col("high") > F.col("limit_k"))
+    # consecutive dates less their number are the same date
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("id").orderBy("day")))
+    return (hot.withColumn("run", run).groupBy("id", "run", "limit_k")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("days"),
+                 F.max("high").alias("peak_k"))
+            .where(F.col("days") >= least_days).select("id", "first_day", "last_day", "days", "peak_k", "limit_k"))
+
+
+def observation_hot_spells(spark: SparkSession, root: str) -> DataFrame:
+    return hot_spells(observations(spark, root))
+
+
+def neighbour_check(obs: DataFrame, locations: DataFrame, neighbours: int = 5, least: int = 3) -> DataFrame:
+    """Compare each place's hourly temperatures with the median of its nearest neighbours in the same hours.
+
+    An hour counts when the place and at least ``least`` of its ``neighbours`` have readings in it. A faulty
+    station deviates more than its neighbours do.
+    """
+    near = nearest_others(locations.where("lat IS NOT NULL AND lon IS NOT NULL"), "location_id", neighbours)
+    readings = distinct_readings(obs).where(F.col("dt").isNotNull() & F.col("main.temp").isNotNull())
+    hours = materialize(readings.groupBy(F.col("id").alias("location_id"), F.floor(F.col("dt") / 3600).alias("hour"))
+                        .agg(F.avg("main.temp").alias("temp_k")))
+    around = (hours.withColumnsRenamed({"location_id": "other", "temp_k": "other_k"}).join(near, "other")
+              .groupBy("location_id", "hour").agg(F.count("*").alias("n"), F.median("other_k").alias("reference_k"))
+              .where(F.col("n") >= least))
+    return (hours.join(around, ["location_id", "hour"]).groupBy("location_id")
+            .agg(F.count("*").alias("hours"), F.avg("temp_k").alias("temp_k"), F.avg("reference_k").alias("reference_k"),
+                 F.avg(F.abs(F.col("temp_k") - F.col("reference_k"))).alias("deviation_k")))
+
+
+def observation_neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    return neighbour_check(observations(spark, root), read_table(spark, root, "locations"))
+
+
 def latest_per_place(obs: DataFrame) -> DataFrame:
     """Each place's most recent reading (greatest dt; ties by later arrival, then by
     the flat values) as the seven flat columns plus its arrival time.
@@ -258,10 +332,44 @@ SELECT id, make_timestamp(h * 3600000000) AS hour, CAST(coalesce(readings, 0) AS
 FROM ends
 """
 
-DISTINCT_SQL = "SELECT DISTINCT * FROM observations"
-
 _UTC_DAY = "DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER)"
 
+DASHBOARD_CUBE_SQL = """
+WITH r AS (SELECT id, country_code, CAST(date_trunc('month', make_timestamp(dt * 1000000)) AS DATE) AS month,
+                  weather[1].main AS weather_condition, main.temp AS temp
+           FROM (SELECT DISTINCT * FROM observations) LEFT JOIN (SELECT location_id AS id, country_code FROM locations) USING (id)
+           WHERE dt IS NOT NULL)
+SELECT country_code, month, weather_condition, grouping(country_code) = 1 AS all_countries, grouping(month) = 1 AS all_months,
+       grouping(weather_condition) = 1 AS all_conditions, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(DISTINCT id) AS BIGINT) AS places, median(temp) AS median_temp_k, max(temp) AS max_temp_k
+FROM r GROUP BY CUBE (country_code, month, weather_condition)
+"""
+
+HOT_SPELLS_SQL = f"""
+WITH highs AS (SELECT id, {_UTC_DAY} AS day, max(main.temp) AS high FROM observations
+               WHERE dt IS NOT NULL AND main.temp IS NOT NULL GROUP BY ALL),
+limits AS (SELECT id, list_sort(list(high))[CAST((4 * count(*) + 4) // 5 AS BIGINT)] AS limit_k FROM highs GROUP BY id),
+hot AS (SELECT id, day, high, limit_k, day - CAST(row_number() OVER (PARTITION BY id ORDER BY day) AS INTEGER) AS run
+        FROM highs JOIN limits USING (id) WHERE high > limit_k)
+SELECT id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS days, max(high) AS peak_k, limit_k
+FROM hot GROUP BY id, run, limit_k HAVING count(*) >= 3
+"""
+
+NEIGHBOUR_CHECK_SQL = """
+WITH p AS (SELECT location_id, lat, lon FROM locations WHERE lat IS NOT NULL AND lon IS NOT NULL),
+near AS (SELECT a.location_id, b.location_id AS other FROM p a JOIN p b ON a.location_id <> b.location_id
+         QUALIFY row_number() OVER (PARTITION BY a.location_id ORDER BY
+             round(2 * 6371 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2) + cos(radians(a.lat))
+                   * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))), 9), b.location_id) <= 5),
+h AS (SELECT id, CAST(floor(dt / 3600) AS BIGINT) AS hour, avg(main.temp) AS t FROM (SELECT DISTINCT * FROM observations)
+      WHERE dt IS NOT NULL AND main.temp IS NOT NULL GROUP BY ALL),
+ref AS (SELECT location_id, hour, median(t) AS r FROM near JOIN h ON id = other GROUP BY ALL HAVING count(*) >= 3)
+SELECT location_id, CAST(count(*) AS BIGINT) AS hours, avg(t) AS temp_k, avg(r) AS reference_k, avg(abs(t - r)) AS deviation_k
+FROM ref JOIN h ON id = location_id AND h.hour = ref.hour GROUP BY location_id
+"""
+
+DISTINCT_SQL = "SELECT DISTINCT * FROM observations"
+
 DAILY_STATION_STATS_SQL = f"""
 SELECT id, {_UTC_DAY} AS obs_date, CAST(count(*) AS BIGINT) AS readings,
        min(main.temp) AS min_temp_k, max(main.temp) AS max_temp_k, avg(main.temp) AS avg_temp_k,

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import csv_field, double_text
 from quayside.functions.time import date_keys, day_start, nodash, seconds_text
+from quayside.operators.lines import convert, strip_cr
 from quayside.operators.ordering import top_n, with_serial
 from quayside.operators.slices import daily_slices, day_range, run_days
+from quayside.operators.tables import create_table_as, table_name
 from quayside.sources.files import list_manifest
 from quayside.sources.sinks import export_slices
 from quayside.sources.tables import read_table
-from quayside.workspace import scratch_path
+from quayside.workspace import fresh_database, scratch_path
 
 EXPORT_COLUMNS = ["order_id", "order_date", "item", "quantity", "unit_price", "updated_at"]
 EXPORT_HEADER = ",".join(EXPORT_COLUMNS)
@@ -102,6 +104,41 @@ def order_export_manifest(spark: SparkSession, root: str) -> DataFrame:
     return export_manifest(spark, records, out)
 
 
+def restore_orders(spark: SparkSession, root: str, table: str, folder: str = "orders") -> DataFrame:
+    """Rebuild the orders from the export files under ``<root>/<folder>`` as the table ``table``, and return it.
+
+    Values come back as exported; an empty field is null. A record is read whole, however many lines its item
+    spans. Records that don't have the six columns, or a value of another type, are kept apart with their
+    file's name, in ``<table>_misfits``. The orders table itself is not consulted.
+    """
+    schema = ", ".join(f"{c} STRING" for c in EXPORT_COLUMNS) + ", misfit STRING"
+    # with "\n" as the separator, line breaks in items stay as they are; the last field keeps the record's "\r"
+    files = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').option("lineSep", "\n")
+             .option("columnNameOfCorruptRecord", "misfit").csv(f"{root.rstrip('/')}/{folder}/*.txt"))
+    raw = files.withColumn("updated_at", F.nullif(strip_cr(F.col("updated_at")), F.lit(""))).select("*", F.concat(F.lit(f"{folder}/"), F.col("_metadata.file_name")).alias("file_name"))
+    types = {"order_id": "long", "order_date": "date", "quantity": "int", "unit_price": "double", "updated_at": "timestamp_ntz"}
+    typed = {c: convert(F.col(c), t, "yyyy-MM-dd HH:mm:ss") for c, t in types.items()}
+    fits = F.col("misfit").isNull() & F.col("order_id").isNotNull()
+    for c, value in typed.items():
+        fits = fits & (F.col(c).isNull() | value.isNotNull())
+    staged = scratch_path(spark, "restored")
+    raw.withColumn("fits", fits).write.parquet(staged)  # the files are parsed once
+    read = spark.read.parquet(staged)
+    orders = read.where("fits").select(*[typed.get(c, F.col(c)).alias(c) for c in EXPORT_COLUMNS], "file_name")
+    create_table_as(spark, table, orders, refresh=True)
+    record = F.coalesce("misfit", F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in EXPORT_COLUMNS]))
+    misfits = f"{table.rstrip('`')}_misfits" + ("`" if table.endswith("`") else "")
+    create_table_as(spark, misfits, read.where("NOT fits").select("file_name", record.alias("record")), refresh=True)
+    return spark.table(table)
+
+
+def order_export_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Export all days, and rebuild the orders from the files alone."""
+    out = scratch_path(spark, "restore")
+    export_days(spark, read_table(spark, root, "shop_orders"), out, RANGE_START, RANGE_END)
+    return restore_orders(spark, out, table_name(fresh_database(spark, "restore"), "orders"))
+
+
 def order_daily_slices(spark: SparkSession, root: str) -> DataFrame:
     return day_totals(spark, read_table(spark, root, "shop_orders"), RANGE_START, RANGE_END)
 
@@ -165,6 +202,12 @@ SELECT 'orders/' || strftime(d, '%Y%m%d') || '.txt' AS file_name, CAST(count(*)
 FROM recs GROUP BY d
 """
 
+EXPORT_RESTORE_SQL = """
+SELECT order_id, order_date, nullif(item, '') AS item, quantity, unit_price, date_trunc('second', updated_at) AS updated_at,
+       'orders/' || strftime(order_date, '%Y%m%d') || '.txt' AS file_name
+FROM shop_orders WHERE order_date >= DATE '2024-01-01' AND order_date < DATE '2024-04-01'
+"""
+
 LATE_ROWS_SQL = """
 SELECT order_date, CAST(count(*) AS BIGINT) AS late_rows, max(updated_at) AS last_update
 FROM shop_orders

@@ -19,6 +19,9 @@ CASES = [
     (Ob.observation_late_arrivals, Ob.LATE_ARRIVALS_SQL),
     (Ob.observation_place_coverage, Ob.PLACE_COVERAGE_SQL),
     (Ob.observation_hourly_series, Ob.HOURLY_SERIES_SQL),
+    (Ob.weather_dashboard_cube, Ob.DASHBOARD_CUBE_SQL),
+    (Ob.observation_hot_spells, Ob.HOT_SPELLS_SQL),
+    (Ob.observation_neighbour_check, Ob.NEIGHBOUR_CHECK_SQL),
 ]
 
 

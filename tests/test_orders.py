@@ -91,3 +91,23 @@ def test_serials_are_dense_under_any_partitioning(spark):
         assert sorted(r.serial for r in out) == list(range(1, 1001))
         by_key = sorted(out, key=lambda r: (r.k, r.id))
         assert [r.serial for r in by_key] == list(range(1, 1001))
+
+
+def test_restoring_sets_misfits_apart(spark, scratch):
+    import os
+
+    from quayside.plans.orders import EXPORT_HEADER, export_record, restore_orders
+    from quayside.workspace import fresh_database
+    # records made up for the test
+    good = ['1,2024-01-01," a, ""b""\r\nc ",3,1.5,2024-01-01 10:00:00', "2,2024-01-01, x ,,,"]
+    bad = ["3,2024-01-01,x", "4,2024-01-01,x,many,1.0,2024-01-01 10:00:00", ",2024-01-01,x,1,1.0,2024-01-01 10:00:00"]
+    os.makedirs(f"{scratch}/orders")
+    for name, records in {"20240101": good + bad, "20240102": []}.items():
+        with open(f"{scratch}/orders/{name}.txt", "w", newline="") as f:
+            f.write("".join(r + "\r\n" for r in [EXPORT_HEADER, *records]))
+    db = fresh_database(spark, "t_restore")
+    out = restore_orders(spark, scratch, f"`{db}`.`orders`")
+    assert {r.order_id: r["item"] for r in out.collect()} == {1: ' a, "b"\r\nc ', 2: " x "}
+    assert sorted(r.record for r in export_record(out).collect()) == good
+    misfits = spark.table(f"`{db}`.`orders_misfits`").collect()
+    assert len(misfits) == 3 and {r.file_name for r in misfits} == {"orders/20240101.txt"}
