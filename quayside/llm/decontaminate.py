@@ -152,8 +152,8 @@ def _parts(rows: Iterator, size: int) -> Iterator[list[tuple[object, str]]]:
         yield part
 
 
-def find_leaks(df: DataFrame, benchmark: DataFrame, least: float = 0.8, block: int = 4_000_000, key: str = "doc_id",
-               text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+def find_leaks(df: DataFrame, benchmark: DataFrame, least: float = 0.8, fewest: int = 8, block: int = 4_000_000,
+               key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Passages of documents that align with a test item.
 
     Where a document shares a run of two or three words with an item, the passage around it
@@ -165,8 +165,8 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, least: float = 0.8, block: i
     each block.
 
     Returns a row per document and item: ``key``, ``item``, ``similarity`` (0 to 1),
-    ``first_word`` and ``end_word`` of the passage. Items that are null or have no words
-    match nothing, like such documents; repeated items and documents each get their rows.
+    ``first_word`` and ``end_word`` of the passage. Items of fewer than ``fewest`` words
+    match nothing, as any text may have them by chance, and neither do null and empty documents; repeated items and documents each get their rows.
     """
     spark = df.sparkSession
     docs = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -176,7 +176,8 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, least: float = 0.8, block: i
                            T.StructField("similarity", T.DoubleType()), T.StructField("first_word", T.IntegerType()),
                            T.StructField("end_word", T.IntegerType())])
     found = []
-    for part in _parts(asked.toLocalIterator(), block):
+    long = (row for row in asked.toLocalIterator() if len(words_of(row.text)) >= fewest)
+    for part in _parts(long, block):
         items = Items(part, least)
         if not len(items.keys):
             continue

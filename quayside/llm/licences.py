@@ -12,16 +12,24 @@ NONE, UNKNOWN = "none", "unknown"
 #: Licence notices as projects commonly write them, by family.
 TEMPLATES = {
     "mit": ["Released under the MIT License.", "Licensed under the MIT license",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            'The software is provided "as is", without warranty of any kind, express or implied',
+            "SPDX-License-Identifier: MIT"],
     "apache": ["Licensed under the Apache License, Version 2.0",
-               "you may not use this file except in compliance with the Apache License"],
+               "you may not use this file except in compliance with the Apache License",
+               'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND',
+               "SPDX-License-Identifier: Apache-2.0"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License",
-            "Licensed under the GPL"],
-    "lgpl": ["licensed under the GNU Lesser General Public License"],
+            "This program is free software: you can redistribute it and/or modify it",
+            "This program is distributed in the hope that it will be useful, but without any warranty",
+            "Licensed under the GPL", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "lgpl": ["licensed under the GNU Lesser General Public License",
+             "This library is free software; you can redistribute it and/or modify it"],
     "agpl": ["licensed under the GNU Affero General Public License"],
     "bsd": ["Licensed under the BSD license", "Released under the 3-Clause BSD License",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+            "Redistribution and use in source and binary forms, with or without modification, are permitted",
+            "This software is provided by the copyright holders and contributors", "SPDX-License-Identifier: BSD-3-Clause"],
     "mpl": ["subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License"],
     "creative-commons": ["Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.",
                          "This work is licensed under a Creative Commons Attribution 4.0 International License"],
@@ -30,6 +38,9 @@ TEMPLATES = {
     UNKNOWN: ["Licensed under the terms of our own license", "Use of this work is subject to a license agreement",
               "Released under a custom license", "This work is licensed to you under the following license"],
 }
+#: What only a licence notice says, whichever the licence.
+NOTICE = (r"(?i)\bspdx-license-identifier:|\b(?:licen[sc]ed|released|distributed|published|available|provided)\b.{0,20}"
+          r"\bunder\b.{0,80}\blicen[sc]e\b")
 
 
 def _words(text: str | Column) -> Column:
@@ -42,6 +53,12 @@ def _terms(df: DataFrame) -> DataFrame:
     return NGram(n=2, inputCol="words", outputCol="pairs").transform(df).withColumn("terms", F.concat("words", "pairs"))
 
 
+def _share(pairs: Column, template: Column) -> Column:
+    """Common word pairs as a share of the shorter text's."""
+    shorter = F.least(F.size(F.array_distinct(pairs)), F.size(F.array_distinct(template)))
+    return F.size(F.array_intersect(pairs, template)) / F.greatest(F.lit(1), shorter)
+
+
 def _paragraphs(df: DataFrame) -> DataFrame:
     lines = df.select("id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
     return lines.withColumn("words", _words("text")).where(F.size("words") > 0)
@@ -55,7 +72,8 @@ def find_licences(df: DataFrame, sample: int = 300, sure: float = 0.6, overlap:
     ``TEMPLATES``, whole and in part, and other text from the paragraphs of ``sample``
     documents chosen by a hash of their key. A family counts if its chance is at least
     ``sure`` and the share of word pairs common with one of its templates, of the shorter
-    of both, at least ``overlap``. Other notices are ``unknown``.
+    of both, at least ``overlap``. Other notices are ``unknown``: paragraphs that the model takes for one
+    of a family, but not surely, if they speak of a license, and all that say what only a notice says.
 
     Returns a row per notice: ``key``, ``paragraph`` (its line, from 0), ``family``,
     ``probability``, ``overlap`` and ``notice``. Null and empty texts have none.
@@ -69,7 +87,10 @@ def find_licences(df: DataFrame, sample: int = 300, sure: float = 0.6, overlap:
     parts = parts.select("family", F.explode(F.array(F.expr("slice(words, at, size(words))"),
                                                      F.expr("slice(words, 1, size(words) - at + 1)"))).alias("words"))
     other = _paragraphs(docs.where("text IS NOT NULL").orderBy(F.xxhash64("id"), "id", "text").limit(sample))
-    other = other.where(~F.arrays_overlap("words", F.array(*map(F.lit, ("license", "licensed", "licence", "licenced")))))
+    # paragraphs that speak of a license, or share much with a template, may be notices themselves
+    known = F.array(*[F.array(*map(F.lit, r.pairs)) for r in templates.select("pairs").collect()])
+    other = _terms(other).where(~F.arrays_overlap("words", F.array(*map(F.lit, ("license", "licensed", "licence", "licenced"))))
+                                & ~F.exists(known, lambda t: _share(F.col("pairs"), t) >= overlap))
     examples = _terms(parts.unionByName(other.select(F.lit(NONE).alias("family"), "words"))).cache()
     families = [NONE, *TEMPLATES]
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
@@ -85,14 +106,13 @@ def find_licences(df: DataFrame, sample: int = 300, sure: float = 0.6, overlap:
         counter.transform(examples).withColumn("weight", weight))
     examples.unpersist()
 
-    scored = model.transform(counter.transform(_terms(_paragraphs(docs)))).where(F.col("prediction") > 0)
+    scored = model.transform(counter.transform(_terms(_paragraphs(docs)))).where(
+        (F.col("prediction") > 0) | F.col("text").rlike(NOTICE))
     scored = scored.select("id", "paragraph", "text", "pairs", F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1)
                            .alias("family"), F.array_max(vector_to_array("probability")).alias("probability"))
     known = templates.groupBy("family").agg(F.collect_list("pairs").alias("known"))
-    share = lambda t: F.size(F.array_intersect("pairs", t)) / F.greatest(F.lit(1), F.least(
-        F.size(F.array_distinct("pairs")), F.size(F.array_distinct(t))))
-    found = scored.join(known, "family").withColumn("overlap", F.array_max(F.transform("known", share)))
-    confirmed = (F.col("probability") >= sure) & (F.col("overlap") >= overlap)
+    found = scored.join(known, "family", "left").withColumn("overlap", F.array_max(F.transform("known", lambda t: _share(F.col("pairs"), t))))
+    confirmed = (F.col("probability") >= sure) & (F.coalesce("overlap", F.lit(0.0)) >= overlap)
     notice = F.arrays_overlap(_words("text"), F.array(*map(F.lit, ("license", "licensed", "licence", "licenced"))))
     return found.where(confirmed | notice).select(
         F.col("id").alias(key), "paragraph", F.when(confirmed, F.col("family")).otherwise(UNKNOWN).alias("family"),

@@ -239,6 +239,24 @@ def test_licences(spark):
     assert out == {n + 1: (1, "mit"), n + 2: (0, "gpl")}
 
 
+def test_common_notices_have_their_family(spark):
+    lines = {"SPDX-License-Identifier: Apache-2.0": "apache", "SPDX-License-Identifier: MIT": "mit",
+             "This program is free software: you can redistribute it and/or modify": "gpl",
+             'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND': "mit",
+             "Redistribution and use in source and binary forms are permitted": "bsd",
+             "Distributed under the Boost Software License, Version 1.0.": "unknown", "SPDX-License-Identifier: Zlib": "unknown",
+             "He was released on Monday and went home with his neighbour.": None}
+    texts = [*lines, *[sentences(random.Random(i), 50) for i in range(30)]]
+    out = {r.doc_id: r.family for r in licences.find_licences(docs(spark, texts, first=0)).collect()}
+    assert out == {i: family for i, family in enumerate(lines.values()) if family}
+
+
+def test_very_short_test_items_match_nothing(spark):
+    table = docs(spark, ["what is it then and why", "a long question of at least eight words in all"])
+    items = spark.createDataFrame([(1, "what is"), (2, "long question of at least eight words in all"), (3, None)], "item_id int, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table, items).collect()] == [(2, 2)]
+
+
 def test_language_model_is_a_distribution(spark):
     model = lm.Mixer()
     rng = random.Random(8)
