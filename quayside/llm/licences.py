@@ -86,7 +86,9 @@ def find_licences(df: DataFrame, sample: int = 300, sure: float = 0.6, overlap:
     parts = templates.select("family", "words", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 3))).alias("at"))
     parts = parts.select("family", F.explode(F.array(F.expr("slice(words, at, size(words))"),
                                                      F.expr("slice(words, 1, size(words) - at + 1)"))).alias("words"))
-    other = _paragraphs(docs.where("text IS NOT NULL").orderBy(F.xxhash64("id"), "id", "text").limit(sample))
+    # keys are chosen first, so that only the sample's texts move
+    chosen = docs.where("text IS NOT NULL").select("id").orderBy(F.xxhash64("id"), "id").limit(sample)
+    other = _paragraphs(docs.join(F.broadcast(chosen.distinct()), "id", "left_semi"))
     # paragraphs that speak of a license, or share much with a template, may be notices themselves
     known = F.array(*[F.array(*map(F.lit, r.pairs)) for r in templates.select("pairs").collect()])
     other = _terms(other).where(~F.arrays_overlap("words", F.array(*map(F.lit, ("license", "licensed", "licence", "licenced"))))
