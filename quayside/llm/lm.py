@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -25,26 +26,69 @@ PREDICTORS = len(ORDERS) + 2
 WORD = len(ORDERS)
 LONGEST = 255
 GATES = 12
+#: Log-odds are kept in this many steps for each unit, a byte each, so that a core's cache holds more of them.
+ODDS_STEPS = 12
 #: Steps of the last refinement over a prediction's log-odds, from -8 to 8.
 STEPS = 33
 #: Ends a text; UTF-8 never has this byte.
 END = b"\xff"
-#: Bytes predicted at once, and those before a model has learnt anything.
-WORK_BYTES, FIRST_BYTES = 1 << 18, 1 << 12
+#: Bytes predicted at once, which fit a core's cache, and those before a model has learnt anything.
+WORK_BYTES, FIRST_BYTES = 1 << 15, 1 << 11
+#: Bytes learnt at most before predictions use them.
+FRESH_BYTES = 1 << 20
 #: Powers of an odd number and of its inverse: hashes of any run of bytes from one running sum.
 BASE = 0x9E3779B97F4A7C15
 POWERS, INVERSES = (np.cumprod(np.full(WORK_BYTES + LONGEST + 1, x, dtype=np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
 
 
+class ByteCode:
+    """A prefix code with short codes for common bytes, so that fewer bits of a text are predicted.
+
+    ``steps`` holds the codes one after another, each bit as twice its node in the code's tree plus its
+    value; common nodes have low numbers, and so their counters lie together.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        shares = counts + counts.sum() / (1 << 14) + 1  # a floor, which also bounds the longest code
+        heap = [(n, byte, [byte]) for byte, n in enumerate(shares.tolist())]
+        heapq.heapify(heap)
+        codes: list[list[int]] = [[] for _ in heap]
+        for node in range(len(heap) - 2, -1, -1):
+            (n, _, rare), (m, _, other) = heapq.heappop(heap), heapq.heappop(heap)
+            for bit, side in enumerate((rare, other)):
+                for byte in side:
+                    codes[byte].append(2 * node + bit)
+            heapq.heappush(heap, (n + m, 2 * len(codes) - node, rare + other))
+        self.lengths = np.array([len(c) for c in codes])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.steps = np.array([step for c in codes for step in reversed(c)])
+
+    @classmethod
+    def of_words(cls, words: list[bytes], counts: np.ndarray) -> ByteCode:
+        """The code for texts with such words; the empty word stands for a text's end."""
+        spelt = [w + b" " if w else END for w in words]
+        letters = np.frombuffer(b"".join(spelt), dtype=np.uint8)
+        return cls(np.bincount(letters, np.repeat(counts, [len(w) for w in spelt]), 256))
+
+    def bits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place in ``data``, the node and the value of every bit."""
+        lengths = self.lengths[data]
+        at = np.repeat(np.arange(len(data)), lengths)
+        first = self.starts[data] - (np.cumsum(lengths) - lengths)
+        steps = self.steps[first[at] + np.arange(len(at))]
+        return at, steps >> 1, steps & 1
+
+
 class Mixer:
     """Predicts texts bit by bit and learns from each run of bytes after predicting it.
 
-    Every context keeps counts of zeros and ones for each place in a byte. Their log-odds
+    Every context keeps counts of zeros and ones for each node of the bytes' code. Their log-odds
     are summed by weights that a gate picks: how often the word so far was seen.
     The mixed prediction is refined by how such predictions turned out before.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, code: ByteCode | None = None) -> None:
+        self.code = code or ByteCode(np.zeros(256))
         self.counts = np.zeros((PREDICTORS << SLOT_BITS, 2), dtype=np.float32)
         self.weights = np.full((PREDICTORS, GATES), 0.3)
         self.outcomes = np.zeros((GATES * STEPS, 2))
@@ -59,74 +103,76 @@ class Mixer:
         word = np.maximum.accumulate(np.where(data == 32, at + 1, 0))
         word = np.maximum(np.concatenate([[0], word[:-1]]), begin)
         starts = [*(at - order for order in ORDERS), word, word[np.maximum(word - 1, begin)]]
-        slots = np.empty((PREDICTORS, len(data)), dtype=np.int32)
+        slots = np.empty((PREDICTORS, len(data)), dtype=np.int64)
         for i, start in enumerate(starts):
             start = np.maximum(np.maximum(start, at - LONGEST), begin)
             hashes = (sums - sums[start]) * INVERSES[start]
             hashes ^= hashes >> np.uint64(32)
             hashes *= np.uint64(0x94D049BB133111EB)
-            slots[i] = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32) + (i << SLOT_BITS)
+            slots[i] = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (i << SLOT_BITS)
         return slots
 
     def _prepare(self) -> None:
         """Log-odds of all counters, and the gate that the word so far opens."""
-        self.odds = np.log((self.counts[:, 1] + np.float32(0.2)) / (self.counts[:, 0] + np.float32(0.2)))
+        odds = np.log((self.counts[:, 1] + np.float32(0.2)) / (self.counts[:, 0] + np.float32(0.2)))
+        self.odds = np.clip(np.rint(odds * ODDS_STEPS), -127, 127).astype(np.int8)
         seen = self.counts[WORD << SLOT_BITS:(WORD + 1) << SLOT_BITS].sum(axis=1)
-        self.gates = np.minimum(np.log2(seen + 1), GATES - 1).astype(np.int32)
+        self.gates = np.minimum(np.log2(seen + 1), GATES - 1).astype(np.int8)
 
     def run(self, texts: list[bytes], learn: bool) -> np.ndarray:
         """Log10 probability of each text, end included; with ``learn``, update the model on the way."""
         data = np.frombuffer(b"".join(x for t in texts for x in (t, END)), dtype=np.uint8)
         ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1)
+        begins = np.concatenate([[0], ends])
         scores = np.zeros(len(texts))
-        start = 0
+        fresh = np.zeros(self.counts.size, dtype=np.float32) if learn else None
+        start = unused = 0
+        if not hasattr(self, "odds"):
+            self._prepare()
         while start < len(data):
-            if learn or not hasattr(self, "odds"):
-                self._prepare()
             stop = min(len(data), start + (int(min(WORK_BYTES, max(FIRST_BYTES, self.learned))) if learn else WORK_BYTES))
             back = max(0, start - LONGEST)
             text = np.searchsorted(ends, np.arange(back, stop), side="right")
-            begin = np.maximum(np.concatenate([[0], ends])[text] - back, 0)
-            slots = self._contexts(data[back:stop], begin)[:, start - back:]
-            scores += np.bincount(text[start - back:], self._predict(data[start:stop], slots, learn), len(texts))
+            slots = self._contexts(data[back:stop], np.maximum(begins[text] - back, 0))[:, start - back:]
+            first = text[start - back]
+            logs = self._predict(data[start:stop], slots, text[start - back:] - first, fresh)
+            scores[first:first + len(logs)] += logs
+            if learn:
+                self.learned += stop - start
+                unused += stop - start
+                if stop == len(data) or unused >= min(FRESH_BYTES, self.learned / 2):
+                    self.counts += fresh.reshape(-1, 2)
+                    fresh[:] = unused = 0
+                    self._prepare()
             start = stop
         return scores
 
-    def _predict(self, data: np.ndarray, slots: np.ndarray, learn: bool) -> np.ndarray:
-        """Log10 probability of each byte."""
-        node = np.ones(len(data), dtype=np.int32)
-        chance = np.ones(len(data), dtype=np.float32)
+    def _predict(self, data: np.ndarray, slots: np.ndarray, text: np.ndarray, fresh: np.ndarray | None) -> np.ndarray:
+        """Log10 probability of each text's bytes; with ``fresh``, learn from them and count their bits there."""
+        at, node, bit = self.code.bits(data)
+        slots = [s[at] ^ node for s in slots]
+        odds = np.stack([self.odds.take(s, mode="clip") for s in slots]).astype(np.float32)
+        odds *= np.float32(1 / ODDS_STEPS)
+        gate = self.gates[slots[WORD] - (WORD << SLOT_BITS)].astype(np.int64)
         weights = self.weights.astype(np.float32)
-        seen = []
-        for shift in range(7, -1, -1):
-            bit = (data >> shift) & 1
-            slot = slots ^ node
-            odds = self.odds.take(slot)
-            gate = self.gates.take(slot[WORD] - (WORD << SLOT_BITS))
-            mixed = odds[0] * weights[0].take(gate)
-            for i in range(1, PREDICTORS):
-                mixed += odds[i] * weights[i].take(gate)
-            np.clip(mixed, -8, 8, out=mixed)
-            step = gate * STEPS + ((mixed + 8) * ((STEPS - 1) / 16) + 0.5).astype(np.int32)
-            p = 1 / (1 + np.exp(-mixed))
-            weight = 0.5 / (self.outcomes.sum(axis=1) + 20)  # the mean of p and of the outcomes with 20 times p
-            refined = p * (0.5 + 20 * weight).astype(np.float32).take(step) + (
-                self.outcomes[:, 1] * weight).astype(np.float32).take(step)
-            chance *= np.where(bit == 1, refined, 1 - refined)
-            if learn:
-                seen.append(2 * slot + bit)
-                self.outcomes += np.bincount(2 * step + bit, minlength=self.outcomes.size).reshape(-1, 2)
-                wrong = bit - p
-                size = np.bincount(gate, minlength=GATES) + 100
-                for i in range(PREDICTORS):
-                    self.weights[i] += 0.1 * np.bincount(gate, odds[i] * wrong, GATES) / size
-                weights = self.weights.astype(np.float32)
-            node = 2 * node + bit
-        for i in range(PREDICTORS) if learn else ():
-            here = np.concatenate([s[i] for s in seen]) - (2 * i << SLOT_BITS)
-            self.counts[i << SLOT_BITS:(i + 1) << SLOT_BITS] += np.bincount(here, minlength=2 << SLOT_BITS).reshape(-1, 2)
-        self.learned += len(data) * learn
-        return np.log10(chance)
+        mixed = odds[0] * weights[0][gate]
+        for i in range(1, PREDICTORS):
+            mixed += odds[i] * weights[i][gate]
+        np.clip(mixed, -8, 8, out=mixed)
+        step = gate * STEPS + ((mixed + 8) * ((STEPS - 1) / 16) + 0.5).astype(np.int64)
+        p = 1 / (1 + np.exp(-mixed))
+        weight = 0.5 / (self.outcomes.sum(axis=1) + 20)  # the mean of p and of the outcomes with 20 times p
+        refined = p * (0.5 + 20 * weight).astype(np.float32)[step] + (self.outcomes[:, 1] * weight).astype(np.float32)[step]
+        chance = np.abs(refined - (1 - bit).astype(np.float32))
+        if fresh is not None:
+            self.outcomes += np.bincount(2 * step + bit, minlength=self.outcomes.size).reshape(-1, 2)
+            wrong = bit.astype(np.float32) - p
+            size = np.bincount(gate, minlength=GATES) + 100
+            self.weights += 0.1 * ((odds * wrong) @ np.eye(GATES, dtype=np.float32)[gate]) / size
+            one = np.ones(len(bit), dtype=np.float32)
+            for slot in slots:
+                np.add.at(fresh, 2 * slot + bit, one)
+        return np.bincount(text[at], np.log(chance)) / np.log(10)
 
     def parts(self) -> Iterator[tuple[int, bytes]]:
         """The model as numbered arrays whose sums over several models make their average."""
@@ -141,9 +187,9 @@ class Mixer:
         return np.frombuffer(data, dtype=np.float32 if part >= 0 else np.float64)
 
     @classmethod
-    def from_parts(cls, parts: dict[int, bytes]) -> Mixer:
-        """A model from such sums."""
-        model = cls()
+    def from_parts(cls, parts: dict[int, bytes], code: ByteCode | None = None) -> Mixer:
+        """A model from such sums, made with ``code``."""
+        model = cls(code)
         if parts:
             model.counts = np.concatenate([cls.numbers(i, parts[i]) for i in range(len(parts) - 1)]).reshape(-1, 2)
             small = cls.numbers(-1, parts[-1])
@@ -163,14 +209,14 @@ def whole_text(text: str) -> bytes:
     return b" ".join(words_of_text(text))
 
 
-def fit_mixer(docs: DataFrame) -> Mixer:
-    """Learn from every ``text`` of ``docs``.
+def fit_mixer(docs: DataFrame, code: ByteCode) -> Mixer:
+    """Learn from every ``text`` of ``docs``, whose bytes ``code`` turns into bits.
 
     Every task learns from its own texts; their models are averaged. What they send is of
     fixed size, and is added up part by part. There are as many tasks as can run at once.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Mixer()
+        model = Mixer(code)
         for batch in blocks(batches, "text"):
             model.run([whole_text(t) for t in texts_of(batch, "text")], learn=True)
         if model.learned:
@@ -190,7 +236,7 @@ def fit_mixer(docs: DataFrame) -> Mixer:
     schema = "part int, data binary"
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     parts = docs.select("text").coalesce(tasks).mapInArrow(learn, schema).repartition("part").mapInArrow(add, schema)
-    return Mixer.from_parts({r["part"]: bytes(r["data"]) for r in parts.toLocalIterator()})
+    return Mixer.from_parts({r["part"]: bytes(r["data"]) for r in parts.toLocalIterator()}, code)
 
 
 class Lexicon:
@@ -246,10 +292,12 @@ def score_texts(df: DataFrame, training: str, frequent: float = 1e-6, key: str =
 
     words = materialize(docs.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = spark.sparkContext.broadcast(fit_mixer(docs.where("trains")))
     scored = words.withColumn("base", F.log10((F.col("n") + 0.1) / (total + 0.1 * (distinct + 1))))
     common = scored.where(F.col("n") >= max(1.0, frequent * total)).toArrow()
-    table = spark.sparkContext.broadcast(Lexicon(common["word"].cast(pa.binary()).to_pylist(), common["base"].to_numpy()))
+    spellings = common["word"].cast(pa.binary()).to_pylist()
+    table = spark.sparkContext.broadcast(Lexicon(spellings, common["base"].to_numpy()))
+    code = ByteCode.of_words(spellings, common["n"].to_numpy())
+    model = spark.sparkContext.broadcast(fit_mixer(docs.where("trains"), code))
     head = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("tokens", T.LongType()),
                          T.StructField("bytes", T.LongType()), T.StructField("known", T.LongType()),
                          T.StructField("base", T.DoubleType()), T.StructField("score", T.DoubleType())])

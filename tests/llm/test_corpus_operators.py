@@ -273,6 +273,16 @@ def test_language_model_is_a_distribution(spark):
     assert nothing[0].train_tokens == 0 and np.isfinite(nothing[0].score)
 
 
+def test_language_model_predicts_few_bits_for_common_bytes():
+    words = [b"", *(w.encode() for w in sentences(random.Random(3), 200).split())]
+    code = lm.ByteCode.of_words(words, np.ones(len(words), dtype=np.int64))
+    data = np.frombuffer(b" ".join(words), dtype=np.uint8)
+    assert len(code.bits(data)[0]) < 5 * len(data)
+    _, nodes, bits = code.bits(np.arange(256))
+    codes = np.split(2 * nodes + bits, np.cumsum(code.lengths)[:-1])
+    assert len({tuple(c) for c in codes}) == 256 and np.isclose((0.5 ** code.lengths).sum(), 1)
+
+
 def test_language_model_reads_words_in_their_order(spark):
     rng = random.Random(13)
     words = sentences(rng, 40, n=99).split()
