@@ -44,10 +44,19 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "observations")
 
 
+# Parts that each input split's readings are compared in, so that a task's share stays small whatever the input's size.
+PARTS_PER_SPLIT = 8
+
+
 def distinct_readings(obs: DataFrame) -> DataFrame:
     """One copy of each distinct reading row (all fields, nested ones and the whole
-    weather list in order; nulls compare equal)."""
-    return obs.dropDuplicates()
+    weather list in order; nulls compare equal).
+
+    Equal rows meet by a hash of the whole row, in as many tasks as the input's size asks for.
+    """
+    parts = PARTS_PER_SPLIT * max(1, obs.rdd.getNumPartitions())
+    hashed = obs.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in obs.columns]))
+    return hashed.repartition(parts, "_hash").dropDuplicates().drop("_hash")
 
 
 def leading_condition(obs_weather: str = "weather"):

@@ -110,3 +110,8 @@ def test_place_coverage_matches_direct_computation(spark, readings, bucket):
         gaps = [b - a for a, b in zip(times, times[1:])]
         expected[pid] = (len(times), max(gaps) if gaps else 0)
     assert got == expected
+
+
+def test_distinct_readings_are_shared_out_by_the_size_of_the_input(spark):
+    obs = read_table(spark, data_root("odd"), "observations").repartition(12)
+    assert Ob.distinct_readings(obs).rdd.getNumPartitions() == 12 * Ob.PARTS_PER_SPLIT
