@@ -93,21 +93,22 @@ def nearest(points: DataFrame, sources: DataFrame, by: Sequence[str], key: str,
     by = list(by)
     places = sources.groupBy(*by, F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).agg(F.min(key).alias("_source"))
     places = materialize(places)
+    # places and points may be many, so joins send neither to all tasks through the driver
     left = materialize(points.join(places.select(*by).distinct(), by, "left_semi").select(*by, key, "lat", "lon"))
     found = None
     for width in WIDTHS[first_width(places, by):]:
         spread = around(left, width)
-        pairs = spread.join(with_cube(places, width), [*by, "_x", "_y", "_z"]).withColumn(
+        pairs = spread.join(with_cube(places, width).hint("merge"), [*by, "_x", "_y", "_z"]).withColumn(
             "_km", distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")))
         # a cube's width is a straight line, and never longer than the way over the surface
         reach = EARTH_KM * width - tie_km if width < WIDTHS[-1] else float("inf")
         least = pairs.groupBy(*by, key).agg(F.min("_km").alias("_least")).where(F.col("_least") < reach)
-        best = (pairs.join(least, [*by, key]).where(F.col("_km") < F.col("_least") + tie_km)
+        best = (pairs.join(least.hint("merge"), [*by, key]).where(F.col("_km") < F.col("_least") + tie_km)
                 .groupBy(*by, key).agg(F.min_by(F.struct("_source", "_km"), "_source").alias("_pick"))
                 .select(*by, key, F.col("_pick._source").alias(source_key), F.col("_pick._km").alias("distance_km")))
         best = materialize(best)
         found = best if found is None else found.unionByName(best)
-        left = materialize(left.join(best.select(*by, key), [*by, key], "left_anti"))
+        left = materialize(left.join(best.select(*by, key).hint("merge"), [*by, key], "left_anti"))
         if left.isEmpty():
             break
     return found

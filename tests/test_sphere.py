@@ -5,6 +5,7 @@ import pytest
 
 from quayside.operators import sphere
 from quayside.plans import forecast as Fc
+from quayside.workspace import materialize
 from tests.conftest import data_root
 from tests.oracle import assert_matches
 
@@ -41,3 +42,17 @@ def test_nearest_equals_all_distances(spark, monkeypatch, crowd):
         away = {s[1]: km(p, s[2:]) for s in sources if s[0] == day}
         best = min(s for s, d in away.items() if d < min(away.values()) + 0.001)
         assert got[day, i][0] == best and got[day, i][1] == pytest.approx(away[best], abs=1e-6)
+
+
+def test_nearest_spreads_its_joins_over_tasks(spark, monkeypatch):
+    plans = []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(sphere, "materialize", keep)
+    points = spark.range(50).selectExpr("id", "1 AS day", "id * 1.0D AS lat", "id * 2.0D AS lon")
+    assert sphere.nearest(points, points.where("id % 5 = 0"), ["day"], "id").count() == 50
+    joins = [line for plan in plans for line in plan.splitlines() if "Join Inner" in line or "Join LeftAnti" in line]
+    assert joins and all("strategy=merge" in line for line in joins)
