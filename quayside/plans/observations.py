@@ -9,7 +9,7 @@ all columns, which spreads even the busiest place evenly over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.json import element_field
@@ -219,18 +219,30 @@ def dashboard_cube(obs: DataFrame, locations: DataFrame) -> DataFrame:
     """Readings by country, month and weather condition, with every subtotal.
 
     A column that a row is not grouped by is null and its ``all_`` flag is true; with a false flag, null is a group
-    of its own. Equal temperatures of a place are counted first, so the subtotals are made from fewer rows, and a
-    median holds one number for each distinct temperature.
+    of its own. Temperatures and places are counted apart: subtotals are made from each group's distinct temperatures
+    and from its distinct places, not from their combinations, and each median from one number for each temperature.
     """
     by = ["country_code", "month", "weather_condition"]
+    flags = ["all_countries", "all_months", "all_conditions"]
     countries = locations.select(F.col("location_id").alias("id"), "country_code")
-    rows = (distinct_readings(obs).where(F.col("dt").isNotNull()).join(countries, "id", "left")
-            .select("id", "country_code", F.trunc(utc_date(F.col("dt")), "month").cast("date").alias("month"),
-                    leading_condition().alias("weather_condition"), F.col("main.temp").alias("temp")))
-    counted = rows.groupBy(*by, "id", "temp").agg(F.count("*").alias("n"))
-    return (counted.cube(*by)
-            .agg(*[F.grouping(c).cast("boolean").alias(a) for c, a in zip(by, ["all_countries", "all_months", "all_conditions"])],
-                 F.sum("n").alias("readings"), F.count_distinct("id").alias("places"),
+    rows = (distinct_readings(obs).where(F.col("dt").isNotNull())
+            .groupBy("id", F.trunc(utc_date(F.col("dt")), "month").cast("date").alias("month"),
+                     leading_condition().alias("weather_condition"), F.col("main.temp").alias("temp"))
+            .agg(F.count("*").alias("n")).join(countries, "id", "left"))
+    # both are read below, so readings are compared once
+    counted = materialize(rows.select(*by, "id", "temp", "n"))
+
+    def subtotals(what: str, n: Column) -> DataFrame:
+        sets = [[c for i, c in enumerate(by) if not left_out >> i & 1] + [what] for left_out in range(2 ** len(by))]
+        return (counted.groupBy(*by, what).agg(n.alias("n")).groupingSets([[F.col(c) for c in s] for s in sets], *by, what)
+                .agg(*[F.grouping(c).cast("boolean").alias(flag) for c, flag in zip(by, flags)], F.sum("n").alias("n")))
+
+    temperatures = subtotals("temp", F.sum("n")).select(*by, *flags, "temp", "n", F.lit(0).alias("place"))
+    places = subtotals("id", F.lit(0)).select(
+        *by, *flags, F.lit(None).cast("double").alias("temp"), F.lit(0).cast("long").alias("n"),
+        F.col("id").isNotNull().cast("int").alias("place"))
+    return (temperatures.unionByName(places).groupBy(*by, *flags)
+            .agg(F.sum("n").alias("readings"), F.sum("place").alias("places"),
                  F.percentile("temp", 0.5, F.col("n")).alias("median_temp_k"), F.max("temp").alias("max_temp_k")))
 
 

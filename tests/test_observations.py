@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -115,3 +116,12 @@ def test_place_coverage_matches_direct_computation(spark, readings, bucket):
 def test_distinct_readings_are_shared_out_by_the_size_of_the_input(spark):
     obs = read_table(spark, data_root("odd"), "observations").repartition(12)
     assert Ob.distinct_readings(obs).rdd.getNumPartitions() == 12 * Ob.PARTS_PER_SPLIT
+
+
+def test_subtotals_are_not_made_from_every_temperature_of_every_place(spark):
+    root = data_root("sf0.001")
+    cube = Ob.dashboard_cube(read_table(spark, root, "observations"), read_table(spark, root, "locations"))
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand" in line]
+    assert len(repeated) == 2
+    assert not any(re.search(r"\bid#", line) and re.search(r"\btemp#", line) for line in repeated)
