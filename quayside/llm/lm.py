@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -19,26 +19,33 @@ from quayside.workspace import materialize
 
 #: Counters of each predictor; contexts that meet in one are told apart by the mixing only.
 SLOT_BITS = 20
-#: Bytes before the next one that the first predictors see, over word borders. One more sees the
-#: word so far, and the last the word before as well; none sees more than LONGEST bytes.
-ORDERS = (1, 2, 4, 6)
-PREDICTORS = len(ORDERS) + 2
-WORD = len(ORDERS)
+#: Contexts: none, one or two words before the next one; within a spelt word, its last letter, its last three, and all
+#: of it so far. None sees more than LONGEST symbols.
+PREDICTORS = 3
 LONGEST = 255
-GATES = 12
+#: The predictor whose experience picks the weights, in so many steps, apart for letters and for words.
+GATE, EXPERIENCES = 1, 12
+GATES = 2 * EXPERIENCES
 #: Log-odds are kept in this many steps for each unit, a byte each, so that a core's cache holds more of them.
 ODDS_STEPS = 12
-#: Steps of the last refinement over a prediction's log-odds, from -8 to 8.
-STEPS = 33
-#: Ends a text; UTF-8 never has this byte.
+#: Levels of a prediction's log-odds, from -8 to 8, and their chances. The last refinement takes them in coarser steps.
+LEVELS, STEPS = 512, 33
+CHANCES = 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS + 1)))
+FIRST_LEVELS = np.maximum(np.arange(STEPS) * 16 - 8, 0)
+#: Ends a text where bytes are counted; UTF-8 never has this byte.
 END = b"\xff"
-#: Bytes predicted at once, which fit a core's cache, and those before a model has learnt anything.
-WORK_BYTES, FIRST_BYTES = 1 << 15, 1 << 11
-#: Bytes learnt at most before predictions use them.
-FRESH_BYTES = 1 << 20
-#: Powers of an odd number and of its inverse: hashes of any run of bytes from one running sum.
+#: Symbols below this are letters, and then come the mark of a spelt word, a text's end, and common words.
+LETTERS = 256
+SPELT, TEXT_END, FIRST_WORD = range(LETTERS, LETTERS + 3)
+#: Words that have a symbol of their own, at most, and how often they occur, at least. Letters are learnt from the others.
+COMMON_WORDS, COMMON_COUNT = 1 << 18, 3
+#: Symbols predicted at once, which fit a core's cache, and those before a model has learnt anything.
+WORK_SYMBOLS, FIRST_SYMBOLS = 1 << 13, 1 << 10
+#: Symbols learnt at most before predictions use them.
+FRESH_SYMBOLS = 1 << 20
+#: Powers of an odd number and of its inverse: hashes of any run of symbols from one running sum.
 BASE = 0x9E3779B97F4A7C15
-POWERS, INVERSES = (np.cumprod(np.full(WORK_BYTES + LONGEST + 1, x, dtype=np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
+POWERS, INVERSES = (np.cumprod(np.full(WORK_SYMBOLS + LONGEST + 1, x, dtype=np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
 
 
 class ByteCode:
@@ -49,7 +56,7 @@ class ByteCode:
     """
 
     def __init__(self, counts: np.ndarray):
-        shares = counts + counts.sum() / (1 << 14) + 1  # a floor, which also bounds the longest code
+        shares = counts + counts.sum() / (64 * len(counts)) + 1  # a floor, which also bounds the longest code
         heap = [(n, byte, [byte]) for byte, n in enumerate(shares.tolist())]
         heapq.heapify(heap)
         codes: list[list[int]] = [[] for _ in heap]
@@ -75,20 +82,51 @@ class ByteCode:
         lengths = self.lengths[data]
         at = np.repeat(np.arange(len(data)), lengths)
         first = self.starts[data] - (np.cumsum(lengths) - lengths)
-        steps = self.steps[first[at] + np.arange(len(at))]
+        steps = self.steps.take(first.take(at) + np.arange(len(at)))
         return at, steps >> 1, steps & 1
 
 
+class TextCode(ByteCode):
+    """A prefix code for words, so that a common word takes few bits. Other words are spelt with a code for letters.
+
+    A text becomes symbols: one for each common word, and for any other word SPELT, its bytes and a space.
+    """
+
+    def __init__(self, words: Sequence[bytes] = (), counts: Sequence[int] = ()):
+        held = sorted(((-n, w) for w, n in zip(words, counts) if w and n >= COMMON_COUNT))[:COMMON_WORDS]
+        self.index = {b"": TEXT_END} | {w: FIRST_WORD + i for i, (_, w) in enumerate(held)}
+        number = dict(zip(words, counts))
+        spelt = [w for w in words if w not in self.index]
+        letters = ByteCode.of_words(spelt, np.array([number[w] for w in spelt], dtype=np.int64))
+        whole = ByteCode(np.array([sum(number[w] for w in spelt), number.get(b"", 0), *(-n for n, _ in held)]))
+        self.lengths = np.concatenate([letters.lengths, whole.lengths])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.steps = np.concatenate([letters.steps, whole.steps + 2 * LETTERS])
+
+    def symbols(self, words: list[bytes]) -> np.ndarray:
+        """The symbols of texts, given as the words of all, each text's followed by an empty one."""
+        symbols = np.fromiter(map(self.index.get, words, repeat(SPELT)), dtype=np.int64, count=len(words))
+        rare = np.flatnonzero(symbols == SPELT)
+        spelt = [words[i] + b" " for i in rare.tolist()]
+        lengths = np.ones(len(words), dtype=np.int64)
+        lengths[rare] += np.fromiter(map(len, spelt), dtype=np.int64, count=len(spelt))
+        letters = np.ones(lengths.sum(), dtype=bool)
+        letters[np.cumsum(lengths) - lengths] = False
+        symbols = np.repeat(symbols, lengths)
+        symbols[letters] = np.frombuffer(b"".join(spelt), dtype=np.uint8)
+        return symbols
+
+
 class Mixer:
     """Predicts texts bit by bit and learns from each run of bytes after predicting it.
 
-    Every context keeps counts of zeros and ones for each node of the bytes' code. Their log-odds
-    are summed by weights that a gate picks: how often the word so far was seen.
+    Every context keeps counts of zeros and ones for each node of the texts' code. Their log-odds
+    are summed by weights that a gate picks: how often the word before was seen there.
     The mixed prediction is refined by how such predictions turned out before.
     """
 
-    def __init__(self, code: ByteCode | None = None) -> None:
-        self.code = code or ByteCode(np.zeros(256))
+    def __init__(self, code: TextCode | None = None) -> None:
+        self.code = code or TextCode()
         self.counts = np.zeros((PREDICTORS << SLOT_BITS, 2), dtype=np.float32)
         self.weights = np.full((PREDICTORS, GATES), 0.3)
         self.outcomes = np.zeros((GATES * STEPS, 2))
@@ -96,13 +134,16 @@ class Mixer:
 
     @staticmethod
     def _contexts(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """First counter of each predictor for every byte; ``begin`` is where the byte's text begins."""
+        """First counter of each predictor for every symbol; ``begin`` is where the symbol's text begins."""
         at = np.arange(len(data))
-        sums = np.cumsum((data + np.uint64(1)) * POWERS[:len(data)], dtype=np.uint64)
+        sums = np.cumsum((data + 1).astype(np.uint64) * POWERS[:len(data)], dtype=np.uint64)
         sums = np.concatenate([np.zeros(1, dtype=np.uint64), sums[:-1]])
-        word = np.maximum.accumulate(np.where(data == 32, at + 1, 0))
-        word = np.maximum(np.concatenate([[0], word[:-1]]), begin)
-        starts = [*(at - order for order in ORDERS), word, word[np.maximum(word - 1, begin)]]
+        word = np.where((data == 32) | (data > SPELT), at + 1, 0)  # a word begins after a space or a whole word
+        word = np.maximum(np.maximum.accumulate(np.concatenate([[0], word[:-1]])), begin)
+        before = word[np.maximum(word - 1, begin)]
+        spelt = at > word
+        starts = [np.maximum(at - 1, word), np.where(spelt, np.maximum(at - 3, word), before),
+                  np.where(spelt, word, before[np.maximum(word - 1, begin)])]
         slots = np.empty((PREDICTORS, len(data)), dtype=np.int64)
         for i, start in enumerate(starts):
             start = np.maximum(np.maximum(start, at - LONGEST), begin)
@@ -113,66 +154,85 @@ class Mixer:
         return slots
 
     def _prepare(self) -> None:
-        """Log-odds of all counters, and the gate that the word so far opens."""
+        """Log-odds of all counters, and the gates that experience opens."""
         odds = np.log((self.counts[:, 1] + np.float32(0.2)) / (self.counts[:, 0] + np.float32(0.2)))
         self.odds = np.clip(np.rint(odds * ODDS_STEPS), -127, 127).astype(np.int8)
-        seen = self.counts[WORD << SLOT_BITS:(WORD + 1) << SLOT_BITS].sum(axis=1)
-        self.gates = np.minimum(np.log2(seen + 1), GATES - 1).astype(np.int8)
+        seen = self.counts[GATE << SLOT_BITS:(GATE + 1) << SLOT_BITS].sum(axis=1)
+        self.gates = np.minimum(np.log2(seen + 1), EXPERIENCES - 1).astype(np.int8)
 
     def run(self, texts: list[bytes], learn: bool) -> np.ndarray:
-        """Log10 probability of each text, end included; with ``learn``, update the model on the way."""
-        data = np.frombuffer(b"".join(x for t in texts for x in (t, END)), dtype=np.uint8)
-        ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1)
+        """Log10 probability of each text, end included; with ``learn``, update the model instead."""
+        return self.read([w for t in texts for w in (*t.split(), b"")], learn)
+
+    def read(self, words: list[bytes], learn: bool) -> np.ndarray:
+        """The same for texts given as the words of all, each text's followed by an empty one."""
+        data = self.code.symbols(words)
+        ends = np.flatnonzero(data == TEXT_END) + 1
         begins = np.concatenate([[0], ends])
-        scores = np.zeros(len(texts))
+        scores = np.zeros(len(ends))
         fresh = np.zeros(self.counts.size, dtype=np.float32) if learn else None
         start = unused = 0
         if not hasattr(self, "odds"):
             self._prepare()
+        logs = self._logs()
         while start < len(data):
-            stop = min(len(data), start + (int(min(WORK_BYTES, max(FIRST_BYTES, self.learned))) if learn else WORK_BYTES))
+            stop = min(len(data), start + (int(min(WORK_SYMBOLS, max(FIRST_SYMBOLS, self.learned))) if learn else WORK_SYMBOLS))
             back = max(0, start - LONGEST)
             text = np.searchsorted(ends, np.arange(back, stop), side="right")
             slots = self._contexts(data[back:stop], np.maximum(begins[text] - back, 0))[:, start - back:]
-            first = text[start - back]
-            logs = self._predict(data[start:stop], slots, text[start - back:] - first, fresh)
-            scores[first:first + len(logs)] += logs
             if learn:
+                self._learn(data[start:stop], slots, fresh)
                 self.learned += stop - start
                 unused += stop - start
-                if stop == len(data) or unused >= min(FRESH_BYTES, self.learned / 2):
+                if stop == len(data) or unused >= min(FRESH_SYMBOLS, self.learned / 2):
                     self.counts += fresh.reshape(-1, 2)
                     fresh[:] = unused = 0
                     self._prepare()
+            else:
+                bit, gate, level, _, _ = self._mix(data[start:stop], slots)
+                chances = logs.take(2 * (gate * (LEVELS + 1) + level) + bit)
+                here = text[start - back:]
+                firsts = np.flatnonzero(np.diff(here, prepend=-1))
+                bits = self.code.lengths[data[start:stop]]
+                scores[here[firsts]] += np.add.reduceat(chances, (np.cumsum(bits) - bits)[firsts])
             start = stop
         return scores
 
-    def _predict(self, data: np.ndarray, slots: np.ndarray, text: np.ndarray, fresh: np.ndarray | None) -> np.ndarray:
-        """Log10 probability of each text's bytes; with ``fresh``, learn from them and count their bits there."""
+    def _mix(self, data: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For every bit of the symbols: its value, gate, mixed log-odds as a level, counters and their log-odds."""
         at, node, bit = self.code.bits(data)
-        slots = [s[at] ^ node for s in slots]
-        odds = np.stack([self.odds.take(s, mode="clip") for s in slots]).astype(np.float32)
-        odds *= np.float32(1 / ODDS_STEPS)
-        gate = self.gates[slots[WORD] - (WORD << SLOT_BITS)].astype(np.int64)
-        weights = self.weights.astype(np.float32)
-        mixed = odds[0] * weights[0][gate]
-        for i in range(1, PREDICTORS):
-            mixed += odds[i] * weights[i][gate]
-        np.clip(mixed, -8, 8, out=mixed)
-        step = gate * STEPS + ((mixed + 8) * ((STEPS - 1) / 16) + 0.5).astype(np.int64)
-        p = 1 / (1 + np.exp(-mixed))
-        weight = 0.5 / (self.outcomes.sum(axis=1) + 20)  # the mean of p and of the outcomes with 20 times p
-        refined = p * (0.5 + 20 * weight).astype(np.float32)[step] + (self.outcomes[:, 1] * weight).astype(np.float32)[step]
-        chance = np.abs(refined - (1 - bit).astype(np.float32))
-        if fresh is not None:
-            self.outcomes += np.bincount(2 * step + bit, minlength=self.outcomes.size).reshape(-1, 2)
-            wrong = bit.astype(np.float32) - p
-            size = np.bincount(gate, minlength=GATES) + 100
-            self.weights += 0.1 * ((odds * wrong) @ np.eye(GATES, dtype=np.float32)[gate]) / size
-            one = np.ones(len(bit), dtype=np.float32)
-            for slot in slots:
-                np.add.at(fresh, 2 * slot + bit, one)
-        return np.bincount(text[at], np.log(chance)) / np.log(10)
+        counters = [s.take(at) for s in slots]
+        for c in counters:
+            c ^= node
+        odds = [self.odds.take(c) for c in counters]
+        gate = self.gates.take(counters[GATE] - (GATE << SLOT_BITS)) + EXPERIENCES * (node >= LETTERS)
+        mixed = np.full(len(bit), LEVELS / 2 + 0.5, dtype=np.float32)
+        for weights, o in zip((self.weights * (LEVELS / 16 / ODDS_STEPS)).astype(np.float32), odds):
+            mixed += weights.take(gate) * o
+        return bit, gate, np.clip(mixed, 0, LEVELS, out=mixed).astype(np.int64), counters, odds
+
+    def _learn(self, data: np.ndarray, slots: np.ndarray, fresh: np.ndarray) -> None:
+        """Move weights towards what would have predicted the symbols better, and count their bits in ``fresh``."""
+        bit, gate, level, counters, odds = self._mix(data, slots)
+        outcome = 2 * (gate * (LEVELS + 1) + level) + bit
+        seen = np.bincount(outcome, minlength=2 * GATES * (LEVELS + 1)).reshape(GATES, LEVELS + 1, 2)
+        self.outcomes += np.add.reduceat(seen, FIRST_LEVELS, axis=1).reshape(-1, 2)
+        wrong = np.stack([-CHANCES, 1 - CHANCES], axis=1).ravel().take(2 * level + bit)
+        size = (np.bincount(gate, minlength=GATES) + 100) * ODDS_STEPS
+        self.weights += 0.1 * np.stack([np.bincount(gate, o * wrong, GATES) for o in odds]) / size
+        one = np.ones(len(bit), dtype=np.float32)
+        for c in counters:
+            c += c
+            c += bit
+            np.add.at(fresh, c, one)
+
+    def _logs(self) -> np.ndarray:
+        """Log10 probability of both values of a bit for each gate and level."""
+        ones, seen = self.outcomes[:, 1].reshape(GATES, STEPS), self.outcomes.sum(axis=1).reshape(GATES, STEPS)
+        step = np.searchsorted(FIRST_LEVELS, np.arange(LEVELS + 1), side="right") - 1
+        # the mean of the mixed chance and of the outcomes with 20 times that chance
+        one = (CHANCES + (ones[:, step] + 20 * CHANCES) / (seen[:, step] + 20)) / 2
+        return np.log10(np.stack([1 - one, one], axis=2)).ravel()
 
     def parts(self) -> Iterator[tuple[int, bytes]]:
         """The model as numbered arrays whose sums over several models make their average."""
@@ -187,7 +247,7 @@ class Mixer:
         return np.frombuffer(data, dtype=np.float32 if part >= 0 else np.float64)
 
     @classmethod
-    def from_parts(cls, parts: dict[int, bytes], code: ByteCode | None = None) -> Mixer:
+    def from_parts(cls, parts: dict[int, bytes], code: TextCode | None = None) -> Mixer:
         """A model from such sums, made with ``code``."""
         model = cls(code)
         if parts:
@@ -204,13 +264,8 @@ def words_of_text(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def whole_text(text: str) -> bytes:
-    """What the model reads: all words of a text in their order, with a space between them."""
-    return b" ".join(words_of_text(text))
-
-
-def fit_mixer(docs: DataFrame, code: ByteCode) -> Mixer:
-    """Learn from every ``text`` of ``docs``, whose bytes ``code`` turns into bits.
+def fit_mixer(docs: DataFrame, code: TextCode) -> Mixer:
+    """Learn from every ``text`` of ``docs``, which ``code`` turns into bits.
 
     Every task learns from its own texts; their models are averaged. What they send is of
     fixed size, and is added up part by part. There are as many tasks as can run at once.
@@ -218,7 +273,7 @@ def fit_mixer(docs: DataFrame, code: ByteCode) -> Mixer:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Mixer(code)
         for batch in blocks(batches, "text"):
-            model.run([whole_text(t) for t in texts_of(batch, "text")], learn=True)
+            model.run([t.encode().lower() for t in texts_of(batch, "text")], learn=True)
         if model.learned:
             for number, data in model.parts():
                 yield pa.RecordBatch.from_arrays([pa.array([number], type=pa.int32()), pa.array([data], type=pa.binary())],
@@ -296,7 +351,7 @@ def score_texts(df: DataFrame, training: str, frequent: float = 1e-6, key: str =
     common = scored.where(F.col("n") >= max(1.0, frequent * total)).toArrow()
     spellings = common["word"].cast(pa.binary()).to_pylist()
     table = spark.sparkContext.broadcast(Lexicon(spellings, common["base"].to_numpy()))
-    code = ByteCode.of_words(spellings, common["n"].to_numpy())
+    code = TextCode(spellings, common["n"].to_pylist())
     model = spark.sparkContext.broadcast(fit_mixer(docs.where("trains"), code))
     head = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("tokens", T.LongType()),
                          T.StructField("bytes", T.LongType()), T.StructField("known", T.LongType()),
@@ -311,7 +366,7 @@ def score_texts(df: DataFrame, training: str, frequent: float = 1e-6, key: str =
             flat, at, text, counts = lexicon.look_up(texts)
             rare = np.flatnonzero(at == len(lexicon.index))
             sums = [np.bincount(text, x, len(texts)) for x in (at < len(lexicon.index), lexicon.base[at])]
-            score = model.value.run([whole_text(t) for t in texts], learn=False)
+            score = model.value.read(flat, learn=False)
             # a text's totals go with a row of their own, whose word has a space and so joins nothing
             rows = np.concatenate([np.arange(len(texts)), text[rare]])
             heads = pa.StructArray.from_arrays(

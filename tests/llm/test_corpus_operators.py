@@ -283,6 +283,20 @@ def test_language_model_predicts_few_bits_for_common_bytes():
     assert len({tuple(c) for c in codes}) == 256 and np.isclose((0.5 ** code.lengths).sum(), 1)
 
 
+def test_language_model_predicts_common_words_whole():
+    code = lm.TextCode([b"", b"common", b"word", b"rare"], [50, 90, 80, 1])
+    symbols = code.symbols([b"common", b"rare", b"", b"", b"word", b""]).tolist()
+    assert symbols == [lm.FIRST_WORD, lm.SPELT, *b"rare ", lm.TEXT_END, lm.TEXT_END, lm.FIRST_WORD + 1, lm.TEXT_END]
+    assert len(code.bits(np.array([lm.FIRST_WORD]))[0]) <= 2
+    codes = [tuple(2 * n + b for _, n, b in zip(*code.bits(np.array([i])))) for i in range(len(code.lengths))]
+    assert len(set(codes)) == len(codes)
+    # a text's score does not depend on the texts around it
+    model = lm.Mixer(code)
+    texts = [b"common word", b"", b"rare word common rare", b"word " * 300, b"x" * 9000]
+    model.run(texts * 20, learn=True)
+    assert np.allclose(model.run(texts, learn=False), [model.run([t], learn=False)[0] for t in texts])
+
+
 def test_language_model_reads_words_in_their_order(spark):
     rng = random.Random(13)
     words = sentences(rng, 40, n=99).split()
