@@ -48,15 +48,19 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
 PARTS_PER_SPLIT = 8
 
 
+def task_parts(obs: DataFrame) -> int:
+    """How many tasks the readings' size asks for, whatever number the session sets for shuffles."""
+    return PARTS_PER_SPLIT * max(1, obs.rdd.getNumPartitions())
+
+
 def distinct_readings(obs: DataFrame) -> DataFrame:
     """One copy of each distinct reading row (all fields, nested ones and the whole
     weather list in order; nulls compare equal).
 
     Equal rows meet by a hash of the whole row, in as many tasks as the input's size asks for.
     """
-    parts = PARTS_PER_SPLIT * max(1, obs.rdd.getNumPartitions())
     hashed = obs.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in obs.columns]))
-    return hashed.repartition(parts, "_hash").dropDuplicates().drop("_hash")
+    return hashed.repartition(task_parts(obs), "_hash").dropDuplicates().drop("_hash")
 
 
 def leading_condition(obs_weather: str = "weather"):
@@ -184,6 +188,14 @@ def observation_place_coverage(spark: SparkSession, root: str) -> DataFrame:
 SERIES_HOURS = 1000
 
 
+def hourly_means(obs: DataFrame) -> DataFrame:
+    """Count and mean temperature of each place's distinct readings in every hour that has some."""
+    readings = distinct_readings(obs).where(F.col("dt").isNotNull() & F.col("main.temp").isNotNull())
+    hourly = readings.select("id", F.floor(F.col("dt") / 3600).alias("hour"), F.col("main.temp").alias("temp"))
+    return (hourly.repartition(task_parts(obs), "id", "hour").groupBy("id", "hour")
+            .agg(F.count("*").alias("readings"), F.avg("temp").alias("temp_k")))
+
+
 def hourly_series(obs: DataFrame, stretch: int = SERIES_HOURS) -> DataFrame:
     """A gap-free hourly temperature series per place, from its first to its last hour with readings.
 
@@ -193,10 +205,8 @@ def hourly_series(obs: DataFrame, stretch: int = SERIES_HOURS) -> DataFrame:
     A place's hours are split over tasks by time. Each hour finds the next one within its stretch;
     the last hour of a stretch finds it among the stretches' first hours, a far smaller table.
     """
-    readings = distinct_readings(obs).where(F.col("dt").isNotNull() & F.col("main.temp").isNotNull())
-    hours = (readings.groupBy("id", F.floor(F.col("dt") / 3600).alias("h"))
-             .agg(F.count("*").alias("readings"), F.avg("main.temp").alias("temp_k"))
-             .withColumn("part", F.floor(F.col("h") / stretch)))
+    hours = (hourly_means(obs).withColumnRenamed("hour", "h").withColumn("part", F.floor(F.col("h") / stretch))
+             .repartition(task_parts(obs), "id", "part"))
     here = F.struct("h", "temp_k")
     within = hours.withColumn("next", F.lead(here).over(Window.partitionBy("id", "part").orderBy("h")))
     firsts = hours.groupBy("id", "part").agg(F.min_by(here, "h").alias("first"))
@@ -283,11 +293,9 @@ def neighbour_check(obs: DataFrame, locations: DataFrame, neighbours: int = 5, l
     station deviates more than its neighbours do.
     """
     near = nearest_others(locations.where("lat IS NOT NULL AND lon IS NOT NULL"), "location_id", neighbours)
-    readings = distinct_readings(obs).where(F.col("dt").isNotNull() & F.col("main.temp").isNotNull())
-    hours = materialize(readings.groupBy(F.col("id").alias("location_id"), F.floor(F.col("dt") / 3600).alias("hour"))
-                        .agg(F.avg("main.temp").alias("temp_k")))
+    hours = materialize(hourly_means(obs).select(F.col("id").alias("location_id"), "hour", "temp_k"))
     around = (hours.withColumnsRenamed({"location_id": "other", "temp_k": "other_k"}).join(near, "other")
-              .groupBy("location_id", "hour").agg(F.count("*").alias("n"), F.median("other_k").alias("reference_k"))
+              .repartition(neighbours * task_parts(obs), "location_id", "hour").groupBy("location_id", "hour").agg(F.count("*").alias("n"), F.median("other_k").alias("reference_k"))
               .where(F.col("n") >= least))
     return (hours.join(around, ["location_id", "hour"]).groupBy("location_id")
             .agg(F.count("*").alias("hours"), F.avg("temp_k").alias("temp_k"), F.avg("reference_k").alias("reference_k"),

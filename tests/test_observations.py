@@ -125,3 +125,8 @@ def test_subtotals_are_not_made_from_every_temperature_of_every_place(spark):
     repeated = [line for line in plan.splitlines() if "Expand" in line]
     assert len(repeated) == 2
     assert not any(re.search(r"\bid#", line) and re.search(r"\btemp#", line) for line in repeated)
+
+
+def test_hours_are_shared_out_by_the_size_of_the_input(spark):
+    obs = read_table(spark, data_root("odd"), "observations").repartition(12)
+    assert Ob.hourly_means(obs).rdd.getNumPartitions() == 12 * Ob.PARTS_PER_SPLIT
