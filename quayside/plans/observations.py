@@ -294,8 +294,11 @@ def neighbour_check(obs: DataFrame, locations: DataFrame, neighbours: int = 5, l
     """
     near = nearest_others(locations.where("lat IS NOT NULL AND lon IS NOT NULL"), "location_id", neighbours)
     hours = materialize(hourly_means(obs).select(F.col("id").alias("location_id"), "hour", "temp_k"))
-    around = (hours.withColumnsRenamed({"location_id": "other", "temp_k": "other_k"}).join(near, "other")
-              .repartition(neighbours * task_parts(obs), "location_id", "hour").groupBy("location_id", "hour").agg(F.count("*").alias("n"), F.median("other_k").alias("reference_k"))
+    # a place and its hours meet in as many tasks as the readings' size asks for, and so do the neighbours of an hour
+    parts = task_parts(obs)
+    measured = hours.withColumnsRenamed({"location_id": "other", "temp_k": "other_k"}).repartition(parts, "other")
+    around = (measured.join(near, "other").repartition(neighbours * parts, "location_id", "hour")
+              .groupBy("location_id", "hour").agg(F.count("*").alias("n"), F.median("other_k").alias("reference_k"))
               .where(F.col("n") >= least))
     return (hours.join(around, ["location_id", "hour"]).groupBy("location_id")
             .agg(F.count("*").alias("hours"), F.avg("temp_k").alias("temp_k"), F.avg("reference_k").alias("reference_k"),

@@ -130,3 +130,10 @@ def test_subtotals_are_not_made_from_every_temperature_of_every_place(spark):
 def test_hours_are_shared_out_by_the_size_of_the_input(spark):
     obs = read_table(spark, data_root("odd"), "observations").repartition(12)
     assert Ob.hourly_means(obs).rdd.getNumPartitions() == 12 * Ob.PARTS_PER_SPLIT
+
+
+def test_hours_meet_neighbours_in_tasks_by_the_size_of_the_input(spark):
+    obs = read_table(spark, data_root("odd"), "observations").repartition(12)
+    check = Ob.neighbour_check(obs, read_table(spark, data_root("odd"), "locations"))
+    plan = check._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(rf"RepartitionByExpression \[other#\d+L?\], {12 * Ob.PARTS_PER_SPLIT}\b", plan)
